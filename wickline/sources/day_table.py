@@ -1,0 +1,87 @@
+"""A Parquet table, laid out by UTC day, that can be merged into safely.
+
+Overwriting the partitions that a merge is reading loses rows if the job stops at the wrong moment. Here a merge
+writes the days it touches to a new folder, and only then records in a journal which folder holds each day. A
+stopped merge leaves the table as it was, readers never see half of one, and untouched days are not rewritten.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wickline.functions.clock import utc_date
+from wickline.session import small_table
+from wickline.sources.files import Folder, Journal
+
+_DAY = "day"
+
+
+class DayTable:
+    """The table at `path`, whose rows belong to the UTC day of their `time` column. One writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, time: str = "ts"):
+        self._spark, self._path, self._time = spark, path, time
+        self._journal = Journal(spark, f"{path}/journal")
+
+    @property
+    def version(self) -> int:
+        """How many writes the table has taken; 0 if it does not exist yet."""
+        return self._journal.version
+
+    @property
+    def notes(self) -> dict:
+        """What writers have recorded together with their rows, such as how far they have come."""
+        return self._journal.value.get("notes", {})
+
+    @property
+    def _folders(self) -> dict[str, str]:
+        return self._journal.value.get("days", {})
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The current rows, of all days or of the given ones only."""
+        if not self.version:
+            raise FileNotFoundError(f"Nothing has been written to {self._path}")
+        schema = StructType.fromJson(self._journal.value["schema"])
+        wanted = self._folders if days is None else self._folders.keys() & {day.isoformat() for day in days}
+        if not wanted:
+            return small_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{self._folders[day]}" for day in wanted))
+
+    def write_days(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Make `rows` the whole content of the days that occur in them."""
+        batch = f"data/{self.version + 1:010d}-{uuid4().hex[:8]}"
+        by_day = rows.withColumn(_DAY, utc_date(self._time)).hint("rebalance", _DAY)
+        by_day.write.partitionBy(_DAY).parquet(f"{self._path}/{batch}")
+        written = {name.removeprefix(f"{_DAY}="): f"{batch}/{name}" for name in self._day_folders(batch)}
+        self._journal.record(
+            {"schema": rows.schema.jsonValue(), "days": self._folders | written, "notes": self.notes | (notes or {})}
+        )
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: dict | None = None
+    ) -> None:
+        """Rewrite the days that `changes` touch as `combine(stored rows of those days, changes)`.
+
+        `changes` is read more than once, so it should be stored or cached.
+        """
+        if self.version:
+            stored = self.read(day for (day,) in changes.select(utc_date(self._time)).distinct().collect())
+        else:
+            stored = changes.limit(0)
+        self.write_days(combine(stored, changes), notes)
+
+    def upsert(self, changes: DataFrame, key: Sequence[str], notes: dict | None = None) -> None:
+        """Add `changes`, each replacing the stored row that has the same `key`."""
+        self.merge(changes, lambda stored, new: new.unionByName(stored.join(new, list(key), "left_anti")), notes)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no current row lives in, for a retention job to expire once their readers are done."""
+        batches = [f"data/{name}" for name in Folder(self._spark, f"{self._path}/data").names()]
+        folders = {f"{batch}/{name}" for batch in batches for name in self._day_folders(batch)}
+        return [f"{self._path}/{folder}" for folder in sorted(folders - set(self._folders.values()))]
+
+    def _day_folders(self, batch: str) -> list[str]:
+        return [name for name in Folder(self._spark, f"{self._path}/{batch}").names() if name.startswith(_DAY)]
