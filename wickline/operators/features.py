@@ -4,7 +4,7 @@ Windows count rows, not minutes, and run on across gaps, nights and weekends. Re
 where a bar has none; the label never does, since a guessed outcome would be a wrong one.
 """
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.candles import candle_shape, high_low_range
@@ -20,10 +20,13 @@ VOLUME_MIN_VALUES = 10
 RELATIVE_VOLUME_WINDOW = 20
 BURSTS = {"burst3": 3, "burst5": 5}
 SEQUENCE_LENGTH = 60
+# Anything larger is a feed's marker and not a volume. It counts as this much, so that its square cannot overflow.
+MAX_VOLUME = 10**17
 
 LABELS = ("fut_ret", "y")
 FILLED_CLOSE = "filled_close"
 _CLOSE_FILL = {FILLED_CLOSE: "close"}
+_MOMENTS = ("count", "sum", "squares")
 
 
 def lag_names_by_family(lags: int = DEFAULT_LAGS) -> list[str]:
@@ -47,45 +50,49 @@ def last_rows(window: WindowSpec, length: int) -> WindowSpec:
     return window.rowsBetween(1 - length, 0)
 
 
-def _volume_moments(window: WindowSpec) -> dict[str, Column]:
-    frame = last_rows(window, VOLUME_WINDOW)
-    return {
-        "_vol_count": F.count("volume").over(frame),
-        "_vol_mean": F.avg("volume").over(frame),
-        "_vol_std": F.stddev_samp("volume").over(frame),
-    }
+def _volume_totals(window: WindowSpec, length: int, *kinds: str) -> dict[str, Column]:
+    """Running totals of the volumes up to the current row and up to `length` rows back, for `_recent` to subtract.
+
+    Spark adds up a sliding frame anew for every row, whereas a running total costs one step. Volumes are whole
+    numbers, so decimal totals lose nothing in the subtraction and a constant frame has a variance of exactly 0.
+    """
+    given = F.col("volume")
+    volume = F.when(given > MAX_VOLUME, MAX_VOLUME).when(given < -MAX_VOLUME, -MAX_VOLUME).otherwise(given)
+    exact = volume.cast("decimal(18, 0)")
+    totals = {"count": F.count(given), "sum": F.sum(exact), "squares": F.sum(exact * exact)}
+    frames = {back: window.rowsBetween(Window.unboundedPreceding, -back) for back in (0, length)}
+    return {f"_{kind}{back}": totals[kind].over(frame) for kind in kinds for back, frame in frames.items()}
 
 
-def _once_warm(value: Column) -> Column:
-    return F.when(F.col("_vol_count") >= VOLUME_MIN_VALUES, value)
+def _recent(kind: str, length: int) -> Column:
+    return F.col(f"_{kind}0") - F.coalesce(f"_{kind}{length}", F.lit(0))
 
 
-def _volume_z() -> Column:
-    return _once_warm(F.try_divide(F.col("volume") - F.col("_vol_mean"), "_vol_std"))
+def _volume_moments() -> dict[str, Column]:
+    count, total, squares = (_recent(kind, VOLUME_WINDOW) for kind in _MOMENTS)
+    enough = F.when(count >= VOLUME_MIN_VALUES, count)
+    mean = total.cast("double") / enough
+    deviation = F.sqrt((count * squares - total * total).cast("double") / (enough * (count - 1)))
+    return {"vol_mean": mean, "vol_std": deviation, "vol_z": F.try_divide(F.col("volume") - mean, deviation)}
 
 
 def volume_zscore() -> Rolling:
     """`vol_mean`, `vol_std` and `vol_z` of the last 60 bars' volumes. Constant volume has no z-score."""
 
     def layers(window: WindowSpec) -> list[dict[str, Column]]:
-        moments = {"vol_mean": _once_warm(F.col("_vol_mean")), "vol_std": _once_warm(F.col("_vol_std"))}
-        return [_volume_moments(window), moments | {"vol_z": _volume_z()}]
+        return [_volume_totals(window, VOLUME_WINDOW, *_MOMENTS), _volume_moments()]
 
     return Rolling(layers, before=VOLUME_WINDOW - 1)
 
 
-def relative_volume() -> Rolling:
-    """`rvol20`: volume over the mean of the last 20 bars, all of which must have one."""
+def relative_volume(length: int = RELATIVE_VOLUME_WINDOW) -> Rolling:
+    """`rvol<length>`: volume over the mean of the last `length` bars, all of which must have one."""
 
     def layers(window: WindowSpec) -> list[dict[str, Column]]:
-        frame = last_rows(window, RELATIVE_VOLUME_WINDOW)
-        is_full = F.col("_recent_count") == RELATIVE_VOLUME_WINDOW
-        return [
-            {"_recent_count": F.count("volume").over(frame), "_recent_mean": F.avg("volume").over(frame)},
-            {"rvol20": F.when(is_full, ratio("volume", "_recent_mean"))},
-        ]
+        mean = F.when(_recent("count", length) == length, _recent("sum", length).cast("double") / length)
+        return [_volume_totals(window, length, "count", "sum"), {f"rvol{length}": F.try_divide("volume", mean)}]
 
-    return Rolling(layers, before=RELATIVE_VOLUME_WINDOW - 1)
+    return Rolling(layers, before=length - 1)
 
 
 def returns(spans: dict[str, int]) -> Rolling:
@@ -111,11 +118,11 @@ def lag_features(lags: int = DEFAULT_LAGS) -> Rolling:
     steps = range(1, lags + 1)
 
     def layers(window: WindowSpec) -> list[dict[str, Column]]:
-        bases = {"range": high_low_range(), "vol": F.col("volume").cast("double"), "volz": _volume_z()}
+        bases = {"range": high_low_range(), "vol": F.col("volume").cast("double"), "volz": _volume_moments()["vol_z"]}
         lagged = {f"{name}_lag{k}": F.lag(base, k).over(window) for name, base in bases.items() for k in steps}
         closes = {f"_close{k}": F.lag(FILLED_CLOSE, k).over(window) for k in range(1, lags + 2)}
         lagged_returns = {f"ret_lag{k}": change(f"_close{k}", f"_close{k + 1}") for k in steps}
-        return [_volume_moments(window), lagged | closes, lagged_returns]
+        return [_volume_totals(window, VOLUME_WINDOW, *_MOMENTS), lagged | closes, lagged_returns]
 
     return Rolling(layers, before=VOLUME_WINDOW - 1 + lags, fills=_CLOSE_FILL)
 
