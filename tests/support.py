@@ -1,6 +1,7 @@
 """Builders for small test tables, and the comparison of results with their SQL definitions."""
 
 import os
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -27,6 +28,21 @@ def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def settings(spark, values: dict):
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def bar(minute: float, close: float | None = 100.0, **values) -> dict:
     """A made-up bar of `AAA`, `minute` minutes after OPENING, that arrives a minute after it starts."""
     ts = values.get("ts", OPENING + minute * MINUTE)
@@ -52,6 +68,12 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in records(rows, *(order or ("ts",)))]
 
 
+def pairwise_auc(y, proba) -> float:
+    y, proba = np.asarray(y), np.asarray(proba)
+    ups, downs = proba[y == 1][:, None], proba[y == 0]
+    return ((ups > downs) + (ups == downs) / 2).mean()
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")

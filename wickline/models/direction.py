@@ -24,6 +24,7 @@ MAX_ROWS_PER_TASK = 2_000_000
 DRAW = "draw"
 
 _DESCRIPTION = "description.json"
+_ONLY_CLASS = "only_class"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # Given the training rows and the feature names, the MLlib stages that lead from those columns to a probability.
@@ -42,8 +43,9 @@ class DirectionModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `proba`, the probability of a rise, and the signal `pred`. Raises ValueError for missing features."""
         require_columns(rows.columns, self.features)
-        proba = vector_to_array(F.col("probability"))[1].alias("proba")
-        return with_signal(self.stages.transform(rows).select(*rows.columns, proba), self.threshold)
+        output = self.stages.transform(rows)
+        proba = F.col(_ONLY_CLASS) if _ONLY_CLASS in output.columns else vector_to_array(F.col("probability"))[1]
+        return with_signal(output.select(*rows.columns, proba.alias("proba")), self.threshold)
 
     def save(self, spark: SparkSession, out_dir: str) -> None:
         """Write the model into a job's output folder. The description comes last, so half a model cannot load."""
@@ -84,10 +86,17 @@ def training_layout(rows: DataFrame, n_rows: int) -> DataFrame:
 def fit_direction_model(
     train: DataFrame, features: Sequence[str], recipe: Recipe, threshold: float = EVEN_ODDS, label: str = "y"
 ) -> DirectionModel | None:
-    """Fit one model on the stored rows of all symbols together. None if there are no rows."""
-    features, n_rows = list(features), train.count()
+    """Fit one model on the stored rows of all symbols together.
+
+    There is none without rows, and with rows of a single class it always predicts that class.
+    """
+    features = list(features)
+    n_rows, share_up = train.agg(F.count("*"), F.avg(label)).first()
     if not n_rows:
         return None
+    if share_up in (0, 1):
+        constant = SQLTransformer(statement=f"SELECT *, {share_up}D AS {_ONLY_CLASS} FROM __THIS__")
+        return DirectionModel(PipelineModel([constant]), features, threshold)
     # MLlib cuts the lineage of long fits by itself, provided that the context has a checkpoint folder.
     checkpoint_root(train.sparkSession)
     target = F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES)

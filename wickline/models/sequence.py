@@ -58,6 +58,11 @@ def _forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.nd
     return (1 + np.tanh(logit / 2)) / 2, patches, active
 
 
+def probability(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """The probability of a rise for each row of a batch."""
+    return _forward(weights, inputs)[0].astype(float)
+
+
 def log_loss_gradient(weights: np.ndarray, inputs: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The gradient of the mean log loss of a batch."""
     proba, patches, active = _forward(weights, inputs)
@@ -121,7 +126,7 @@ def score_sequences(rows: DataFrame, weights: np.ndarray, threshold: float = EVE
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            proba = _forward(weights, _inputs(batch))[0].astype(float)
+            proba = probability(weights, _inputs(batch))
             yield batch.select([*BAR_KEY, "y"]).append_column("proba", pa.array(proba))
 
     return with_signal(rows.mapInArrow(score, "symbol string, ts timestamp, y int, proba double"), threshold)

@@ -12,13 +12,17 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-# No result depends on these. They make output readable, let time filters skip Parquet row groups, and let Spark
-# split a hot key in the joins whose other side is too large to broadcast.
+# No result depends on these settings.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default, this type has statistics, so that time filters skip Parquet row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Splits a hot key in the joins whose other side is too large to broadcast.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Folds, refresh days and micro-batches repeat wide plans, which should be cheap to build and compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_JOBS = 8
 

@@ -19,6 +19,11 @@ class Folder:
     def _child(self, name: str) -> JavaObject:
         return self._new_path(self._root, name)
 
+    def _require(self, path: JavaObject) -> JavaObject:
+        if not self._fs.exists(path):
+            raise FileNotFoundError(f"{path.toString()} does not exist")
+        return path
+
     @property
     def uri(self) -> str:
         """The folder's full address, with the scheme of its file system."""
@@ -43,7 +48,7 @@ class Folder:
 
     def first_data_name(self) -> str | None:
         """The name of any one child that Spark would read, or the path's own name when it is a file."""
-        children = self._fs.listStatusIterator(self._root)
+        children = self._fs.listStatusIterator(self._require(self._root))
         while children.hasNext():
             name = children.next().getPath().getName()
             if not name.startswith(("_", ".")):
@@ -52,7 +57,7 @@ class Folder:
 
     def read_json(self, name: str) -> Any:
         """The content of a JSON file in the folder."""
-        stream = self._fs.open(self._child(name))
+        stream = self._fs.open(self._require(self._child(name)))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
