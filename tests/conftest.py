@@ -4,9 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up_market
-from tests.support import settings
-from wickline.operators.lookups import BROADCAST_SETTING
-from wickline.operators.series import SEGMENT_ROWS_SETTING
+from tests.support import ABROAD, AS_IF_HUGE, settings
 from wickline.session import get_session
 
 
@@ -31,15 +29,13 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Makes small tables take the paths of large ones: keys are split and look-up tables are not broadcast."""
-    with settings(spark, {SEGMENT_ROWS_SETTING: 1, BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 
 @pytest.fixture
 def abroad(spark: SparkSession) -> Iterator[None]:
-    """Runs the test in a session zone that is neither UTC nor the exchange's, and that has summer time."""
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with settings(spark, ABROAD):
         yield
 
 

@@ -11,10 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from wickline.operators.lookups import BROADCAST_SETTING
+from wickline.operators.series import SEGMENT_ROWS_SETTING
 from wickline.session import small_table
 from wickline.sources.tables import SCHEMAS
 
 MINUTE = timedelta(minutes=1)
+# Makes small tables take the paths of large ones: keys are split and look-up tables are not broadcast.
+AS_IF_HUGE = {SEGMENT_ROWS_SETTING: 1, BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+# A session zone that is neither UTC nor the exchange's, and that has summer time.
+ABROAD = {"spark.sql.session.timeZone": "America/Los_Angeles"}
 
 
 def at(text: str) -> datetime:

@@ -162,6 +162,13 @@ def test_a_fold_never_learns_from_its_test_days(data):
     assert fold["n_test"] == 3 * 399 and fold["hit_rate"] < 0.2
 
 
+def test_purged_folds_leave_out_the_rows_that_bridge_the_split(spark, learnable_dir):
+    folds = records(modelling.purged_walkforward_cv(spark, learnable_dir, train_days=1), "fold")
+    sizes = [[fold[f"n_{role}"] // 3 for role in ("train", "purged", "embargoed", "test")] for fold in folds]
+    assert sizes == [[185, 1, 60, 140], [199, 1, 60, 139]]
+    assert all(fold["roc_auc"] > 0.85 for fold in folds)
+
+
 def test_the_search_marks_one_best_run_and_prefers_regular_hours_among_equals(spark, learnable_dir, out):
     runs = records(experiments.run_lag_search(read_table(spark, learnable_dir, "bars"), out, (3, 4)), "lags", "rth")
     (best,) = (run for run in runs if run["best"])

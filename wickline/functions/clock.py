@@ -27,6 +27,11 @@ def micros(duration: timedelta) -> int:
     return duration // MICROSECOND
 
 
+def as_interval(duration: timedelta) -> str:
+    """A duration as Spark's time windows and watermarks take it."""
+    return f"{micros(duration)} microseconds"
+
+
 def instant(epoch_micros: int | None) -> datetime | None:
     """The UTC datetime of a collected `unix_micros` value."""
     return None if epoch_micros is None else EPOCH + epoch_micros * MICROSECOND
@@ -63,6 +68,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
+def dates_from_to(first: Column | str, last: Column | str) -> Column:
+    """The array of all dates from `first` through `last`."""
+    return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), lambda day: F.date_from_unix_date(day))
+
+
 def local_date(ts: Column | str, zone: str = EXCHANGE_ZONE) -> Column:
     """The calendar date on the wall clock of `zone`."""
     return utc_date(ts if zone == "UTC" else F.from_utc_timestamp(ts, zone))

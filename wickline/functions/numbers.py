@@ -1,6 +1,7 @@
 """Arithmetic in which null is the only missing value: no result is NaN or infinite, and none raises."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,3 +35,11 @@ def flag(condition: Column) -> Column:
 def share(condition: Column) -> Column:
     """Aggregate: the share of rows that meet the condition, among those where it is not null."""
     return F.avg(condition.cast("double"))
+
+
+def if_varying(value: str, spread: Callable[[str], Column]) -> Column:
+    """Aggregate: a variance or deviation that is null for constant values.
+
+    Merging partial results leaves rounding noise in it, so it cannot be relied on to be 0 then.
+    """
+    return F.when(F.min(value) < F.max(value), spread(value))

@@ -7,8 +7,10 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.numbers import if_varying
 from wickline.models.direction import DRAW, DirectionModel, assembler, with_draw
-from wickline.operators.metrics import class_counts, roc_auc
+from wickline.operators.lookups import with_rank_in
+from wickline.operators.metrics import roc_auc
 from wickline.operators.series import Series, total
 from wickline.session import small_table
 from wickline.sources.scratch import materialize
@@ -20,6 +22,8 @@ COMPONENT_SCHEMA = (
 IMPORTANCE_SCHEMA = (
     "feature string, n_test bigint, base_auc double, permuted_auc double, importance double, importance_rank int"
 )
+INFORMATION_SCHEMA = "feature string, n_bins int, mutual_information double"
+BRACKET_RANK_ERROR = 0.0005
 SHUFFLE_GROUP_ROWS = 1_000
 
 
@@ -29,9 +33,9 @@ def _feature_name(features: Sequence[str], position: str = "position") -> Column
 
 def feature_scales(train: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's mean and population standard deviation, in one pass. No rows for empty input."""
-    moments = train.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in features)).first()
+    moments = train.agg(*(F.array(F.avg(name), if_varying(name, F.stddev_pop)) for name in features)).first()
     scales = [
-        {"feature": name, "mean": mean, "deviation": deviation}
+        {"feature": name, "mean": mean, "deviation": deviation or 0.0}
         for name, (mean, deviation) in zip(features, moments)
         if mean is not None
     ]
@@ -78,17 +82,43 @@ def principal_components(train: DataFrame, features: Sequence[str]) -> DataFrame
     return small_table(spark, components, COMPONENT_SCHEMA)
 
 
+def _counts_near_quantiles(
+    rows: DataFrame, n_rows: int, features: Sequence[str], bins: int, decimals: int
+) -> DataFrame:
+    """Class counts per feature `position` and rounded `value`, with values kept apart only where a bin may end.
+
+    A sketch brackets each quantile with certainty. Between two brackets all values share a bin, so they are counted
+    as one, under the least of them. That leaves a few percent of the rows to be shuffled and ranked exactly.
+    """
+    margin = 2 * BRACKET_RANK_ERROR + 2 / n_rows
+    shares = np.clip(np.arange(1, bins)[:, None] / bins + [-margin, margin], 0, 1).ravel()
+    outwards = np.tile([-1.0, 1.0], bins - 1)
+    edges = [
+        np.maximum.accumulate(np.nextafter(found + outwards * 2 / 10**decimals, outwards * np.inf)).tolist()
+        for found in rows.approxQuantile(list(features), shares.tolist(), BRACKET_RANK_ERROR)
+    ]
+    values = rows.select("y", F.posexplode(F.array(*features)).alias("position", "value"))
+    edged = values.withColumn("edges", F.get(F.lit(edges), F.col("position")))
+    in_bracket = F.col("stretch").bitwiseAND(1) == 1
+    return (
+        with_rank_in(edged, "stretch", "value", "edges", len(shares))
+        .groupBy("position", "stretch", F.when(in_bracket, F.round("value", decimals)).alias("rounded"))
+        .agg(F.min("value").alias("value"), F.sum("y").alias("n_up"), F.sum(1 - F.col("y")).alias("n_down"))
+    )
+
+
 def mutual_information(train: DataFrame, features: Sequence[str], bins: int = 10, decimals: int = 9) -> DataFrame:
-    """Each feature's mutual information with `y`, in nats, over bins of equal size by exact rank.
+    """Each feature's mutual information with `y` in stored rows, in nats, over bins of equal size by exact rank.
 
     Values that agree to `decimals` places share a bin, so that floating-point noise cannot part them.
     """
     n_rows, n_up = train.agg(F.count("*"), F.count_if(F.col("y") == 1)).first()
-    values = train.select("y", F.posexplode(F.array(*features)).alias("position", "value"))
-    counts = materialize(class_counts(values.withColumn("value", F.round("value", decimals)), ["position", "value"]))
+    if not n_rows:
+        return small_table(train.sparkSession, [], INFORMATION_SCHEMA)
+    counts = materialize(_counts_near_quantiles(train, n_rows, features, bins, decimals))
     size = F.col("n_up") + F.col("n_down")
     ranked = Series.of(counts, ["position"], "value").with_running({"rank": total(size)}).rows()
-    cells = ranked.groupBy("position", F.floor(bins * (F.col("rank") - size) / max(n_rows, 1))).agg(
+    cells = ranked.groupBy("position", F.floor(bins * (F.col("rank") - size) / n_rows)).agg(
         F.sum("n_up").alias("n_up"), F.sum("n_down").alias("n_down")
     )
 

@@ -6,8 +6,8 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from wickline.sources.scratch import cached, checkpoint_root
 from wickline.sources.tables import require_columns
 
 # Fitting is many short passes over cached rows: too many tasks cost more to launch than they save.
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 2_000_000
 DRAW = "draw"
 
@@ -27,8 +27,8 @@ _DESCRIPTION = "description.json"
 _ONLY_CLASS = "only_class"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# Given the training rows and the feature names, the MLlib stages that lead from those columns to a probability.
-Recipe = Callable[[DataFrame, list[str]], list[Estimator | Transformer]]
+# Fits, on rows with a `features` vector, a `label` and a DRAW, the stages that lead from that vector to a probability.
+Recipe = Callable[[DataFrame], list[Transformer]]
 
 
 @dataclass(frozen=True)
@@ -62,9 +62,9 @@ class DirectionModel:
         return cls(PipelineModel.load(path), **description)
 
 
-def assembler(features: Sequence[str], output: str = "features") -> VectorAssembler:
+def assembler(features: Sequence[str]) -> VectorAssembler:
     """The stage that packs feature columns into the vector that MLlib reads."""
-    return VectorAssembler(inputCols=list(features), outputCol=output)
+    return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
 def with_draw(rows: DataFrame) -> DataFrame:
@@ -100,5 +100,7 @@ def fit_direction_model(
     # MLlib cuts the lineage of long fits by itself, provided that the context has a checkpoint folder.
     checkpoint_root(train.sparkSession)
     target = F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES)
-    with cached(training_layout(train.select(*BAR_KEY, *features, target), n_rows)) as rows:
-        return DirectionModel(Pipeline(stages=recipe(rows, features)).fit(rows), features, threshold)
+    packer = assembler(features)
+    vectors = packer.transform(train).select(*BAR_KEY, "features", target)
+    with cached(training_layout(vectors, n_rows)) as rows:
+        return DirectionModel(PipelineModel([packer, *recipe(rows)]), features, threshold)

@@ -2,53 +2,41 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import SQLTransformer, StandardScaler
+from pyspark.ml.feature import RobustScaler, StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.models.direction import DRAW, assembler
+from wickline.models.direction import DRAW
 
 SEED = 42
 
-Stages = list[Estimator | Transformer]
-
-
-class _WithValidation(Estimator):
-    """Marks a share of the training rows for a booster's early stopping, without adding a stage to the model."""
-
-    def __init__(self, booster: GBTClassifier, share: float):
-        super().__init__()
-        self._booster, self._is_held_back = booster, F.col(DRAW) < share
-
-    def _fit(self, dataset: DataFrame) -> Transformer:
-        booster = self._booster.copy().setValidationIndicatorCol("held_back")
-        return booster.fit(dataset.withColumn("held_back", self._is_held_back))
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """Gradient-boosted trees over feature histograms. Depth 5 gives up to 32 leaves.
 
-    Boosting stops early once a tree no longer lowers the loss on `validation_share` of the training rows. Set
-    that to 0 to learn from every row and always grow `max_trees`.
+    Boosting stops early once a tree lowers the loss on `validation_share` of the training rows by less than
+    `min_gain` of it. Set that share to 0 to learn from every row and always grow `max_trees`.
     """
 
     min_leaf_rows: int = 100
     learning_rate: float = 0.1
     max_trees: int = 100
     depth: int = 5
-    bins: int = 255
+    bins: int = 64
     validation_share: float = 0.1
+    min_gain: float = 1e-4
 
-    def __call__(self, rows: DataFrame, features: list[str]) -> Stages:
-        n_rows, n_held_back = rows.agg(F.count("*"), F.count_if(F.col(DRAW) < self.validation_share)).first()
+    def __call__(self, rows: DataFrame) -> list[Transformer]:
+        marked = rows.withColumn("held_back", F.col(DRAW) < self.validation_share)
+        n_rows, n_held_back = marked.agg(F.count("*"), F.count_if("held_back")).first()
         can_split = n_rows >= 2 * self.min_leaf_rows
         booster = GBTClassifier(
             stepSize=self.learning_rate,
@@ -56,30 +44,27 @@ class BoostedTrees:
             maxDepth=self.depth,
             maxBins=self.bins,
             minInstancesPerNode=self.min_leaf_rows,
-            validationTol=1e-7,
+            validationTol=self.min_gain,
             seed=SEED,
         )
-        stops_early = can_split and 0 < n_held_back < n_rows
-        return [assembler(features), _WithValidation(booster, self.validation_share) if stops_early else booster]
+        if can_split and 0 < n_held_back < n_rows:
+            booster.setValidationIndicatorCol("held_back")
+        return [booster.fit(marked)]
 
 
 @dataclass(frozen=True)
 class RandomForest:
     """A forest of shallow trees with large leaves, as noisy one-minute outcomes call for."""
 
-    trees: int = 40
+    trees: int = 30
     depth: int = 6
     min_leaf_rows: int = 50
 
-    def __call__(self, rows: DataFrame, features: list[str]) -> Stages:
+    def __call__(self, rows: DataFrame) -> list[Transformer]:
         forest = RandomForestClassifier(
             numTrees=self.trees, maxDepth=self.depth, minInstancesPerNode=self.min_leaf_rows, seed=SEED
         )
-        return [assembler(features), forest]
-
-
-def _standardized(features: list[str]) -> Stages:
-    return [assembler(features, "unscaled"), StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)]
+        return [forest.fit(rows)]
 
 
 @dataclass(frozen=True)
@@ -88,27 +73,30 @@ class Logistic:
 
     penalty: float = 1e-6
 
-    def __call__(self, rows: DataFrame, features: list[str]) -> Stages:
-        return [*_standardized(features), LogisticRegression(regParam=self.penalty, family="binomial")]
+    def __call__(self, rows: DataFrame) -> list[Transformer]:
+        scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
+        regression = LogisticRegression(featuresCol="scaled", regParam=self.penalty, family="binomial")
+        return Pipeline(stages=[scaler, regression]).fit(rows).stages
 
 
 @dataclass(frozen=True)
 class FeedForward:
     """A network with one hidden layer.
 
-    A few bad ticks would dominate a plain standard deviation and flatten all other rows. So each feature is first
-    squashed by asinh, in units of its typical size in training.
+    Features are scaled by their quartiles, as a few bad ticks would dominate a standard deviation and flatten all
+    other rows.
     """
 
     hidden_units: int = 12
     max_steps: int = 40
 
-    def __call__(self, rows: DataFrame, features: list[str]) -> Stages:
-        typical = rows.agg(*(F.exp(F.avg(F.log(F.abs(name)))) for name in features)).first()
-        squashed = [f"squashed{at}" for at in range(len(features))]
-        terms = [f"asinh(`{name}` / {size or 1.0!r}D) AS {new}" for name, size, new in zip(features, typical, squashed)]
+    def __call__(self, rows: DataFrame) -> list[Transformer]:
+        scaler = RobustScaler(inputCol="features", outputCol="scaled", withCentering=True).fit(rows)
         network = MultilayerPerceptronClassifier(
-            layers=[len(features), self.hidden_units, 2], maxIter=self.max_steps, blockSize=1024, seed=SEED
+            featuresCol="scaled",
+            layers=[len(scaler.median), self.hidden_units, 2],
+            maxIter=self.max_steps,
+            blockSize=1024,
+            seed=SEED,
         )
-        squash = SQLTransformer(statement=f"SELECT *, {', '.join(terms)} FROM __THIS__")
-        return [squash, *_standardized(squashed), network]
+        return [scaler, network.fit(scaler.transform(rows))]

@@ -127,6 +127,15 @@ def lag_features(lags: int = DEFAULT_LAGS) -> Rolling:
     return Rolling(layers, before=VOLUME_WINDOW - 1 + lags, fills=_CLOSE_FILL)
 
 
+def volume_interactions(lags: int = DEFAULT_LAGS) -> dict[str, Column]:
+    """Each lagged return and range times that bar's volume z-score, for models that cannot multiply inputs."""
+    return {
+        f"{family}_volz_lag{k}": F.col(f"{family}_lag{k}") * F.col(f"volz_lag{k}")
+        for family in ("ret", "range")
+        for k in range(1, lags + 1)
+    }
+
+
 def next_bar_label() -> Rolling:
     """`fut_ret`, the return to the next bar's close; `y`, 1 if that is a rise; and `next_ts`, that bar's time."""
 

@@ -149,6 +149,14 @@ def calibration_table(scored: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
+def scorecard(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of rows that have a `pred`: size, share of rises, accuracy, AUC and the long signals' results."""
+    scores = scored.groupBy(*by).agg(
+        F.count("*").alias("n_rows"), F.avg("y").alias("share_up"), accuracy().alias("accuracy"), *long_signal_scores()
+    )
+    return scores.join(roc_auc(scored, by).select(*by, "roc_auc"), list(by))
+
+
 def evaluate(scored: DataFrame) -> dict[str, float | int | None]:
     """Every score of one set of rows that have a `pred`, as plain values."""
     scores = scored.agg(*classification_scores(), *long_signal_scores()).first().asDict()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.candles import BAR_KEY
 from wickline.functions.clock import utc_date
-from wickline.functions.numbers import flag, ratio
+from wickline.functions.numbers import flag, if_varying, ratio
 from wickline.operators.features import next_bar_label, volume_zscore
 from wickline.operators.lookups import lookup_table
 from wickline.operators.metrics import CONFIDENT, EVEN_ODDS, long_signal_scores
@@ -95,7 +95,7 @@ def strategy_risk(scored: DataFrame, threshold: float = CONFIDENT) -> DataFrame:
     return days.groupBy("model_name").agg(
         F.count("*").cast("int").alias("n_days"),
         F.sum("ret").alias("total_ret"),
-        reward_per(F.stddev_samp("ret")).alias("sharpe"),
+        reward_per(if_varying("ret", F.stddev_samp)).alias("sharpe"),
         reward_per(F.sqrt(F.avg(F.least("ret", F.lit(0.0)) ** 2))).alias("sortino"),
         F.max("drawdown").alias("max_drawdown"),
     )
@@ -124,8 +124,8 @@ def turnover_and_holding(scored: DataFrame) -> DataFrame:
     )
 
 
-def kelly_sizing(scored: DataFrame, threshold: float = CONFIDENT) -> DataFrame:
-    """Each long signal's Kelly `fraction`, from the `payoff` of its model's signals on earlier UTC days."""
+def _signals_with_track_record(scored: DataFrame, threshold: float) -> DataFrame:
+    """The long signals with the `mean_win` and the positive `mean_loss` of their model's signals on earlier days."""
     signals = scored.where(F.col("proba") >= threshold).withColumn("date", utc_date("ts"))
     outcome = F.col("fut_ret")
     sides = {"win": F.when(outcome > 0, outcome), "loss": F.when(outcome < 0, -outcome)}
@@ -134,13 +134,34 @@ def kelly_sizing(scored: DataFrame, threshold: float = CONFIDENT) -> DataFrame:
         *(F.count(size).alias(f"{side}_count") for side, size in sides.items()),
     )
     earlier = Window.partitionBy("model_name").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    mean_win, mean_loss = (
-        F.try_divide(F.sum(f"{side}_sum").over(earlier), F.sum(f"{side}_count").over(earlier)) for side in sides
+    means = (
+        F.try_divide(F.sum(f"{side}_sum").over(earlier), F.sum(f"{side}_count").over(earlier)).alias(f"mean_{side}")
+        for side in sides
     )
-    payoffs = lookup_table(days.select("model_name", "date", F.try_divide(mean_win, mean_loss).alias("payoff")))
+    return signals.join(lookup_table(days.select("model_name", "date", *means)), ["model_name", "date"])
+
+
+def kelly_sizing(scored: DataFrame, threshold: float = CONFIDENT) -> DataFrame:
+    """Each long signal's Kelly `fraction`, from the `payoff` of its model's signals on earlier UTC days."""
     edge = F.col("proba") - F.try_divide(1 - F.col("proba"), "payoff")
-    fraction = F.when(edge < 0, 0.0).otherwise(edge).alias("fraction")
-    return signals.join(payoffs, ["model_name", "date"]).select("model_name", *BAR_KEY, "proba", "payoff", fraction)
+    return (
+        _signals_with_track_record(scored, threshold)
+        .select("model_name", *BAR_KEY, "proba", F.try_divide("mean_win", "mean_loss").alias("payoff"))
+        .withColumn("fraction", F.when(edge < 0, 0.0).otherwise(edge))
+    )
+
+
+def cost_aware_signals(
+    scored: DataFrame, spreads: DataFrame, threshold: float = EVEN_ODDS, fee: float = FEE
+) -> DataFrame:
+    """Each long signal's expected return by its model's earlier days, and whether that exceeds spread and fee."""
+    expected = F.col("proba") * F.col("mean_win") - (1 - F.col("proba")) * F.col("mean_loss")
+    return (
+        _signals_with_track_record(scored, threshold)
+        .join(lookup_table(spreads), "symbol", "left")
+        .select("model_name", *BAR_KEY, "proba", expected.alias("expected_ret"), (F.col("spread") + fee).alias("cost"))
+        .withColumn("worthwhile", F.coalesce(F.col("expected_ret") > F.col("cost"), F.lit(False)))
+    )
 
 
 def model_vote(scored: DataFrame, threshold: float = EVEN_ODDS) -> DataFrame:

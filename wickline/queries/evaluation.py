@@ -32,6 +32,12 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_roc_auc(load_scored(spark, data_dir))
 
 
+def per_symbol_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's scores symbol by symbol, to see where it works and where it should not be used."""
+    decided = metrics.with_signal(load_scored(spark, data_dir), metrics.EVEN_ODDS)
+    return metrics.scorecard(decided, ["model_name", "symbol"])
+
+
 def daily_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's hit rate per day, and its unweighted mean over days."""
     return metrics.daily_hit_rate(load_scored(spark, data_dir))
@@ -47,6 +53,11 @@ def long_short_net_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.long_short_returns(load_scored(spark, data_dir), estimated_spreads(load_series(spark, data_dir)))
 
 
+def cost_aware_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which long signals can be expected to earn more than their symbol's spread and the fee."""
+    return trading.cost_aware_signals(load_scored(spark, data_dir), estimated_spreads(load_series(spark, data_dir)))
+
+
 def strategy_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Sharpe ratio, Sortino ratio and maximum drawdown of each model's long signals."""
     return trading.strategy_risk(load_scored(spark, data_dir))

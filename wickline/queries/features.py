@@ -48,6 +48,13 @@ def lag_features(spark: SparkSession, data_dir: str, lags: int = DEFAULT_LAGS) -
     return lagged.select(*BAR_KEY, *features.lag_names_by_bar(lags))
 
 
+def interaction_features(spark: SparkSession, data_dir: str, lags: int = DEFAULT_LAGS) -> DataFrame:
+    """The previous bars' returns and ranges, weighted by how unusual their volume was."""
+    products = features.volume_interactions(lags)
+    lagged = load_series(spark, data_dir).with_rolling(features.lag_features(lags))
+    return lagged.with_columns(products).select(*BAR_KEY, *products)
+
+
 def next_bar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's label: the next bar's return and direction."""
     return load_series(spark, data_dir).with_rolling(features.next_bar_label()).select(*BAR_KEY, *features.LABELS)

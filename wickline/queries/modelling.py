@@ -9,8 +9,9 @@ from wickline.models import alternatives, diagnostics
 from wickline.models.per_symbol import per_symbol_forests
 from wickline.models.recipes import FeedForward, Logistic
 from wickline.models.sequence import sequence_predictions
-from wickline.models.validation import holdout_predictions, walk_forward
-from wickline.operators.datasets import SEQUENCES, Holdout, full_holdout, lag_holdout, sequence_rows
+from wickline.models.validation import holdout_predictions, purged_walk_forward, walk_forward
+from wickline.operators.datasets import SEQUENCES, Holdout, full_holdout, lag_holdout, lag_rows, sequence_rows
+from wickline.operators.features import lag_names_by_family
 from wickline.plans import experiments
 from wickline.plans.chain import run_chain
 from wickline.plans.scoring import SCORE_SCHEMA, score_bars
@@ -19,7 +20,7 @@ from wickline.queries.inputs import load_series
 from wickline.queries.intake import COLLECTION_END
 from wickline.session import small_table
 from wickline.sources.bar_files import read_bar_table
-from wickline.sources.scratch import scratch_path
+from wickline.sources.scratch import materialize, scratch_path
 from wickline.sources.tables import read_table, table_path, write_table
 
 _PREDICTION = (*BAR_KEY, "y", "proba", "pred")
@@ -55,6 +56,12 @@ def walkforward_cv(spark: SparkSession, data_dir: str, horizon_days: int = 1) ->
     return walk_forward(data.rows, data.features, experiments.FULL_TREES, horizon_days)
 
 
+def purged_walkforward_cv(spark: SparkSession, data_dir: str, train_days: int = 5) -> DataFrame:
+    """The lag model's scores in rolling folds with a purge and an embargo, which leave no leak across the split."""
+    rows = materialize(lag_rows(load_series(spark, data_dir)))
+    return purged_walk_forward(rows, lag_names_by_family(), experiments.LAG_TREES, train_days)
+
+
 def listings_to_model_run(spark: SparkSession, data_dir: str, end: datetime = COLLECTION_END) -> DataFrame:
     """The summary of the whole chain from raw listings and feed files to a saved, evaluated model."""
     listings, feeds = read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "feed_files")

@@ -62,16 +62,14 @@ class DayTable:
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: dict | None = None
-    ) -> None:
-        """Rewrite the days that `changes` touch as `combine(stored rows of those days, changes)`.
+    ) -> list[date]:
+        """Rewrite the days that `changes` touch as `combine(stored rows of those days, changes)`; return the days.
 
         `changes` is read more than once, so it should be stored or cached.
         """
-        if self.version:
-            stored = self.read(day for (day,) in changes.select(utc_date(self._time)).distinct().collect())
-        else:
-            stored = changes.limit(0)
-        self.write_days(combine(stored, changes), notes)
+        days = [day for (day,) in changes.select(utc_date(self._time)).distinct().collect()]
+        self.write_days(combine(self.read(days) if self.version else changes.limit(0), changes), notes)
+        return days
 
     def upsert(self, changes: DataFrame, key: Sequence[str], notes: dict | None = None) -> None:
         """Add `changes`, each replacing the stored row that has the same `key`."""

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -40,6 +41,10 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has a child of this name."""
+        return self._fs.exists(self._child(name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's direct children."""
         if not self._fs.exists(self._root):
@@ -80,11 +85,21 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        entries = [name for name in self._folder.names() if name[0].isdigit()]
-        self.version = int(entries[-1].removesuffix(".json")) if entries else 0
-        self.value: dict = self._folder.read_json(entries[-1]) if entries else {}
+        self.version = self._last_version()
+        self.value: dict = self._folder.read_json(_entry(self.version)) if self.version else {}
 
     def record(self, value: dict) -> None:
         """Make `value` the current one. Fails if another writer has recorded since this journal was opened."""
-        self._folder.add_json(f"{self.version + 1:010d}.json", value)
+        self._folder.add_json(_entry(self.version + 1), value)
         self.version, self.value = self.version + 1, value
+
+    def _last_version(self) -> int:
+        """Found by bisection, since versions have no gaps and a live job leaves too many of them to list."""
+        beyond = 1
+        while self._folder.has(_entry(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda version: not self._folder.has(_entry(version)))
+
+
+def _entry(version: int) -> str:
+    return f"{version:010d}.json"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickline.functions.candles import ALLOWED_DELAY, BAR_KEY, VALUES, has_key, is_complete, is_timely, merged_candle
+from wickline.functions.clock import as_interval
 from wickline.session import small_table
 from wickline.streaming.runtime import Job, read_appended, watch_table
 
@@ -19,10 +20,6 @@ _CANDLE_SCHEMA = (
 )
 
 
-def _interval(duration: timedelta) -> str:
-    return f"{duration.total_seconds():.0f} seconds"
-
-
 def _file_sink(rows: DataFrame, out_dir: str, name: str) -> DataStreamWriter:
     locations = {"path": f"{out_dir}/{name}", "checkpointLocation": f"{out_dir}/checkpoint/{name}"}
     return rows.writeStream.format("parquet").options(**locations)
@@ -40,9 +37,9 @@ def live_candles(deliveries: DataFrame, out_dir: str, width: timedelta = CANDLE_
     clock = deliveries.select("received_at").union(ticks).toDF("event_time")
     counting = judged.where(F.isnull("reason")).withColumn("event_time", F.col("ts"))
     candles = (
-        clock.withWatermark("event_time", _interval(ALLOWED_DELAY))
+        clock.withWatermark("event_time", as_interval(ALLOWED_DELAY))
         .unionByName(counting, allowMissingColumns=True)
-        .groupBy(F.window("event_time", _interval(width)), *BAR_KEY)
+        .groupBy(F.window("event_time", as_interval(width)), *BAR_KEY)
         .agg(*(F.max_by(name, "bar_id").alias(name) for name in VALUES))
         .groupBy("window", "symbol")
         .agg(*merged_candle(), F.count("ts").alias("n_bars"))

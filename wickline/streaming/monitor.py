@@ -1,47 +1,53 @@
-"""Watching models in use: their accuracy and signal returns over a sliding window."""
+"""Watching models in use: their accuracy and signal returns over a sliding window.
+
+An outcome counts however late it comes, so no watermark could ever free Spark's stream state. The outcomes are
+kept in a table by day instead, and each batch works out anew the windows of the days that it touches.
+"""
+
+import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.clock import DAY, as_interval, utc_date
 from wickline.operators.metrics import CONFIDENT, accuracy, long_signal_scores, usable_predictions, with_signal
 from wickline.sources.day_table import DayTable
-from wickline.sources.scratch import cached
 from wickline.streaming.runtime import Job, each_batch
 
-_WINDOW_KEY = ("model_name", "window_start")
 
-
-def _table(spark: SparkSession, out_dir: str) -> DayTable:
+def _windows(spark: SparkSession, out_dir: str) -> DayTable:
     return DayTable(spark, f"{out_dir}/windows", time="window_start")
 
 
 def monitor_signals(
     predictions: DataFrame,
     out_dir: str,
-    length: str = "60 minutes",
-    every: str = "15 minutes",
+    length: timedelta = timedelta(hours=1),
+    every: timedelta = timedelta(minutes=15),
     threshold: float = CONFIDENT,
 ) -> Job:
-    """Keep the table `windows` up to date as outcomes come in, in any order. Each `pred_id` counts once.
-
-    Nothing is dropped as late, so there is no watermark and the state keeps every id it has seen. For a long-running
-    monitor, choose Spark's RocksDB state store, which keeps that on disk.
-    """
-    scored = with_signal(usable_predictions(predictions).dropDuplicates(["pred_id"]), threshold)
-    windows = (
-        scored.groupBy("model_name", F.window("ts", length, every))
-        .agg(F.count("*").alias("n_rows"), accuracy().alias("accuracy"), *long_signal_scores())
-        .withColumn("window_start", F.col("window.start"))
-        .select(*_WINDOW_KEY, "n_rows", "accuracy", "n_signals", "hit_rate", "sum_fut_ret")
-    )
+    """Keep the table `windows` up to date as outcomes come in, in any order. Each `pred_id` counts once."""
+    window_start = F.window("ts", as_interval(length), as_interval(every))["start"]
+    reach = [DAY * ahead for ahead in range(math.ceil(length / DAY) + 1)]
 
     def handle(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
-            _table(batch.sparkSession, out_dir).upsert(changed, _WINDOW_KEY)
-
-    return each_batch(windows, out_dir, handle, mode="update")
+        outcomes = DayTable(batch.sparkSession, f"{out_dir}/outcomes")
+        touched = outcomes.merge(batch, lambda stored, new: new.unionByName(stored).distinct())
+        start_days = {day - back for day in touched for back in reach}
+        covered = outcomes.read(day + ahead for day in start_days for ahead in reach)
+        _windows(batch.sparkSession, out_dir).write_days(
+            with_signal(covered, threshold)
+            .withColumn("window_start", window_start)
+            .where(utc_date("window_start").isin(start_days))
+            .groupBy("model_name", "window_start")
+            .agg(F.count("*").alias("n_rows"), accuracy().alias("accuracy"), *long_signal_scores())
+            .drop("mean_fut_ret")
+        )
+
+    return each_batch(usable_predictions(predictions), out_dir, handle)
 
 
 def read_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that `monitor_signals` maintains."""
-    return _table(spark, out_dir).read()
+    return _windows(spark, out_dir).read()

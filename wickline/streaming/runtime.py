@@ -10,26 +10,27 @@ from wickline.session import small_table
 from wickline.sources.feeds import as_feeds
 from wickline.sources.files import Folder
 
-# A backlog is worked off in batches of this size, which bounds what any one batch has to hold.
-MAX_BATCH_BYTES = 64 * 2**30
-
 # A live job is the streaming queries that belong together, ready to be started.
 Job = Sequence[DataStreamWriter]
 
 
-def _reader(spark: SparkSession, landing: str) -> DataStreamReader:
+def _reader(spark: SparkSession, landing: str, max_files: int | None) -> DataStreamReader:
     Folder(spark, landing).create()
-    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+
 
+def watch_table(spark: SparkSession, landing: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that land in a folder.
 
-def watch_table(spark: SparkSession, landing: str, schema: str) -> DataFrame:
-    """The rows of the Parquet files that land in a folder."""
-    return _reader(spark, landing).schema(schema).parquet(landing)
+    With `max_files`, a backlog is worked off that many files at a time, oldest first. Jobs that depend on order then
+    need each file, and not just each landing of several, to follow on from the one before.
+    """
+    return _reader(spark, landing, max_files).schema(schema).parquet(landing)
 
 
-def watch_feeds(spark: SparkSession, landing: str) -> DataFrame:
-    """The feed files that land in a folder, one row each."""
-    return as_feeds(_reader(spark, landing).text(landing, wholetext=True))
+def watch_feeds(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """The feed files that land in a folder, one row each and at most `max_files` to a batch."""
+    return as_feeds(_reader(spark, landing, max_files).text(landing, wholetext=True))
 
 
 def run(job: Job, every_seconds: float | None = None) -> None:
@@ -59,7 +60,7 @@ def append_batch(rows: DataFrame, out_dir: str, name: str, batch_id: int) -> Non
 
 def read_appended(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
     """All rows that a live job has appended to the table `name` so far."""
-    if not Folder(spark, f"{out_dir}/{name}").names():
+    if not Folder(spark, out_dir).has(name):
         return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(f"{out_dir}/{name}").drop("batch")
 
