@@ -14,6 +14,7 @@ from wickline.operators.series import SEGMENT, Series, highest
 from wickline.sources.scratch import materialize
 
 CHECK_DAYS = 7
+# The last step is still taken, and leaves an error of about its square.
 NEWTON_TOLERANCE = 1e-5
 MAX_NEWTON_STEPS = 100
 
@@ -22,6 +23,11 @@ def _sigmoid(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
+def _log_loss(logit: Column, n_up: Column, n_rows: Column) -> Column:
+    softplus = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit)))
+    return n_rows * softplus - n_up * logit
+
+
 def fit_platt(scored: DataFrame) -> DataFrame:
     """Per model, the `slope` and `intercept` of the sigmoid of `proba` under which the outcomes are likeliest.
 
@@ -29,48 +35,65 @@ def fit_platt(scored: DataFrame) -> DataFrame:
     aggregation over the distinct scores.
     """
     counts = materialize(class_counts(scored, ["model_name", "proba"]))
-    proba, ups, downs = F.col("proba"), F.col("n_up"), F.col("n_down")
-    up_score, down_score = F.when(ups > 0, proba), F.when(downs > 0, proba)
-    fits = lookup_table(
-        counts.groupBy("model_name")
-        .agg(
-            ((F.max(up_score) > F.min(down_score)) & (F.max(down_score) > F.min(up_score))).alias("overlap"),
-            F.sum(ups + downs).alias("n_train"),
-            (F.sum(proba * (ups + downs)) / F.sum(ups + downs)).alias("centre"),
-        )
-        .where("overlap")
-        .withColumns({name: F.lit(0.0) for name in ("slope", "level", "slope_step", "level_step")})
-        .withColumn("loss", F.lit(math.inf))
-    )
-    slope, level = F.col("slope") + F.col("slope_step"), F.col("level") + F.col("level_step")
+    fits = materialize(_first_guess(counts))
     is_moving = F.hypot("slope_step", "level_step") > NEWTON_TOLERANCE * (1 + F.abs("slope"))
     for _ in range(MAX_NEWTON_STEPS):
-        fits = lookup_table(_newton_step(counts.join(fits, "model_name"), slope, level))
+        fits = materialize(_newton_step(counts.join(broadcast_if_small(fits), "model_name"), fits.columns))
         if fits.where(is_moving).isEmpty():
+            slope, level = _stepped("slope"), _stepped("level")
             intercept = level - slope * F.col("centre")
             return fits.select("model_name", "n_train", slope.alias("slope"), intercept.alias("intercept"))
     raise RuntimeError(f"The sigmoid fit did not settle within {MAX_NEWTON_STEPS} steps")
 
 
-def _newton_step(counts: DataFrame, slope: Column, level: Column) -> DataFrame:
+def _stepped(parameter: str) -> Column:
+    return F.col(parameter) + F.col(f"{parameter}_step")
+
+
+def _first_guess(counts: DataFrame) -> DataFrame:
+    """For each model whose classes overlap, a flat sigmoid and a pending step to about the least-squares line.
+
+    The logit is `level + slope * (proba - centre)`; centring keeps the steps accurate when scores crowd together.
+    """
+    proba, ups, downs = F.col("proba"), F.col("n_up"), F.col("n_down")
+    up_score, down_score = F.when(ups > 0, proba), F.when(downs > 0, proba)
+    log_odds = F.log(F.try_divide(F.sum(ups), F.sum(downs)))
+
+    def mean_score(weight: Column) -> Column:
+        return F.try_divide(F.sum(proba * weight), F.sum(weight))
+
+    guesses = counts.groupBy("model_name").agg(
+        ((F.max(up_score) > F.min(down_score)) & (F.max(down_score) > F.min(up_score))).alias("overlap"),
+        F.sum(ups + downs).alias("n_train"),
+        mean_score(ups + downs).alias("centre"),
+        F.try_divide(mean_score(ups) - mean_score(downs), F.var_pop(proba)).alias("slope_step"),
+        log_odds.alias("level"),
+        _log_loss(log_odds, F.sum(ups), F.sum(ups + downs)).alias("loss"),
+    )
+    return guesses.where("overlap").drop("overlap").withColumns({"slope": F.lit(0.0), "level_step": F.lit(0.0)})
+
+
+def _newton_step(counts: DataFrame, state: list[str]) -> DataFrame:
     """Try each model's pending step: take it and work out the next if the loss has not risen, else halve it."""
-    x, n_rows = F.col("proba") - F.col("centre"), F.col("n_up") + F.col("n_down")
-    logit = slope * x + level
+    x, n_rows, logit = F.col("x"), F.col("n_up") + F.col("n_down"), F.col("logit")
     surplus = F.col("n_up") - n_rows * _sigmoid(logit)
     curvature = n_rows * _sigmoid(logit) * _sigmoid(-logit)
-    softplus = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit)))
-    state = ["model_name", "n_train", "centre", "slope", "level", "slope_step", "level_step", "loss"]
-    sums = counts.groupBy(*state).agg(
-        F.sum(n_rows * softplus - F.col("n_up") * logit).alias("tried_loss"),
-        *(F.sum(surplus * x**power).alias(f"g{power}") for power in (0, 1)),
-        *(F.sum(curvature * x**power).alias(f"h{power}") for power in (0, 1, 2)),
+    sums = (
+        counts.withColumn("x", F.col("proba") - F.col("centre"))
+        .withColumn("logit", _stepped("level") + _stepped("slope") * x)
+        .groupBy(*state)
+        .agg(
+            F.sum(_log_loss(logit, F.col("n_up"), n_rows)).alias("tried_loss"),
+            *(F.sum(surplus * x**power).alias(f"g{power}") for power in (0, 1)),
+            *(F.sum(curvature * x**power).alias(f"h{power}") for power in (0, 1, 2)),
+        )
     )
     g0, g1, h0, h1, h2 = (F.col(name) for name in ("g0", "g1", "h0", "h1", "h2"))
     determinant = h0 * h2 - h1 * h1
     is_better = (F.col("tried_loss") <= F.col("loss") * (1 + 1e-12)) & (determinant > 0)
     outcomes = {
-        "slope": (slope, F.col("slope")),
-        "level": (level, F.col("level")),
+        "slope": (_stepped("slope"), F.col("slope")),
+        "level": (_stepped("level"), F.col("level")),
         "loss": (F.col("tried_loss"), F.col("loss")),
         "slope_step": ((h0 * g1 - h1 * g0) / determinant, F.col("slope_step") / 2),
         "level_step": ((h2 * g0 - h1 * g1) / determinant, F.col("level_step") / 2),

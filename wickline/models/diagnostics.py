@@ -13,9 +13,8 @@ from wickline.operators.lookups import with_rank_in
 from wickline.operators.metrics import roc_auc
 from wickline.operators.series import Series, total
 from wickline.session import small_table
-from wickline.sources.scratch import materialize
+from wickline.sources.scratch import cached, materialize
 
-SCALE_SCHEMA = "feature string, mean double, deviation double"
 COMPONENT_SCHEMA = (
     "component int, eigenvalue double, variance_share double, cumulative_share double, loadings array<double>"
 )
@@ -27,19 +26,20 @@ BRACKET_RANK_ERROR = 0.0005
 SHUFFLE_GROUP_ROWS = 1_000
 
 
-def _feature_name(features: Sequence[str], position: str = "position") -> Column:
-    return F.get(F.lit(list(features)), F.col(position)).alias("feature")
+def _long_form(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
+    """One row per `value`, with the `position` of its feature."""
+    return rows.select(*kept, F.posexplode(F.array(*features).cast("array<double>")).alias("position", "value"))
+
+
+def _feature_name(features: Sequence[str]) -> Column:
+    return F.get(F.lit(list(features)), F.col("position")).alias("feature")
 
 
 def feature_scales(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each feature's mean and population standard deviation, in one pass. No rows for empty input."""
-    moments = train.agg(*(F.array(F.avg(name), if_varying(name, F.stddev_pop)) for name in features)).first()
-    scales = [
-        {"feature": name, "mean": mean, "deviation": deviation or 0.0}
-        for name, (mean, deviation) in zip(features, moments)
-        if mean is not None
-    ]
-    return small_table(train.sparkSession, scales, SCALE_SCHEMA)
+    """Each feature's mean and population standard deviation. No rows for empty input."""
+    deviation = F.coalesce(if_varying("value", F.stddev_pop), F.lit(0.0)).alias("deviation")
+    moments = _long_form(train, features).groupBy("position").agg(F.avg("value").alias("mean"), deviation)
+    return moments.select(_feature_name(features), "mean", "deviation")
 
 
 def standardize(rows: DataFrame, scales: DataFrame) -> DataFrame:
@@ -57,15 +57,15 @@ def principal_components(train: DataFrame, features: Sequence[str]) -> DataFrame
     The matrix is summed across the cluster; only it, one number per pair of features, is decomposed locally. A
     constant feature has zeros in it, and there are no components if all are constant.
     """
-    spark, scales = train.sparkSession, feature_scales(train, features)
+    spark, scales = train.sparkSession, materialize(feature_scales(train, features))
     varying = [scale.feature for scale in scales.collect() if scale.deviation]
     if not varying:
         return small_table(spark, [], COMPONENT_SCHEMA)
-    # MLlib takes a tiny variance for zero, which that of one-minute returns can be unless they are scaled first.
-    vectors = assembler(varying).transform(standardize(train, scales))
     kept = [features.index(name) for name in varying]
     matrix = np.zeros((len(features), len(features)))
-    matrix[np.ix_(kept, kept)] = Correlation.corr(vectors, "features").first()[0].toArray()
+    # MLlib takes a tiny variance for zero, which that of one-minute returns can be unless they are scaled first.
+    with cached(assembler(varying).transform(standardize(train, scales)).select("features")) as vectors:
+        matrix[np.ix_(kept, kept)] = Correlation.corr(vectors, "features").first()[0].toArray()
     eigenvalues, eigenvectors = np.linalg.eigh(matrix)
     eigenvalues, loadings = np.maximum(eigenvalues[::-1], 0), eigenvectors.T[::-1]
     shares = eigenvalues / eigenvalues.sum()
@@ -97,8 +97,7 @@ def _counts_near_quantiles(
         np.maximum.accumulate(np.nextafter(found + outwards * 2 / 10**decimals, outwards * np.inf)).tolist()
         for found in rows.approxQuantile(list(features), shares.tolist(), BRACKET_RANK_ERROR)
     ]
-    values = rows.select("y", F.posexplode(F.array(*features)).alias("position", "value"))
-    edged = values.withColumn("edges", F.get(F.lit(edges), F.col("position")))
+    edged = _long_form(rows, features, "y").withColumn("edges", F.get(F.lit(edges), F.col("position")))
     in_bracket = F.col("stretch").bitwiseAND(1) == 1
     return (
         with_rank_in(edged, "stretch", "value", "edges", len(shares))

@@ -181,4 +181,4 @@ def table_rolling(lags: int = DEFAULT_LAGS) -> tuple[Rolling, ...]:
 
 def with_all_features(series: Series, lags: int = DEFAULT_LAGS) -> Series:
     """Add every column of `feature_table_names`, and the next-bar label."""
-    return with_intraday_change(series).with_rolling(*table_rolling(lags)).with_columns(candle_shape())
+    return with_intraday_change(series).with_columns(candle_shape()).with_rolling(*table_rolling(lags))

@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     # Folds, refresh days and micro-batches repeat wide plans, which should be cheap to build and compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With many lags a fused stage outgrows what the JVM will compile, and is then faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 CONCURRENT_JOBS = 8
 

@@ -60,20 +60,18 @@ class DayTable:
             {"schema": rows.schema.jsonValue(), "days": self._folders | written, "notes": self.notes | (notes or {})}
         )
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: dict | None = None
-    ) -> list[date]:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[date]:
         """Rewrite the days that `changes` touch as `combine(stored rows of those days, changes)`; return the days.
 
         `changes` is read more than once, so it should be stored or cached.
         """
         days = [day for (day,) in changes.select(utc_date(self._time)).distinct().collect()]
-        self.write_days(combine(self.read(days) if self.version else changes.limit(0), changes), notes)
+        self.write_days(combine(self.read(days) if self.version else changes.limit(0), changes))
         return days
 
-    def upsert(self, changes: DataFrame, key: Sequence[str], notes: dict | None = None) -> None:
+    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Add `changes`, each replacing the stored row that has the same `key`."""
-        self.merge(changes, lambda stored, new: new.unionByName(stored.join(new, list(key), "left_anti")), notes)
+        self.merge(changes, lambda stored, new: new.unionByName(stored.join(new, list(key), "left_anti")))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no current row lives in, for a retention job to expire once their readers are done."""
