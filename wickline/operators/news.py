@@ -49,7 +49,8 @@ def sentiment_features(
     again a window later, so bars are never paired with headlines. Tones are summed as decimals, which cancel
     exactly however long the history.
     """
-    tags = headlines.select("headline_id", "received_at", F.explode(tagged_symbols()).alias("symbol")).distinct()
+    once = headlines.select("headline_id", "received_at", "symbols").distinct()
+    tags = once.withColumn("symbol", F.explode(tagged_symbols())).drop("symbols")
     news = materialize(tags.join(headline_sentiment(headlines, words), "headline_id"))
     tone = F.col("sentiment").cast("decimal(26, 15)")
     latest = F.struct("received_at", "headline_id", "sentiment")
