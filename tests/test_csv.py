@@ -26,7 +26,8 @@ TIMES = {
     ["2024", "20240308", "2023-02-29", "2100-01-01", "2024-03-08 24:00:00", "2024-03-08 09:30", " 2024-03-08"]
     + ["2024-03-08Z", "2024-03-08 09:30:00+18:01", "2024-03-08 09:30:00.1234567", "2024-03-08\n"]
 )
-PRICES = {"+1": 1.0, "-0.5": -0.5, "1.5E3": 1500.0} | dict.fromkeys(["NaN", "inf", "1e999", ".5", "1.", "1d", " 1", "١"])
+PRICES = {"+1": 1.0, "-0.5": -0.5, "1.5E3": 1500.0}
+PRICES |= dict.fromkeys(["NaN", "inf", "1e999", ".5", "1.", "1d", " 1", "١"])
 VOLUMES = {"-7": -7, "+63606.0": 63606, "9" * 15: 10**15 - 1} | dict.fromkeys(["9" * 16, "1.5", "1.00", "1e3"])
 
 
@@ -123,8 +124,8 @@ def test_a_combined_csv_by_either_rule(spark, tmp_path):
         f"Datetime,{COLUMNS},Adj Close,date,Date\n"
         f"never,{VALUES},1.25,2024-03-08,x\n2024-03-07,1,2,0.5,9,100,NA,1.75,2024-03-08,x\n"
     )
-    strict = bar_series(read_bars(spark, str(path), strict=True))
-    assert [(row["ts"], row["close"], row["Adj Close"]) for row in records(strict.rows())] == [(at("2024-03-08"), 9, 1.75)]
+    (strict,) = records(bar_series(read_bars(spark, str(path), strict=True)).rows())
+    assert (strict["ts"], strict["close"], strict["Adj Close"]) == (at("2024-03-08"), 9, 1.75)
     assert column(read_bars(spark, str(path)), "ts") == [at("2024-03-07"), None]
 
 

@@ -46,7 +46,9 @@ def test_four_bars_across_a_night(spark):
 
 def test_returns_fill_a_missing_close_but_the_label_does_not(spark):
     series = bar_series(table(spark, "bars", [bar(0, 100.0), bar(1, math.nan), bar(2, 110.0)]))
-    rows = series.with_rolling(features.returns({"ret": 1}), features.next_bar_label()).rows()
+    filled, unfilled = features.returns({"ret": 1}), features.returns({"unfilled": 1}, fill=False)
+    rows = series.with_rolling(filled, unfilled, features.next_bar_label()).rows()
+    assert column(rows, "unfilled") == [None] * 3
     assert column(rows, "ret") == approx([None, 0, 0.1])
     assert [(row["fut_ret"], row["y"]) for row in records(rows)] == [(None, 0)] * 3
 

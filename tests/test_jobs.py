@@ -70,7 +70,8 @@ def test_archiving_one_day_again_leaves_the_others_alone(spark, out):
     history.archive_by_day(table(spark, "bars", first), out)
     assert pq.read_table(f"{out}/unkeyed_rows").num_rows == 1
     untouched = sorted(Path(out, "archive/date=2024-03-07").glob("*.parquet"))
-    assert [symbol for part in untouched for symbol in pq.read_table(part)["symbol"].to_pylist()] == ["BBB", "AAA", "BBB"]
+    as_written = [symbol for part in untouched for symbol in pq.read_table(part)["symbol"].to_pylist()]
+    assert as_written == ["BBB", "AAA", "BBB"]
 
     archive = history.archive_by_day(table(spark, "bars", [bar(DAY_MINUTES + 5, 7.0)]), out)
     assert column(archive, "close") == [100.0, 100.0, 100.0, 7.0]

@@ -149,7 +149,8 @@ def test_each_eligible_symbol_gets_a_forest_of_its_own_however_large_it_is(spark
 def test_the_full_experiment_reports_the_mean_of_its_folds(spark, learnable_dir, out):
     (report,) = records(experiments.run_full_experiment(read_table(spark, learnable_dir, "bars"), out))
     folds = records(spark.read.parquet(f"{out}/folds"), "fold")
-    assert [(fold["test_date"].day, fold["n_train"], fold["n_test"]) for fold in folds] == [(12, 543, 600), (13, 1143, 597)]
+    sizes = [(fold["test_date"].day, fold["n_train"], fold["n_test"]) for fold in folds]
+    assert sizes == [(12, 543, 600), (13, 1143, 597)]
     assert report["walkforward_hit_rate"] == pytest.approx(np.mean([fold["hit_rate"] for fold in folds]))
     assert report["walkforward_hit_rate"] == pytest.approx(folds[0]["mean_hit_rate"])
     assert (report["n_folds"], report["n_train"], report["n_test"]) == (2, 1140, N_TEST)

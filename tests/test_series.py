@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bar, column, data_dir, records, settings, table
+from tests.support import OPENING, bar, column, data_dir, records, settings, table
 from wickline.operators import features
 from wickline.operators.bars import bar_series
 from wickline.operators.lookups import BROADCAST_SETTING, broadcast_if_small, with_rank_in
@@ -30,6 +30,11 @@ def test_labels_read_only_the_columns_they_need(spark, capsys):
     assert "struct<bar_id:bigint,symbol:string,ts:timestamp,close:double>" in plan_of(labelled.select("y"), capsys)
 
 
+def test_a_time_filter_on_a_series_reaches_the_scan(spark, capsys):
+    load_series(spark, data_dir("sf0.001")).where(F.col("ts") > OPENING).rows().explain("formatted")
+    assert "GreaterThan(ts," in capsys.readouterr().out
+
+
 def test_a_key_with_a_third_of_the_rows_is_cut_evenly_even_if_they_come_in_a_burst(spark):
     is_hot = F.col("id") < 100_000
     rows = spark.range(300_000).select(
@@ -85,7 +90,8 @@ def test_a_function_that_cannot_resume_gets_each_series_whole_and_in_order(spark
     def outline(rows: pd.DataFrame) -> pd.DataFrame:
         return rows.head(1).assign(n_bars=len(rows), ordered=rows["ts"].is_monotonic_increasing)
 
-    result = apply_per_series(bar_series(table(spark, "bars", bars)), outline, "close double, n_bars int, ordered boolean")
+    series = bar_series(table(spark, "bars", bars))
+    result = apply_per_series(series, outline, "close double, n_bars int, ordered boolean")
     assert sorted(result.collect()) == [(0.0, 40, True), (7.0, 1, True)]
 
 

@@ -15,7 +15,9 @@ def rows(spark):
     return small_table(spark, labelled, "symbol string, ts timestamp, next_ts timestamp, y int")
 
 
-@pytest.mark.parametrize(("test_days", "sizes"), [(1, (6, 2)), (1.03125, (5, 3)), (3, (4, 4)), (4, (4, 4)), (9, (0, 8))])
+@pytest.mark.parametrize(
+    ("test_days", "sizes"), [(1, (6, 2)), (1.03125, (5, 3)), (3, (4, 4)), (4, (4, 4)), (9, (0, 8))]
+)
 def test_the_hold_out_counts_hours_and_trains_on_the_cutoff_itself(rows, abroad, test_days, sizes):
     data = Holdout.of(rows, [], test_days)
     assert (data.train.count(), data.test.count()) == sizes

@@ -109,9 +109,14 @@ def apply_platt(scored: DataFrame, fits: DataFrame) -> DataFrame:
     return joined.select(*scored.columns, calibrated.alias("calibrated"))
 
 
+def check_split(scored: DataFrame, check_days: float = CHECK_DAYS) -> Holdout:
+    """Scored rows divided into those to fit a correction on and the last days, to check it on."""
+    return Holdout.of(scored, ["proba"], check_days)
+
+
 def checked_platt(scored: DataFrame, check_days: float = CHECK_DAYS) -> DataFrame:
     """`fit_platt` on all but the last days, with the Brier score on those days before and after the correction."""
-    data = Holdout.of(scored.select("model_name", "ts", "proba", "y"), ["proba"], check_days)
+    data = check_split(scored.select("model_name", "ts", "proba", "y"), check_days)
     fits = fit_platt(data.train)
     checks = (
         apply_platt(data.test, fits)
@@ -180,11 +185,3 @@ def apply_isotonic(scored: DataFrame, maps: DataFrame) -> DataFrame:
     stepped = Series.of(scale, ["model_name"], "proba").with_running({"value": highest("calibrated")})
     answers = stepped.where(F.isnull("calibrated")).select("model_name", "proba", F.col("value").alias("calibrated"))
     return scored.join(lookup_table(answers), ["model_name", "proba"], "left").select(*scored.columns, "calibrated")
-
-
-def calibrated_predictions(scored: DataFrame, check_days: float = CHECK_DAYS) -> DataFrame:
-    """The last days' predictions with both corrections, `platt` and `isotonic`, as fitted on the earlier ones."""
-    data = Holdout.of(scored.select("model_name", "symbol", "ts", "y", "proba"), ["proba"], check_days)
-    with_platt = apply_platt(data.test, fit_platt(data.train)).withColumnRenamed("calibrated", "platt")
-    maps = materialize(fit_isotonic(data.train))
-    return apply_isotonic(with_platt, maps).withColumnRenamed("calibrated", "isotonic")

@@ -1,7 +1,7 @@
 """Per-symbol model features and the next-bar label.
 
 Windows count rows, not minutes, and run on across gaps, nights and weekends. Returns use the latest known close
-where a bar has none; the label never does, since a guessed outcome would be a wrong one.
+where a bar has none, unless `fill` is turned off. The label never does, since a guessed outcome would be a wrong one.
 """
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.candles import candle_shape, high_low_range
 from wickline.functions.clock import local_date
-from wickline.functions.numbers import change, flag, ratio
+from wickline.functions.numbers import change, flag
 from wickline.operators.series import Rolling, Series, lowest
 
 DEFAULT_LAGS = 5
@@ -25,7 +25,6 @@ MAX_VOLUME = 10**17
 
 LABELS = ("fut_ret", "y")
 FILLED_CLOSE = "filled_close"
-_CLOSE_FILL = {FILLED_CLOSE: "close"}
 _MOMENTS = ("count", "sum", "squares")
 
 
@@ -95,36 +94,42 @@ def relative_volume(length: int = RELATIVE_VOLUME_WINDOW) -> Rolling:
     return Rolling(layers, before=length - 1)
 
 
-def returns(spans: dict[str, int]) -> Rolling:
+def _close(fill: bool) -> tuple[str, dict[str, str]]:
+    """The column that returns are taken from, and the forward fill that it needs."""
+    return (FILLED_CLOSE, {FILLED_CLOSE: "close"}) if fill else ("close", {})
+
+
+def returns(spans: dict[str, int], fill: bool = True) -> Rolling:
     """For each name in `spans`, the return over that many bars up to the current close."""
+    close, fills = _close(fill)
 
     def layers(window: WindowSpec) -> list[dict[str, Column]]:
         return [
             {},
-            {f"_close{span}": F.lag(FILLED_CLOSE, span).over(window) for span in spans.values()},
-            {name: change(FILLED_CLOSE, f"_close{span}") for name, span in spans.items()},
+            {f"_{close}{span}": F.lag(close, span).over(window) for span in spans.values()},
+            {name: change(close, f"_{close}{span}") for name, span in spans.items()},
         ]
 
-    return Rolling(layers, before=max(spans.values()), fills=_CLOSE_FILL)
+    return Rolling(layers, before=max(spans.values()), fills=fills)
 
 
-def lag_features(lags: int = DEFAULT_LAGS) -> Rolling:
+def lag_features(lags: int = DEFAULT_LAGS, fill: bool = True) -> Rolling:
     """The return, range, volume and volume z-score of each of the `lags` bars before the current one.
 
     The current bar's own values are left out, so a row holds only what was known when its bar began.
     """
     if lags < 1:
         raise ValueError(f"At least one lag is needed, not {lags}")
-    steps = range(1, lags + 1)
+    steps, (close, fills) = range(1, lags + 1), _close(fill)
 
     def layers(window: WindowSpec) -> list[dict[str, Column]]:
         bases = {"range": high_low_range(), "vol": F.col("volume").cast("double"), "volz": _volume_moments()["vol_z"]}
         lagged = {f"{name}_lag{k}": F.lag(base, k).over(window) for name, base in bases.items() for k in steps}
-        closes = {f"_close{k}": F.lag(FILLED_CLOSE, k).over(window) for k in range(1, lags + 2)}
-        lagged_returns = {f"ret_lag{k}": change(f"_close{k}", f"_close{k + 1}") for k in steps}
+        closes = {f"_{close}{k}": F.lag(close, k).over(window) for k in range(1, lags + 2)}
+        lagged_returns = {f"ret_lag{k}": change(f"_{close}{k}", f"_{close}{k + 1}") for k in steps}
         return [_volume_totals(window, VOLUME_WINDOW, *_MOMENTS), lagged | closes, lagged_returns]
 
-    return Rolling(layers, before=VOLUME_WINDOW - 1 + lags, fills=_CLOSE_FILL)
+    return Rolling(layers, before=VOLUME_WINDOW - 1 + lags, fills=fills)
 
 
 def volume_interactions(lags: int = DEFAULT_LAGS) -> dict[str, Column]:
@@ -151,17 +156,18 @@ def next_bar_label() -> Rolling:
 
 def bar_sequences(length: int = SEQUENCE_LENGTH) -> Rolling:
     """`rets`, `ranges` and `volumes`: the values that the previous `length` bars have, oldest first."""
+    close, fills = _close(fill=True)
 
     def layers(window: WindowSpec) -> list[dict[str, Column]]:
-        values = {"rets": change(FILLED_CLOSE, "_close1"), "ranges": high_low_range(), "volumes": F.col("volume")}
+        values = {"rets": change(close, "_previous"), "ranges": high_low_range(), "volumes": F.col("volume")}
         previous = window.rowsBetween(-length, -1)
         return [
             {},
-            {"_close1": F.lag(FILLED_CLOSE).over(window)},
+            {"_previous": F.lag(close).over(window)},
             {name: F.collect_list(value).over(previous) for name, value in values.items()},
         ]
 
-    return Rolling(layers, before=length + 1, fills=_CLOSE_FILL)
+    return Rolling(layers, before=length + 1, fills=fills)
 
 
 def with_intraday_change(series: Series, zone: str = "UTC") -> Series:

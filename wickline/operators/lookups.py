@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.session import int_setting
 from wickline.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.wickline.maxBroadcastRows"
@@ -14,7 +15,7 @@ def broadcast_if_small(table: DataFrame, row_weight: int = 1) -> DataFrame:
 
     `row_weight` says how many ordinary narrow rows one of its rows is worth.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    limit = int_setting(table.sparkSession, BROADCAST_SETTING, DEFAULT_BROADCAST_ROWS)
     return F.broadcast(table) if table.count() * row_weight <= limit else table
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.lookups import with_rank_in
 from wickline.operators.versions import latest_per_key
+from wickline.session import SHUFFLE_PARTITIONS, int_setting
 
 SEGMENT = "_segment"
 SEGMENT_ROWS_SETTING = "spark.wickline.minSegmentRows"
@@ -77,9 +78,22 @@ def lowest(value: Column | str) -> Fold:
     return Fold(value, F.min, F.least)
 
 
+def by_segment(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows by key and segment.
+
+    The number of partitions is fixed, also for whatever joins them. Adaptive execution goes by compressed size,
+    and would merge the very similar rows of a hot key back into few tasks.
+    """
+    return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys, SEGMENT)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def _segment_rows(spark: SparkSession, n_rows: int) -> int:
-    segments = min(SEGMENTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SEGMENTS)
-    smallest = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+    segments = min(SEGMENTS_PER_PARTITION * _shuffle_partitions(spark), MAX_SEGMENTS)
+    smallest = int_setting(spark, SEGMENT_ROWS_SETTING, DEFAULT_SEGMENT_ROWS)
     return max(smallest, math.ceil(n_rows / segments))
 
 
@@ -204,12 +218,14 @@ class Series:
 
     def latest(self, version: Column) -> Series:
         """Keep one row per key and order value: the one with the highest `version`."""
-        following = F.lead(self.order).over(Window.partitionBy(*self.keys).orderBy(self.order, version))
-        is_last = ~following.eqNullSafe(F.col(self.order))
-        return self._apply(
-            lambda whole: whole.withColumn("_is_last", is_last).where("_is_last").drop("_is_last"),
-            lambda split: latest_per_key(split, (*self.keys, SEGMENT, self.order), version),
-        )
+        # With the order value in the partition, Spark can move a later filter on it down to the scan.
+        is_last = F.lead(version).over(Window.partitionBy(*self.keys, self.order).orderBy(version)).isNull()
+
+        def in_one_sort(whole: DataFrame) -> DataFrame:
+            by_key = whole.repartition(*self.keys) if self.keys else whole
+            return by_key.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+
+        return self._apply(in_one_sort, lambda split: latest_per_key(split, (*self.keys, SEGMENT, self.order), version))
 
     def with_rolling(self, *features: Rolling) -> Series:
         """Add rolling columns. Features given together share their passes. Order values must be unique per key."""
@@ -282,16 +298,12 @@ class Series:
         """
         inside, across = self._window(SEGMENT), self._window()
         before = max(before, 1)
-        own = split.repartition(*self.keys, SEGMENT)
+        own = by_segment(split, self.keys)
         near_end = F.lead(self.order, before).over(inside).isNull() | F.lag(self.order, after).over(inside).isNull()
         edges = own.withColumns(_forward_fills(fills, inside) | {"_near_end": near_end}).where("_near_end")
         readers = F.array_except(F.collect_set(SEGMENT).over(across.rowsBetween(-after, before)), F.array(SEGMENT))
-        borrowed = (
-            edges.withColumns(_forward_fills(fills, across) | {"_readers": readers})
-            .withColumn(SEGMENT, F.explode("_readers"))
-            .select(*own.columns)
-            .repartition(*self.keys, SEGMENT)
-        )
+        lent = edges.withColumns(_forward_fills(fills, across) | {"_readers": readers})
+        borrowed = by_segment(lent.withColumn(SEGMENT, F.explode("_readers")).select(*own.columns), self.keys)
         return own.withColumn("_own", F.lit(True)).unionByName(borrowed.withColumn("_own", F.lit(False)))
 
 
@@ -307,4 +319,6 @@ def _folded(folds: dict[str, Fold], window: WindowSpec) -> dict[str, Column]:
 def _segment_totals(split: DataFrame, group: Sequence[str], folds: dict[str, Fold], over: WindowSpec) -> DataFrame:
     """One row per segment of a group, holding the folds of the segments that the window `over` covers."""
     totals = split.groupBy(*group, SEGMENT).agg(*(f.aggregate(f.value).alias(name) for name, f in folds.items()))
-    return totals.withColumns({name: fold.aggregate(name).over(over) for name, fold in folds.items()})
+    folded = totals.withColumns({name: fold.aggregate(name).over(over) for name, fold in folds.items()})
+    # Spark overestimates this table, and would sort both sides of the join or even broadcast the hot rows instead.
+    return by_segment(folded, group).hint("shuffle_hash")

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.models import calibration
 from wickline.operators import metrics, trading
 from wickline.operators.liquidity import estimated_spreads
+from wickline.plans import corrections
 from wickline.queries.inputs import load_scored, load_series
 from wickline.sources.scratch import scratch_path
-from wickline.sources.tables import write_table
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +90,18 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's sigmoid correction, fitted on older predictions, checked on the last week, saved and read back."""
-    fits = calibration.checked_platt(load_scored(spark, data_dir))
-    return write_table(fits, scratch_path(spark, "calibration"), "platt")
+    return corrections.save_platt(load_scored(spark, data_dir), scratch_path(spark, "corrections"))
 
 
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's monotone map from raw scores to observed rise rates, saved and read back."""
-    maps = calibration.fit_isotonic(load_scored(spark, data_dir))
-    return write_table(maps, scratch_path(spark, "calibration"), "isotonic")
+    return corrections.save_isotonic(load_scored(spark, data_dir), scratch_path(spark, "corrections"))
 
 
 def calibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last week's predictions under both corrections, as fitted on the weeks before."""
-    return calibration.calibrated_predictions(load_scored(spark, data_dir))
+    """The last week's predictions under both corrections, as fitted on the weeks before and saved."""
+    data = calibration.check_split(load_scored(spark, data_dir).select("model_name", "symbol", "ts", "y", "proba"))
+    out_dir = scratch_path(spark, "corrections")
+    corrections.save_platt(data.rows, out_dir)
+    corrections.save_isotonic(data.train, out_dir)
+    return corrections.apply_saved_corrections(data.test, out_dir)

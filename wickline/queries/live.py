@@ -14,7 +14,9 @@ from wickline.sources.scratch import scratch_path
 from wickline.sources.tables import SCHEMAS, read_table
 from wickline.streaming import candles, features, ingest, monitor, news
 from wickline.streaming.replay import land_feeds, replay
-from wickline.streaming.runtime import Job, run, watch_feeds, watch_table
+from wickline.streaming.runtime import Job, watch_feeds, watch_table
+
+MIN_ROWS_PER_PARTITION = 25_000
 
 
 def _replayed(
@@ -22,9 +24,10 @@ def _replayed(
 ) -> tuple[str, Job]:
     """Replay tables through the job `make_job(*their streams, out_dir)`; return that folder and the job."""
     out_dir = scratch_path(spark, "live")
-    landings = {name: f"{out_dir}/landing/{name}" for name in tables}
-    job = make_job(*(watch_table(spark, landings[name], SCHEMAS[name]) for name in tables), out_dir)
-    replay(job, {landings[name]: read_table(spark, data_dir, name) for name in tables}, order)
+    inputs = {f"{out_dir}/landing/{name}": read_table(spark, data_dir, name) for name in tables}
+    job = make_job(*(watch_table(spark, landing, SCHEMAS[name]) for landing, name in zip(inputs, tables)), out_dir)
+    n_rows = sum(rows.count() for rows in inputs.values())
+    replay(job, inputs, order, max_partitions=1 + n_rows // MIN_ROWS_PER_PARTITION)
     return out_dir, job
 
 
@@ -73,7 +76,7 @@ def stream_five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     last_bar = instant(read_table(spark, data_dir, "bars").agg(F.unix_micros(F.max("ts"))).first()[0])
     if last_bar:
         candles.advance_clock(spark, out_dir, last_bar + candles.CANDLE_WIDTH + ALLOWED_DELAY + MINUTE)
-        run(job)
+        job.run()
     return candles.read_candles(spark, out_dir)
 
 

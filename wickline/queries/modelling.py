@@ -14,6 +14,7 @@ from wickline.operators.datasets import SEQUENCES, Holdout, full_holdout, lag_ho
 from wickline.operators.features import lag_names_by_family
 from wickline.plans import experiments
 from wickline.plans.chain import run_chain
+from wickline.plans.corrections import save_scales
 from wickline.plans.scoring import SCORE_SCHEMA, score_bars
 from wickline.queries.context import sentiment_features
 from wickline.queries.inputs import load_series
@@ -21,7 +22,7 @@ from wickline.queries.intake import COLLECTION_END
 from wickline.session import small_table
 from wickline.sources.bar_files import read_bar_table
 from wickline.sources.scratch import materialize, scratch_path
-from wickline.sources.tables import read_table, table_path, write_table
+from wickline.sources.tables import read_table, table_path
 
 _PREDICTION = (*BAR_KEY, "y", "proba", "pred")
 
@@ -115,9 +116,7 @@ def sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag table scaled to zero mean and unit variance by the saved moments of its train rows."""
-    data = _lag_data(spark, data_dir)
-    scales = write_table(diagnostics.feature_scales(data.train, data.features), scratch_path(spark, "scaler"), "scales")
-    return diagnostics.standardize(data.with_split(), scales).select(*BAR_KEY, "split", *data.features, "y")
+    return save_scales(_lag_data(spark, data_dir), scratch_path(spark, "corrections"))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

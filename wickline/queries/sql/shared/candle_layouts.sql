@@ -7,8 +7,10 @@ WITH spoilt AS (
 ),
 candidates AS (
     SELECT file_id, header, coalesce(places, []) AS spoilt_places,
-           [list_position(header, n) FOR n IN ['Datetime', 'datetime', 'Date', 'date', 'timestamp', header[1]]] AS tried,
-           [list_position(header, n) FOR n IN ['Datetime', 'datetime', 'Date', 'date', 'index', header[1]]] AS lenient
+           [list_position(header, n)
+            FOR n IN ['Datetime', 'datetime', 'Date', 'date', 'timestamp', header[1]]] AS tried,
+           [list_position(header, n)
+            FOR n IN ['Datetime', 'datetime', 'Date', 'date', 'index', header[1]]] AS lenient
     FROM csv_files LEFT JOIN spoilt USING (file_id)
     WHERE kind = 'candle'
 ),

@@ -26,7 +26,9 @@ SESSION_SETTINGS = {
     # With many lags a fused stage outgrows what the JVM will compile, and is then faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
-CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+CONCURRENCY_SETTING = "spark.wickline.concurrentFits"
+DEFAULT_CONCURRENCY = 8
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,6 +36,11 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wickline").config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def int_setting(spark: SparkSession, name: str, default: int) -> int:
+    """A whole-number setting of the session."""
+    return int(spark.conf.get(name, str(default)))
+
+
 def arrow_schema(schema: str | StructType) -> pa.Schema:
     """The Arrow form of a Spark schema, with timestamps in UTC."""
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
@@ -46,6 +53,6 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str | Stru
 
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that one's short stages fill the gaps of another's."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(int_setting(spark, CONCURRENCY_SETTING, DEFAULT_CONCURRENCY)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]

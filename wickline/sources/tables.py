@@ -29,9 +29,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet data at `path`, read with the declared schema of the input table `name`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One of the input tables of a data folder."""
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_listings(spark: SparkSession, *paths: str) -> DataFrame:

@@ -46,7 +46,8 @@ def live_candles(deliveries: DataFrame, out_dir: str, width: timedelta = CANDLE_
         .where(F.col("n_bars") > 0)
         .select("symbol", F.col("window.start").alias("window_start"), *VALUES, "n_bars")
     )
-    return [_file_sink(candles, out_dir, "candles"), _file_sink(judged.dropna(subset="reason"), out_dir, "set_aside")]
+    outputs = {"candles": candles, "set_aside": judged.dropna(subset="reason")}
+    return Job(deliveries.sparkSession, [_file_sink(rows, out_dir, name) for name, rows in outputs.items()])
 
 
 def advance_clock(spark: SparkSession, out_dir: str, now: datetime) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.sources.feeds import feed_file_name
 from wickline.sources.files import Folder
-from wickline.streaming.runtime import Job, run
+from wickline.streaming.runtime import Job
 
 DEFAULT_BATCHES = 3
 
@@ -47,6 +47,7 @@ def replay(
     order: str,
     batches: int = DEFAULT_BATCHES,
     land: Callable[[DataFrame, str], None] = land_rows,
+    max_partitions: int | None = None,
 ) -> None:
     """Feed `job` all rows of `inputs`, given by landing folder, in about even batches along a non-null column."""
     place, shares = F.col(order).cast("double"), [step / batches for step in range(1, batches)]
@@ -56,4 +57,4 @@ def replay(
     for low, high in pairwise(bounds):
         for landing, rows in inputs.items():
             land(rows.where((place > low) & (place <= high)), landing)
-        run(job)
+        job.run(max_partitions=max_partitions)

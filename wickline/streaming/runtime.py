@@ -1,17 +1,53 @@
 """What the live jobs share: watching folders, running, and writing micro-batches so that a replay is harmless."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from wickline.session import small_table
+from wickline.session import SHUFFLE_PARTITIONS, small_table
 from wickline.sources.feeds import as_feeds
 from wickline.sources.files import Folder
 
-# A live job is the streaming queries that belong together, ready to be started.
-Job = Sequence[DataStreamWriter]
+_starting = Lock()
+
+
+@dataclass(frozen=True)
+class Job:
+    """The streaming queries that belong together, ready to be started."""
+
+    spark: SparkSession
+    writers: Sequence[DataStreamWriter]
+
+    def run(self, every_seconds: float | None = None, max_partitions: int | None = None) -> None:
+        """Work off what has landed and return; or, with `every_seconds`, keep watching until a query fails.
+
+        Spark does not merge a stream's small partitions and writes state files for each in every batch, so a thin
+        stream runs much faster with `max_partitions` below the session's number.
+        """
+        trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
+        with ExitStack() as running:
+            with self._with_at_most(max_partitions) if max_partitions else nullcontext():
+                queries = []
+                for writer in self.writers:
+                    queries.append(writer.trigger(**trigger).start())
+                    running.callback(queries[-1].stop)
+            while not all([query.awaitTermination(timeout=1) for query in queries]):
+                continue
+
+    @contextmanager
+    def _with_at_most(self, partitions: int) -> Iterator[None]:
+        """Lower the session's shuffle partitions for a moment: a query copies the settings it is started under."""
+        with _starting:
+            usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+            self.spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, int(usual)))
+            try:
+                yield
+            finally:
+                self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def _reader(spark: SparkSession, landing: str, max_files: int | None) -> DataStreamReader:
@@ -33,24 +69,10 @@ def watch_feeds(spark: SparkSession, landing: str, max_files: int | None = None)
     return as_feeds(_reader(spark, landing, max_files).text(landing, wholetext=True))
 
 
-def run(job: Job, every_seconds: float | None = None) -> None:
-    """Work off what has landed and return; or, with `every_seconds`, keep watching until a query fails."""
-    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    queries = []
-    try:
-        for writer in job:
-            queries.append(writer.trigger(**trigger).start())
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def each_batch(stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> Job:
     """The job that calls `handle` on every micro-batch. After a stop the last batch may be handled again."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/checkpoint")
-    return [writer.foreachBatch(handle)]
+    return Job(stream.sparkSession, [writer.foreachBatch(handle)])
 
 
 def append_batch(rows: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
