@@ -100,8 +100,8 @@ def test_lines_keep_their_numbers_across_the_blocks_of_a_long_file(spark):
 
 
 def test_feeds_without_a_data_line_are_found(spark):
-    found = empty_feeds(feeds(spark, None, "", "Datetime", "\r\nDatetime\r\n\r\n", "\nDatetime\r\n\r\nx"))
-    assert column(found, "file_id", "file_id") == [0, 1, 2, 3]
+    files = feeds(spark, None, "", "Datetime", "\r\nDatetime\r\n\r\n", "\nDatetime\r\n\r\nx")
+    assert column(empty_feeds(files, feed_lines(files)), "file_id", "file_id") == [0, 1, 2, 3]
 
 
 def test_landed_file_names_carry_any_symbol(spark, tmp_path):

@@ -24,7 +24,7 @@ def keyed_bars(bars: DataFrame) -> DataFrame:
 
 def _version(bars: DataFrame) -> Column:
     """What decides between two deliveries of a bar. Without delivery numbers the choice is merely repeatable."""
-    return F.col("bar_id") if "bar_id" in bars.columns else F.xxhash64(F.struct(*VALUES).cast("string"))
+    return F.col("bar_id") if "bar_id" in bars.columns else F.xxhash64(*VALUES, *map(F.isnull, VALUES))
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators.bars import LOOKBACK_DAYS, within_lookback
+from wickline.operators.lookups import lookup_table
 from wickline.operators.universe import clean_universe, restrict_to_universe
 from wickline.sources import candle_files
 from wickline.sources.bar_files import read_csv, write_bar_csv
@@ -57,7 +58,7 @@ def collect_bars(
     """
     wanted = restrict_to_universe(feeds, universe)
     lines = materialize(feed_lines(wanted))
-    n_empty = write_table(empty_feeds(wanted), out_dir, "empty_feeds").count()
+    n_empty = write_table(empty_feeds(wanted, lines), out_dir, "empty_feeds").count()
     n_untimed = write_table(set_aside(lines.where(F.isnull("ts"))), out_dir, "untimed_lines").count()
     log.info("Skipped %d empty feeds and set aside %d lines without a valid time", n_empty, n_untimed)
 
@@ -79,7 +80,7 @@ def load_candle_files(files: DataFrame, out_dir: str, *, strict: bool) -> DataFr
 
     A file is taken or refused whole. The refused ones are listed with their reasons in `rejected_files`.
     """
-    verdicts = materialize((candle_files.strict_verdicts if strict else candle_files.lenient_verdicts)(files))
+    verdicts = lookup_table((candle_files.strict_verdicts if strict else candle_files.lenient_verdicts)(files))
     rejected = files.join(verdicts.dropna(subset="reason"), "file_id").select("file_id", "file_name", "reason")
     log.info("Rejected %d files", write_table(rejected, out_dir, "rejected_files").count())
     # Sorting samples its input first; storing the parsed lines keeps that from parsing them twice.

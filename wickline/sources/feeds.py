@@ -62,10 +62,9 @@ def set_aside(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", "line_no", "symbol", F.col("faults").alias("reason"), "line")
 
 
-def empty_feeds(feeds: DataFrame) -> DataFrame:
-    """The fetches that brought no data line."""
-    has_data = F.col("content").rlike(r"\A(?:\r?\n)*+[^\n]++\n(?:\r?\n)*+[^\n]")
-    return feeds.where(F.isnull("content") | ~has_data).drop("content")
+def empty_feeds(feeds: DataFrame, lines: DataFrame) -> DataFrame:
+    """The fetches that have no data line among the given `feed_lines`."""
+    return feeds.drop("content").join(lines.where(F.col("line_no") == 1), "file_id", "left_anti")
 
 
 def latest_fetch(lines: DataFrame) -> DataFrame:
