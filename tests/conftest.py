@@ -16,10 +16,13 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "6g",
+            # The rest trims the fixed cost of each job, which is nearly all that tiny tables take.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=1g",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.shuffle.sort.bypassMergeThreshold": "0",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.driver.memory": "4g",
-            # Tests run many tiny jobs, which end before the JVM's optimising compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.sql.ui.explainMode": "simple",
         }
     )
     session.sparkContext.setLogLevel("OFF")

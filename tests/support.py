@@ -1,6 +1,8 @@
 """Builders for small test tables, and the comparison of results with their SQL definitions."""
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -49,6 +51,17 @@ def settings(spark, values: dict):
                 spark.conf.set(name, value)
 
 
+def side_by_side(request, parameter: str, run: Callable) -> Iterator[dict[object, Future]]:
+    """For a fixture: starts `run` on the `parameter` of every selected test that uses it.
+
+    Tiny jobs spend most of their time waiting to be scheduled, so several at once take hardly longer than one.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, case) for case in (item.callspec.params[parameter] for item in users)}
+    pool.shutdown(cancel_futures=True)
+
+
 def bar(minute: float, close: float | None = 100.0, **values) -> dict:
     """A made-up bar of `AAA`, `minute` minutes after OPENING, that arrives a minute after it starts."""
     ts = values.get("ts", OPENING + minute * MINUTE)

@@ -26,12 +26,12 @@ def feed(file_id: int, bars: list[dict], symbol: str = "AAA", fetched: str = "20
     return {"file_id": file_id, "symbol": symbol, "fetched_at": at(fetched), "content": feed_text(bars) + tail}
 
 
-def stop_before_recording(patch, after: int = 0) -> None:
-    """Makes the job die when it has written its rows but not yet recorded them, `after` that many records."""
-    record, allowed = Journal.record, iter(range(after))
+def stop_before_recording(patch, applied_day: str | None = None) -> None:
+    """Makes the job die between writing its rows and recording them: at once, or for one day of a refresh."""
+    record = Journal.record
 
     def dying(journal, value):
-        if next(allowed, None) is None:
+        if applied_day is None or applied_day in value["notes"].get("applied", ()):
             raise InterruptedError
         record(journal, value)
 
@@ -114,7 +114,7 @@ def test_a_stopped_refresh_resumes_and_ends_equal_to_a_rebuild(spark, awkward_di
     bars = read_table(spark, awkward_dir, "bars")
     feature_table.build_feature_table(bars, out, date(2024, 3, 13))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_recording(patch, after=1)
+        stop_before_recording(patch, applied_day="2024-03-14")
         feature_table.refresh_feature_table(bars, out)
     assert feature_table.refresh_feature_table(bars, out) == [date(2024, 3, 14)]
     assert feature_table.refresh_feature_table(bars, out) == []

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, column, pairwise_auc, records, settings
+from tests.support import at, column, pairwise_auc, records, settings, side_by_side
 from wickline.models import sequence
 from wickline.models.diagnostics import permutation_importance
 from wickline.models.direction import DirectionModel, fit_direction_model
@@ -35,6 +35,14 @@ def frame(rows) -> pd.DataFrame:
     return pd.DataFrame(records(rows, "symbol", "ts"))
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, learnable_dir):
+    def run(query) -> pd.DataFrame:
+        return frame(query(spark, learnable_dir))
+
+    yield from side_by_side(request, "query", run)
+
+
 @pytest.fixture(scope="module")
 def data(spark, learnable_dir) -> Holdout:
     return lag_holdout(load_series(spark, learnable_dir))
@@ -102,8 +110,8 @@ def test_a_single_class_is_predicted_as_that_class(data, recipe, label):
         (modelling.momentum_sentiment_ensemble, "y", "proba_momentum", 0.85),
     ],
 )
-def test_held_out_predictions_beat_chance(spark, learnable_dir, query, label, proba, least_auc):
-    rows = frame(query(spark, learnable_dir))
+def test_held_out_predictions_beat_chance(started, query, label, proba, least_auc):
+    rows = started[query].result()
     assert len(rows) >= N_TEST - 3
     assert list(rows["pred"]) == list(rows.filter(like="proba").min(axis=1) >= 0.5)
     assert pairwise_auc(rows[label], rows[proba]) > least_auc

@@ -49,16 +49,19 @@ def last_rows(window: WindowSpec, length: int) -> WindowSpec:
     return window.rowsBetween(1 - length, 0)
 
 
+def _volume() -> Column:
+    given = F.col("volume")
+    return F.when(given > MAX_VOLUME, MAX_VOLUME).when(given < -MAX_VOLUME, -MAX_VOLUME).otherwise(given)
+
+
 def _volume_totals(window: WindowSpec, length: int, *kinds: str) -> dict[str, Column]:
     """Running totals of the volumes up to the current row and up to `length` rows back, for `_recent` to subtract.
 
     Spark adds up a sliding frame anew for every row, whereas a running total costs one step. Volumes are whole
     numbers, so decimal totals lose nothing in the subtraction and a constant frame has a variance of exactly 0.
     """
-    given = F.col("volume")
-    volume = F.when(given > MAX_VOLUME, MAX_VOLUME).when(given < -MAX_VOLUME, -MAX_VOLUME).otherwise(given)
-    exact = volume.cast("decimal(18, 0)")
-    totals = {"count": F.count(given), "sum": F.sum(exact), "squares": F.sum(exact * exact)}
+    exact = _volume().cast("decimal(18, 0)")
+    totals = {"count": F.count("volume"), "sum": F.sum(exact), "squares": F.sum(exact * exact)}
     frames = {back: window.rowsBetween(Window.unboundedPreceding, -back) for back in (0, length)}
     return {f"_{kind}{back}": totals[kind].over(frame) for kind in kinds for back, frame in frames.items()}
 
@@ -72,7 +75,7 @@ def _volume_moments() -> dict[str, Column]:
     enough = F.when(count >= VOLUME_MIN_VALUES, count)
     mean = total.cast("double") / enough
     deviation = F.sqrt((count * squares - total * total).cast("double") / (enough * (count - 1)))
-    return {"vol_mean": mean, "vol_std": deviation, "vol_z": F.try_divide(F.col("volume") - mean, deviation)}
+    return {"vol_mean": mean, "vol_std": deviation, "vol_z": F.try_divide(_volume() - mean, deviation)}
 
 
 def volume_zscore() -> Rolling:
@@ -89,7 +92,7 @@ def relative_volume(length: int = RELATIVE_VOLUME_WINDOW) -> Rolling:
 
     def layers(window: WindowSpec) -> list[dict[str, Column]]:
         mean = F.when(_recent("count", length) == length, _recent("sum", length).cast("double") / length)
-        return [_volume_totals(window, length, "count", "sum"), {f"rvol{length}": F.try_divide("volume", mean)}]
+        return [_volume_totals(window, length, "count", "sum"), {f"rvol{length}": F.try_divide(_volume(), mean)}]
 
     return Rolling(layers, before=length - 1)
 

@@ -4,7 +4,6 @@ Rows land unchanged and in order, a share at a time. The job is started afresh f
 goes through its restart path.
 """
 
-import math
 from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 from itertools import pairwise
@@ -50,11 +49,10 @@ def replay(
     max_partitions: int | None = None,
 ) -> None:
     """Feed `job` all rows of `inputs`, given by landing folder, in about even batches along a non-null column."""
-    place, shares = F.col(order).cast("double"), [step / batches for step in range(1, batches)]
     everything = reduce(lambda left, right: left.union(right), (rows.select(order) for rows in inputs.values()))
-    cuts = everything.withColumn(order, place).approxQuantile(order, shares, 0.01)
-    bounds = [-math.inf, *sorted(set(cuts)), math.inf]
-    for low, high in pairwise(bounds):
+    (ends,) = everything.agg(F.percentile_approx(order, [step / batches for step in range(1, batches + 1)])).first()
+    landed_by = [F.lit(False), *(F.col(order) <= end for end in sorted(set(ends or ()))[:-1]), F.lit(True)]
+    for landed_before, landed_after in pairwise(landed_by):
         for landing, rows in inputs.items():
-            land(rows.where((place > low) & (place <= high)), landing)
+            land(rows.where(landed_after & ~landed_before), landing)
         job.run(max_partitions=max_partitions)

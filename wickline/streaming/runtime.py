@@ -1,7 +1,7 @@
 """What the live jobs share: watching folders, running, and writing micro-batches so that a replay is harmless."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager, nullcontext
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from threading import Lock
 
@@ -29,14 +29,18 @@ class Job:
         stream runs much faster with `max_partitions` below the session's number.
         """
         trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-        with ExitStack() as running:
+        queries = []
+        try:
             with self._with_at_most(max_partitions) if max_partitions else nullcontext():
-                queries = []
                 for writer in self.writers:
                     queries.append(writer.trigger(**trigger).start())
-                    running.callback(queries[-1].stop)
-            while not all([query.awaitTermination(timeout=1) for query in queries]):
-                continue
+            # Waiting in turns lets the failure of any one query surface while the others still run.
+            waiting = queries
+            while waiting:
+                waiting = [query for query in waiting if not query.awaitTermination(timeout=1)]
+        finally:
+            for query in queries:
+                query.stop()
 
     @contextmanager
     def _with_at_most(self, partitions: int) -> Iterator[None]:
@@ -69,9 +73,9 @@ def watch_feeds(spark: SparkSession, landing: str, max_files: int | None = None)
     return as_feeds(_reader(spark, landing, max_files).text(landing, wholetext=True))
 
 
-def each_batch(stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> Job:
+def each_batch(stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, int], None]) -> Job:
     """The job that calls `handle` on every micro-batch. After a stop the last batch may be handled again."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
     return Job(stream.sparkSession, [writer.foreachBatch(handle)])
 
 
