@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import timedelta
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,7 +35,10 @@ def feed_text(bars: list[dict]) -> str:
 
 
 def learnable_tables() -> dict[str, list[dict]]:
-    """Three liquid symbols over three days whose closes go up and down in turn, nineteen times out of twenty."""
+    """Three liquid symbols over three days whose closes go up and down in turn, nineteen times out of twenty.
+
+    Among them are copies, rows without a key, and symbols from which no complete row can be made.
+    """
     rng, series = random.Random(1), {}
     for symbol in ("AAA", "BRK-B", "NA"):
         close, direction, series[symbol] = 50.0, 1, []
@@ -42,8 +46,12 @@ def learnable_tables() -> dict[str, list[dict]]:
             direction *= -1 if rng.random() < 0.95 else 1
             close *= 1 + direction * rng.uniform(0.001, 0.002)
             series[symbol].append(_candle(rng, symbol, ts, close, rng.randint(60_000, 90_000)))
+    odd = [bar(0, symbol=None), bar(0, ts=None), bar(0, symbol="ONE")]
+    odd += [row | {"symbol": "FLAT", "volume": 70_000} for row in series["AAA"][::10]]
+    odd += [row | {"symbol": "BROKEN", "close": rng.choice(BAD_PRICES[:-1])} for row in series["AAA"][::10]]
+    bars = numbered(sorted(chain(odd, *series.values()), key=lambda row: row["received_at"]))
     return {
-        "bars": numbered(sorted((row for rows in series.values() for row in rows), key=lambda row: row["ts"])),
+        "bars": bars + rng.sample(bars, 50),
         "listings": [{"listing": "other", "raw_symbol": raw} for raw in (" aaa", "brk.b", "NA", "IDLE", "ABCDW")],
         "feed_files": [
             {"file_id": file_id, "symbol": symbol, "fetched_at": at("2024-03-14"), "content": feed_text(rows)}

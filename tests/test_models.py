@@ -38,7 +38,7 @@ def frame(rows) -> pd.DataFrame:
 @pytest.fixture(scope="module")
 def started(request, spark, learnable_dir):
     def run(query) -> pd.DataFrame:
-        return frame(query(spark, learnable_dir))
+        return pd.DataFrame(records(query(spark, learnable_dir)))
 
     yield from side_by_side(request, "query", run)
 
@@ -117,6 +117,23 @@ def test_held_out_predictions_beat_chance(started, query, label, proba, least_au
     assert pairwise_auc(rows[label], rows[proba]) > least_auc
 
 
+@pytest.mark.parametrize(
+    ("query", "n_rows", "holds"),
+    [
+        (modelling.walkforward_cv, 2, "hit_rate > 0.85"),
+        (modelling.per_symbol_models, 3, "roc_auc > 0.8 and n_test == 200"),
+        (modelling.permutation_importance, 20, "base_auc > 0.85 and (importance_rank == 1) == (feature == 'ret_lag1')"),
+        (modelling.score_with_saved_model, N_TRAIN + N_TEST + 3, "pred == (proba >= 0.5)"),
+        (live.stream_live_scoring, N_TEST + 3, "pred == (proba >= 0.5)"),
+        (modelling.feature_pca, 20, "abs(variance_share - eigenvalue / 20) < 1e-9"),
+        (modelling.approx_feature_quantiles, 2 * 33 * 99, "feature != 'volume' or 60000 <= value <= 90000"),
+    ],
+)
+def test_the_other_model_queries_from_end_to_end(started, query, n_rows, holds):
+    rows = started[query].result()
+    assert len(rows) == n_rows and rows.eval(holds).all()
+
+
 def test_the_log_odds_of_the_baseline_are_linear_in_the_features(spark, learnable_dir, data):
     rows = frame(modelling.logistic_baseline(spark, learnable_dir))
     inputs, log_odds = frame(data.test)[data.features].assign(one=1.0), np.log(rows["proba"] / (1 - rows["proba"]))

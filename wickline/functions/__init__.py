@@ -1 +1 @@
-"""Column expressions that look at one row at a time. All of them run in the JVM."""
+"""Column expressions and aggregates. All of them run in the JVM."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import micros, micros_between
-from wickline.functions.numbers import finite_or_null, is_finite, ratio
+from wickline.functions.numbers import finite_or_null, first_present, is_finite, last_present, ratio
 
 PRICES = ("open", "high", "low", "close")
 VALUES = (*PRICES, "volume")
@@ -62,16 +62,12 @@ def candle_shape() -> dict[str, Column]:
     }
 
 
-def merged_candle(time: str = "ts") -> list[Column]:
+def merged_candle() -> list[Column]:
     """Aggregates that merge a group of bars into one candle. Each value skips the bars that lack it."""
-
-    def time_if_present(price: str) -> Column:
-        return F.when(F.col(price).isNotNull(), F.col(time))
-
     return [
-        F.min_by("open", time_if_present("open")).alias("open"),
+        first_present("open", "ts").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", time_if_present("close")).alias("close"),
+        last_present("close", "ts").alias("close"),
         F.sum("volume").alias("volume"),
     ]

@@ -1,4 +1,4 @@
-"""Arithmetic in which null is the only missing value: no result is NaN or infinite, and none raises."""
+"""Arithmetic and aggregates in which null is the only missing value: no result is NaN or infinite, and none raises."""
 
 import math
 from collections.abc import Callable
@@ -43,3 +43,13 @@ def if_varying(value: str, spread: Callable[[str], Column]) -> Column:
     Merging partial results leaves rounding noise in it, so it cannot be relied on to be 0 then.
     """
     return F.when(F.min(value) < F.max(value), spread(value))
+
+
+def first_present(value: str, order: str) -> Column:
+    """Aggregate: the non-null value that comes first in `order`."""
+    return F.min_by(value, F.when(F.col(value).isNotNull(), F.col(order)))
+
+
+def last_present(value: str, order: str) -> Column:
+    """Aggregate: the non-null value that comes last in `order`."""
+    return F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wickline.functions.candles import candle_shape, high_low_range
 from wickline.functions.clock import local_date
 from wickline.functions.numbers import change, flag
-from wickline.operators.series import Rolling, Series, lowest
+from wickline.operators.series import Rolling, Series, first_known
 
 DEFAULT_LAGS = 5
 LAG_FAMILIES = ("ret", "range", "vol", "volz")
@@ -175,11 +175,10 @@ def bar_sequences(length: int = SEQUENCE_LENGTH) -> Rolling:
 
 def with_intraday_change(series: Series, zone: str = "UTC") -> Series:
     """Add the bar's `date` in `zone`, that day's first known open as `day_open`, and the change since then."""
-    timed_open = F.when(F.col("open").isNotNull(), F.struct("ts", "open"))
     return (
         series.with_columns({"date": local_date("ts", zone)})
-        .with_overall({"day_open": lowest(timed_open)}, within=["date"])
-        .with_columns({"day_open": F.col("day_open.open"), "intraday_pct": change("close", "day_open.open")})
+        .with_overall({"day_open": first_known("open")}, within=["date"])
+        .with_columns({"intraday_pct": change("close", "day_open")})
     )
 
 

@@ -10,7 +10,7 @@ from wickline.functions.clock import shifted
 from wickline.functions.numbers import change, flag
 from wickline.functions.symbols import normalize_symbol
 from wickline.operators.lookups import broadcast_if_small
-from wickline.operators.series import Cuts, Series, highest, lowest, total
+from wickline.operators.series import Cuts, Series, first_known, last_known, total
 from wickline.sources.scratch import materialize
 
 NEWS_WINDOW = timedelta(hours=1)
@@ -53,24 +53,23 @@ def sentiment_features(
     tags = once.withColumn("symbol", F.explode(tagged_symbols())).drop("symbols")
     news = materialize(tags.join(headline_sentiment(headlines, words), "headline_id"))
     tone = F.col("sentiment").cast("decimal(26, 15)")
-    latest = F.struct("received_at", "headline_id", "sentiment")
-    arrivals = news.select("symbol", "received_at", F.lit(1), tone, latest)
-    expiries = news.select("symbol", shifted("received_at", window), F.lit(-1), -tone, F.lit(None))
-    changes = arrivals.union(expiries).toDF(*BAR_KEY, "n", "tone", "latest")
+    arrivals = news.withColumns({"ts": F.col("received_at"), "n": F.lit(1), "tone": tone})
+    expiries = news.select("symbol", shifted("received_at", window), F.lit(-1), -tone).toDF(*BAR_KEY, "n", "tone")
+    changes = arrivals.unionByName(expiries, allowMissingColumns=True)
     times = bars.where(has_key()).select(*BAR_KEY)
 
     merged = changes.groupBy(*BAR_KEY).agg(
-        F.sum("n").alias("n"), F.sum("tone").alias("tone"), F.max("latest").alias("latest")
+        F.sum("n").alias("n"), F.sum("tone").alias("tone"), F.max_by("sentiment", "headline_id").alias("newest")
     )
     timeline = times.distinct().unionByName(merged, allowMissingColumns=True)
     cuts = Cuts.plan(times.unionByName(changes.select(*BAR_KEY)), ["symbol"], "ts")
-    totals = {"n_news": total("n"), "tone_sum": total("tone"), "last": highest("latest")}
+    totals = {"n_news": total("n"), "tone_sum": total("tone"), "last_sentiment": last_known("newest")}
     at_bars = cuts.divide(timeline).with_running(totals).where(F.col("n").isNull())
     return at_bars.select(
         *BAR_KEY,
         F.coalesce("n_news", F.lit(0)).alias("n_news"),
         F.coalesce(F.try_divide(F.col("tone_sum").cast("double"), "n_news"), F.lit(0.0)).alias("mean_sentiment"),
-        F.col("last.sentiment").alias("last_sentiment"),
+        "last_sentiment",
     )
 
 
@@ -91,12 +90,13 @@ def news_reactions(mentions: DataFrame, bars: DataFrame, window: timedelta = REA
         F.struct(F.lit(1).alias("sign"), place(shifted("published_at", window), False)),
     )
     readings = mentions.select(*moment).distinct().select(*moment, F.inline(ends))
-    trades = bars.select("symbol", place("ts", True), "volume", F.struct("ts", "close").alias("quote"))
-    is_trade = F.col("quote").isNotNull()
+    trades = bars.select("symbol", place("ts", True), "volume", "close")
+    is_trade = F.col("close").isNotNull()
+    so_far = {"bars": total(flag(is_trade)), "shares": total("volume"), "last_close": last_known("close", "place")}
     read = (
         Series.of(readings.unionByName(trades, allowMissingColumns=True), ["symbol"], "place")
-        .with_running({"bars": total(flag(is_trade)), "shares": total("volume"), "last": highest("quote")})
-        .with_running({"next": lowest("quote")}, reverse=True)
+        .with_running(so_far)
+        .with_running({"next_close": first_known("close", "place")}, reverse=True)
         .where(~is_trade)
         .rows()
     )
@@ -104,6 +104,6 @@ def news_reactions(mentions: DataFrame, bars: DataFrame, window: timedelta = REA
     reactions = read.groupBy(*moment).agg(
         n_bars.alias("n_bars"),
         F.coalesce(F.sum(F.col("sign") * F.col("shares")), F.lit(0)).alias("volume"),
-        F.when(n_bars > 0, change(F.max_by("last.close", "sign"), F.min_by("next.close", "sign"))).alias("reaction"),
+        F.when(n_bars > 0, change(F.max_by("last_close", "sign"), F.min_by("next_close", "sign"))).alias("reaction"),
     )
     return mentions.join(reactions, moment)

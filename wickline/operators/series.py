@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import zip_longest
 from operator import or_
 from typing import NamedTuple
@@ -24,6 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wickline.functions.numbers import first_present, last_present
 from wickline.operators.lookups import with_rank_in
 from wickline.operators.versions import latest_per_key
 from wickline.session import SHUFFLE_PARTITIONS, int_setting
@@ -56,7 +57,7 @@ class Rolling:
 
 
 class Fold(NamedTuple):
-    """An aggregate of `value` that can be taken piece by piece and then combined."""
+    """An aggregate of `value` that can be taken piece by piece, and `combine`d for an earlier and a later piece."""
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
@@ -73,9 +74,14 @@ def highest(value: Column | str) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def lowest(value: Column | str) -> Fold:
-    """The least non-null value."""
-    return Fold(value, F.min, F.least)
+def first_known(value: str, order: str = "ts") -> Fold:
+    """The earliest non-null value of a series with this order column."""
+    return Fold(value, partial(first_present, order=order), F.coalesce)
+
+
+def last_known(value: str, order: str = "ts") -> Fold:
+    """The latest non-null value of a series with this order column."""
+    return Fold(value, partial(last_present, order=order), lambda earlier, later: F.coalesce(later, earlier))
 
 
 def by_segment(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -260,13 +266,15 @@ class Series:
         def so_far(*columns: str) -> dict[str, Column]:
             return _folded(folds, Window.partitionBy(*columns).orderBy(direction(self.order)))
 
+        def with_carried(name: str, local: Column) -> Column:
+            carried = F.col(f"_carried_{name}")
+            return folds[name].combine(local, carried) if reverse else folds[name].combine(carried, local)
+
         def on_split(split: DataFrame) -> DataFrame:
-            segments = Window.partitionBy(*group).orderBy(direction(SEGMENT))
+            passed = Window.partitionBy(*group).orderBy(direction(SEGMENT)).rowsBetween(Window.unboundedPreceding, -1)
             carried = {f"_carried_{name}": fold for name, fold in folds.items()}
-            earlier = _segment_totals(split, group, carried, segments.rowsBetween(Window.unboundedPreceding, -1))
-            local = so_far(*group, SEGMENT)
-            combined = {name: folds[name].combine(F.col(f"_carried_{name}"), local[name]) for name in folds}
-            return split.join(earlier, [*group, SEGMENT]).withColumns(combined).drop(*carried)
+            combined = {name: with_carried(name, local) for name, local in so_far(*group, SEGMENT).items()}
+            return self._with_totals(split, group, carried, passed).withColumns(combined).drop(*carried)
 
         return self._apply(lambda whole: whole.withColumns(so_far(*group)), on_split)
 
@@ -274,11 +282,10 @@ class Series:
         """Add aggregates of the row's whole series, or of its rows that agree in the non-null columns `within`."""
         group = (*self.keys, *within)
         everything = Window.partitionBy(*group)
-
-        def on_split(split: DataFrame) -> DataFrame:
-            return split.join(_segment_totals(split, group, folds, everything), [*group, SEGMENT])
-
-        return self._apply(lambda whole: whole.withColumns(_folded(folds, everything)), on_split)
+        return self._apply(
+            lambda whole: whole.withColumns(_folded(folds, everything)),
+            lambda split: self._with_totals(split, group, folds, everything),
+        )
 
     def _apply(self, on_whole: Step, on_split: Step) -> Series:
         return replace(
@@ -290,6 +297,19 @@ class Series:
     def _window(self, *more_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *more_keys).orderBy(self.order)
 
+    def _with_totals(
+        self, split: DataFrame, group: Sequence[str], folds: dict[str, Fold], segments: WindowSpec
+    ) -> DataFrame:
+        """Add to each row the folds of those of its group's segments that the window `segments` covers."""
+        own_folds = (fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
+        totals = (
+            split.groupBy(*group, SEGMENT)
+            .agg(F.min(self.order).alias(self.order), *own_folds)
+            .select(*group, SEGMENT, *(fold.aggregate(name).over(segments).alias(name) for name, fold in folds.items()))
+        )
+        # Spark overestimates the totals, and would sort both sides of the join or even broadcast the hot rows.
+        return split.join(by_segment(totals, group).hint("shuffle_hash"), [*group, SEGMENT])
+
     def _padded(self, split: DataFrame, before: int, after: int, fills: Mapping[str, str]) -> DataFrame:
         """Each segment's own rows together with copies of the rows just before and after it.
 
@@ -314,11 +334,3 @@ def _forward_fills(fills: Mapping[str, str], window: WindowSpec) -> dict[str, Co
 
 def _folded(folds: dict[str, Fold], window: WindowSpec) -> dict[str, Column]:
     return {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
-
-
-def _segment_totals(split: DataFrame, group: Sequence[str], folds: dict[str, Fold], over: WindowSpec) -> DataFrame:
-    """One row per segment of a group, holding the folds of the segments that the window `over` covers."""
-    totals = split.groupBy(*group, SEGMENT).agg(*(f.aggregate(f.value).alias(name) for name, f in folds.items()))
-    folded = totals.withColumns({name: fold.aggregate(name).over(over) for name, fold in folds.items()})
-    # Spark overestimates this table, and would sort both sides of the join or even broadcast the hot rows instead.
-    return by_segment(folded, group).hint("shuffle_hash")
