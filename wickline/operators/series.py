@@ -199,15 +199,22 @@ class Series:
         """Some columns of all rows, as an ordinary DataFrame."""
         return self.rows().select(*columns)
 
+    def by_part(self, on_whole: Step, on_split: Step) -> Series:
+        """Treat each part in its own way. The step for the split part must keep the SEGMENT column."""
+        return replace(
+            self,
+            whole=None if self.whole is None else on_whole(self.whole),
+            split=None if self.split is None else on_split(self.split),
+        )
+
     def unite(self, on_whole: Step, on_split: Step) -> DataFrame:
         """Treat each part in its own way and return the union of the results."""
-        done = self._apply(on_whole, on_split)
-        parts = [part for part in (done.whole, done.split) if part is not None]
-        return reduce(lambda left, right: left.unionByName(right), parts)
+        results = [step(part) for part, step in ((self.whole, on_whole), (self.split, on_split)) if part is not None]
+        return reduce(lambda left, right: left.unionByName(right), results)
 
     def map(self, step: Step) -> Series:
         """Apply a step that treats each row by itself and keeps the columns it does not know."""
-        return self._apply(step, step)
+        return self.by_part(step, step)
 
     def where(self, condition: Column) -> Series:
         """Keep the rows that meet the condition; later windows see only those."""
@@ -220,7 +227,7 @@ class Series:
     def keep(self, *columns: str) -> Series:
         """Drop everything but the keys, the order and the given columns."""
         kept = (*self.keys, self.order, *columns)
-        return self._apply(lambda whole: whole.select(*kept), lambda split: split.select(*kept, SEGMENT))
+        return self.by_part(lambda whole: whole.select(*kept), lambda split: split.select(*kept, SEGMENT))
 
     def latest(self, version: Column) -> Series:
         """Keep one row per key and order value: the one with the highest `version`."""
@@ -231,7 +238,10 @@ class Series:
             by_key = whole.repartition(*self.keys) if self.keys else whole
             return by_key.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
 
-        return self._apply(in_one_sort, lambda split: latest_per_key(split, (*self.keys, SEGMENT, self.order), version))
+        def by_aggregation(split: DataFrame) -> DataFrame:
+            return latest_per_key(split, (*self.keys, SEGMENT, self.order), version)
+
+        return self.by_part(in_one_sort, by_aggregation)
 
     def with_rolling(self, *features: Rolling) -> Series:
         """Add rolling columns. Features given together share their passes. Order values must be unique per key."""
@@ -253,7 +263,7 @@ class Series:
             padded = self._padded(seeded(split), before, after, fills)
             return compute(padded, self._window(SEGMENT)).where("_own").drop("_own")
 
-        return self._apply(lambda whole: compute(seeded(whole), self._window()), on_split)
+        return self.by_part(lambda whole: compute(seeded(whole), self._window()), on_split)
 
     def with_running(self, folds: dict[str, Fold], *, within: Sequence[str] = (), reverse: bool = False) -> Series:
         """Add aggregates of all rows up to this one, ties included, or with `reverse` from this one on.
@@ -276,24 +286,17 @@ class Series:
             combined = {name: with_carried(name, local) for name, local in so_far(*group, SEGMENT).items()}
             return self._with_totals(split, group, carried, passed).withColumns(combined).drop(*carried)
 
-        return self._apply(lambda whole: whole.withColumns(so_far(*group)), on_split)
+        return self.by_part(lambda whole: whole.withColumns(so_far(*group)), on_split)
 
     def with_overall(self, folds: dict[str, Fold], *, within: Sequence[str] = ()) -> Series:
         """Add aggregates of the row's whole series, or of its rows that agree in the non-null columns `within`."""
         group = (*self.keys, *within)
         everything = Window.partitionBy(*group)
-        return self._apply(
+        return self.by_part(
             lambda whole: whole.withColumns(_folded(folds, everything)),
             lambda split: self._with_totals(split, group, folds, everything),
         )
 
-    def _apply(self, on_whole: Step, on_split: Step) -> Series:
-        return replace(
-            self,
-            whole=None if self.whole is None else on_whole(self.whole),
-            split=None if self.split is None else on_split(self.split),
-        )
-
     def _window(self, *more_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *more_keys).orderBy(self.order)
 
