@@ -23,15 +23,18 @@ DEFAULT_TEST_DAYS = 1.0
 SEQUENCES = ("rets", "ranges", "volumes")
 
 
+def _lagged(series: Series, lags: int, rth: bool) -> DataFrame:
+    kept = series.where(in_regular_hours()) if rth else series
+    rows = kept.with_rolling(features.lag_features(lags), features.next_bar_label())
+    return rows.select(*BAR_KEY, *features.lag_names_by_family(lags), *LABELS, "next_ts")
+
+
 def lag_inputs(series: Series, lags: int = DEFAULT_LAGS, rth: bool = True) -> DataFrame:
     """The bars whose lag features are all known, with their label where there is one.
 
     With `rth` only regular hours count. That filter comes first, so lags and labels skip the other hours too.
     """
-    kept = series.where(in_regular_hours()) if rth else series
-    names = features.lag_names_by_family(lags)
-    rows = kept.with_rolling(features.lag_features(lags), features.next_bar_label())
-    return rows.select(*BAR_KEY, *names, *LABELS, "next_ts").dropna(subset=names)
+    return _lagged(series, lags, rth).dropna(subset=features.lag_names_by_family(lags))
 
 
 def lag_rows(series: Series, lags: int = DEFAULT_LAGS, rth: bool = True) -> DataFrame:
@@ -73,8 +76,12 @@ class Holdout:
 
     @classmethod
     def of(cls, rows: DataFrame, names: Sequence[str], test_days: float = DEFAULT_TEST_DAYS) -> Holdout:
-        """Hold out the last `test_days` times 24 hours before the latest row of any symbol."""
-        stored = materialize(rows)
+        """Store the rows, and hold out the last `test_days` times 24 hours before the latest one of any symbol."""
+        return cls.of_stored(materialize(rows), names, test_days)
+
+    @classmethod
+    def of_stored(cls, stored: DataFrame, names: Sequence[str], test_days: float = DEFAULT_TEST_DAYS) -> Holdout:
+        """Like `of`, for rows that are already cheap to read again."""
         latest = instant(stored.agg(F.unix_micros(F.max("ts"))).first()[0])
         return cls(stored, list(names), latest and latest - timedelta(days=test_days))
 
@@ -116,6 +123,13 @@ def lag_holdout(
     return Holdout.of(lag_rows(series, lags, rth).drop("next_ts"), features.lag_names_by_family(lags), test_days)
 
 
+def lag_holdouts(series: Series, lag_counts: Sequence[int], rth: bool) -> dict[int, Holdout]:
+    """The `lag_holdout` of each lag count. All are cut from one stored table, as fewer lags are a part of more."""
+    stored = materialize(_lagged(series, max(lag_counts), rth).drop("next_ts").dropna(subset="fut_ret"))
+    names = {lags: features.lag_names_by_family(lags) for lags in lag_counts}
+    return {lags: Holdout.of_stored(stored.dropna(subset=needed), needed) for lags, needed in names.items()}
+
+
 def full_holdout(series: Series, lags: int = DEFAULT_LAGS, test_days: float = DEFAULT_TEST_DAYS) -> Holdout:
     """The full experiment's data: `full_rows`, with the raw values and any extra numbers as features too."""
     rows = full_rows(series, lags)

@@ -35,7 +35,10 @@ def as_feeds(whole_files: DataFrame) -> DataFrame:
 
 
 def read_landed_feeds(spark: SparkSession, landing: str) -> DataFrame:
-    """The feed files in a folder, named as by `feed_file_name` and taken to be fetched when they were written."""
+    """The feed files in a folder, named as by `feed_file_name` and taken to be fetched when they were written.
+
+    Spark does not list files of zero bytes, so those give no row.
+    """
     return as_feeds(spark.read.text(landing, wholetext=True))
 
 
