@@ -20,12 +20,12 @@ VOLUME_MIN_VALUES = 10
 RELATIVE_VOLUME_WINDOW = 20
 BURSTS = {"burst3": 3, "burst5": 5}
 SEQUENCE_LENGTH = 60
-# Anything larger is a feed's marker and not a volume. It counts as this much, so that its square cannot overflow.
-MAX_VOLUME = 10**17
 
 LABELS = ("fut_ret", "y")
 FILLED_CLOSE = "filled_close"
-_MOMENTS = ("count", "sum", "squares")
+_HALF = 2**32
+_SUMS = ("count", "high", "low")
+_MOMENTS = (*_SUMS, "high_high", "high_low", "low_low")
 
 
 def lag_names_by_family(lags: int = DEFAULT_LAGS) -> list[str]:
@@ -49,33 +49,56 @@ def last_rows(window: WindowSpec, length: int) -> WindowSpec:
     return window.rowsBetween(1 - length, 0)
 
 
-def _volume() -> Column:
-    given = F.col("volume")
-    return F.when(given > MAX_VOLUME, MAX_VOLUME).when(given < -MAX_VOLUME, -MAX_VOLUME).otherwise(given)
+def _volume_halves() -> dict[str, Column]:
+    """Signed parts with volume = high * 2^32 + low, small enough that their sums and products cannot overflow."""
+    volume = F.col("volume").cast("bigint")
+    low = F.shiftright(F.shiftleft(volume, 32), 32)
+    return {"high": F.shiftright(volume, 32) - F.shiftright(low, 63), "low": low}
 
 
 def _volume_totals(window: WindowSpec, length: int, *kinds: str) -> dict[str, Column]:
     """Running totals of the volumes up to the current row and up to `length` rows back, for `_recent` to subtract.
 
-    Spark adds up a sliding frame anew for every row, whereas a running total costs one step. Volumes are whole
-    numbers, so decimal totals lose nothing in the subtraction and a constant frame has a variance of exactly 0.
+    Spark adds up a sliding frame anew for every row, whereas a running total costs one step. The totals are whole
+    numbers, so nothing is lost in the subtraction and a constant frame has a variance of exactly 0.
     """
-    exact = _volume().cast("decimal(18, 0)")
-    totals = {"count": F.count("volume"), "sum": F.sum(exact), "squares": F.sum(exact * exact)}
+    high, low = _volume_halves().values()
+    totals = {"count": F.count("volume"), "high": F.sum(high), "low": F.sum(low)}
+    # Ordinary volumes have no high part, and skipping nulls is much cheaper than adding decimal zeros.
+    rare = F.nullif(high, F.lit(0))
+    for kind, product in {"high_high": rare * rare, "high_low": rare * low, "low_low": low * low}.items():
+        totals[kind] = F.sum(product.cast("decimal(28, 0)"))
     frames = {back: window.rowsBetween(Window.unboundedPreceding, -back) for back in (0, length)}
     return {f"_{kind}{back}": totals[kind].over(frame) for kind in kinds for back, frame in frames.items()}
 
 
-def _recent(kind: str, length: int) -> Column:
-    return F.col(f"_{kind}0") - F.coalesce(f"_{kind}{length}", F.lit(0))
+def _recent(kind: str, length: int = VOLUME_WINDOW) -> Column:
+    return F.coalesce(f"_{kind}0", F.lit(0)) - F.coalesce(f"_{kind}{length}", F.lit(0))
+
+
+def _joined(high: Column, low: Column) -> Column:
+    return high.cast("double") * _HALF + low.cast("double")
+
+
+def _recent_volume(length: int) -> Column:
+    return _joined(_recent("high", length), _recent("low", length))
 
 
 def _volume_moments() -> dict[str, Column]:
-    count, total, squares = (_recent(kind, VOLUME_WINDOW) for kind in _MOMENTS)
+    count = _recent("count")
     enough = F.when(count >= VOLUME_MIN_VALUES, count)
-    mean = total.cast("double") / enough
-    deviation = F.sqrt((count * squares - total * total).cast("double") / (enough * (count - 1)))
-    return {"vol_mean": mean, "vol_std": deviation, "vol_z": F.try_divide(_volume() - mean, deviation)}
+
+    def scatter(left: str, right: str) -> Column:
+        return count * _recent(f"{left}_{right}") - _recent(left).cast("decimal(19, 0)") * _recent(right)
+
+    upper, lower = scatter("high", "high") * _HALF + 2 * scatter("high", "low"), scatter("low", "low")
+    # The two can cancel only while they fit a decimal. Beyond that, doubles add them up just as well.
+    spread = F.coalesce(F.try_add(F.try_multiply(upper, F.lit(_HALF)), lower).cast("double"), _joined(upper, lower))
+    spread = F.when(F.isnull("_high_high0"), lower.cast("double")).otherwise(spread)
+    deviation = F.sqrt(spread / (enough * (count - 1)))
+    excess = _joined(*(count * own - _recent(half) for half, own in _volume_halves().items())) / enough
+    mean = _recent_volume(VOLUME_WINDOW) / enough
+    return {"vol_mean": mean, "vol_std": deviation, "vol_z": F.try_divide(excess, deviation)}
 
 
 def volume_zscore() -> Rolling:
@@ -91,8 +114,8 @@ def relative_volume(length: int = RELATIVE_VOLUME_WINDOW) -> Rolling:
     """`rvol<length>`: volume over the mean of the last `length` bars, all of which must have one."""
 
     def layers(window: WindowSpec) -> list[dict[str, Column]]:
-        mean = F.when(_recent("count", length) == length, _recent("sum", length).cast("double") / length)
-        return [_volume_totals(window, length, "count", "sum"), {f"rvol{length}": F.try_divide(_volume(), mean)}]
+        mean = F.when(_recent("count", length) == length, _recent_volume(length) / length)
+        return [_volume_totals(window, length, *_SUMS), {f"rvol{length}": F.try_divide("volume", mean)}]
 
     return Rolling(layers, before=length - 1)
 
@@ -108,6 +131,7 @@ def returns(spans: dict[str, int], fill: bool = True) -> Rolling:
 
     def layers(window: WindowSpec) -> list[dict[str, Column]]:
         return [
+            {},
             {},
             {f"_{close}{span}": F.lag(close, span).over(window) for span in spans.values()},
             {name: change(close, f"_{close}{span}") for name, span in spans.items()},
@@ -126,11 +150,12 @@ def lag_features(lags: int = DEFAULT_LAGS, fill: bool = True) -> Rolling:
     steps, (close, fills) = range(1, lags + 1), _close(fill)
 
     def layers(window: WindowSpec) -> list[dict[str, Column]]:
-        bases = {"range": high_low_range(), "vol": F.col("volume").cast("double"), "volz": _volume_moments()["vol_z"]}
+        bases = {"range": high_low_range(), "vol": F.col("volume").cast("double"), "volz": F.col("_vol_z")}
         lagged = {f"{name}_lag{k}": F.lag(base, k).over(window) for name, base in bases.items() for k in steps}
         closes = {f"_{close}{k}": F.lag(close, k).over(window) for k in range(1, lags + 2)}
         lagged_returns = {f"ret_lag{k}": change(f"_{close}{k}", f"_{close}{k + 1}") for k in steps}
-        return [_volume_totals(window, VOLUME_WINDOW, *_MOMENTS), lagged | closes, lagged_returns]
+        totals = _volume_totals(window, VOLUME_WINDOW, *_MOMENTS)
+        return [totals, {"_vol_z": _volume_moments()["vol_z"]}, lagged | closes, lagged_returns]
 
     return Rolling(layers, before=VOLUME_WINDOW - 1 + lags, fills=fills)
 
