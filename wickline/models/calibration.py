@@ -11,7 +11,7 @@ from wickline.operators.datasets import Holdout
 from wickline.operators.lookups import broadcast_if_small, lookup_table
 from wickline.operators.metrics import brier_score, class_counts
 from wickline.operators.series import SEGMENT, Series, highest
-from wickline.sources.scratch import materialize
+from wickline.sources.scratch import materialize, materialize_in_place_of
 
 CHECK_DAYS = 7
 # The last step is still taken, and leaves an error of about its square.
@@ -38,7 +38,8 @@ def fit_platt(scored: DataFrame) -> DataFrame:
     fits = materialize(_first_guess(counts))
     is_moving = F.hypot("slope_step", "level_step") > NEWTON_TOLERANCE * (1 + F.abs("slope"))
     for _ in range(MAX_NEWTON_STEPS):
-        fits = materialize(_newton_step(counts.join(broadcast_if_small(fits), "model_name"), fits.columns))
+        stepped = _newton_step(counts.join(broadcast_if_small(fits), "model_name"), fits.columns)
+        fits = materialize_in_place_of(fits, stepped)
         if fits.where(is_moving).isEmpty():
             slope, level = _stepped("slope"), _stepped("level")
             intercept = level - slope * F.col("centre")

@@ -1,10 +1,10 @@
-"""Connected components of a graph of symbols."""
+"""Connected components of a graph whose nodes can be ordered."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.lookups import lookup_table
-from wickline.sources.scratch import materialize
+from wickline.sources.scratch import materialize, materialize_in_place_of
 
 
 def least_connected(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def least_connected(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_downward(edges))
     while not _all_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            edges = materialize_in_place_of(edges, step(edges))
     return edges
 
 

@@ -3,11 +3,15 @@
 import json
 import uuid
 from bisect import bisect_left
+from datetime import UTC, datetime
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark's readers skip names that start with an underscore, and its overwrite mode clears the mark with the old files.
+_SUPERSEDED = "_SUPERSEDED.json"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -41,6 +45,10 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    def remove(self) -> None:
+        """Delete the folder with all that is in it."""
+        self._fs.delete(self._root, True)
+
     def has(self, name: str) -> bool:
         """Whether the folder has a child of this name."""
         return self._fs.exists(self._child(name))
@@ -80,6 +88,20 @@ class Folder:
             raise FileExistsError(target.toString())
 
 
+def supersede(spark: SparkSession, out_dir: str, *names: str) -> None:
+    """Mark what earlier runs left of a job's named outputs, so that those which this run does not write are refused."""
+    for name in names:
+        output = Folder(spark, f"{out_dir}/{name}")
+        if Folder(spark, out_dir).has(name) and not output.has(_SUPERSEDED):
+            output.add_json(_SUPERSEDED, {"by_run_at": datetime.now(UTC).isoformat()})
+
+
+def require_current(spark: SparkSession, path: str) -> None:
+    """Raise a ValueError if `path` is output that has been marked by `supersede`."""
+    if Folder(spark, path).has(_SUPERSEDED):
+        raise ValueError(f"{path} is superseded: a later run stopped early or had nothing to write")
+
+
 class Journal:
     """A value that only changes by adding a numbered file, so a stop at any moment leaves a whole version."""
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from wickline.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,7 +46,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     # Most scratch columns are ratios that never repeat, for which building a dictionary is wasted work.
     dictionaries = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
     rows.write.options(**dictionaries).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def materialize_in_place_of(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """`materialize` the next state of a loop, and then free the table that `materialize` made of the one before."""
+    table = materialize(rows)
+    Folder(earlier.sparkSession, _table_paths.pop(earlier)).remove()
+    return table
 
 
 @contextmanager
