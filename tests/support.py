@@ -33,6 +33,8 @@ OPENING = at("2024-03-07 14:30")
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -9,7 +9,7 @@ from wickline.functions.parsing import parse_price, parse_time, parse_volume
 from wickline.operators.bars import bar_series
 from wickline.plans.acquire import load_candle_files
 from wickline.session import small_table
-from wickline.sources.bar_files import read_bars, write_bar_csv
+from wickline.sources.bar_files import read_bar_csv, read_bars, write_bar_csv
 from wickline.sources.candle_files import inspect_files
 from wickline.sources.csv_text import LINES_PER_BLOCK
 from wickline.sources.feeds import empty_feeds, feed_file_name, feed_lines, read_landed_feeds
@@ -118,6 +118,15 @@ def test_bars_survive_being_written_as_csv_and_read_again(spark, abroad, out):
     assert records(read_bars(spark, f"{out}/bars", strict=True).select(*BAR_COLUMNS), "ts") == records(bars, "ts")
 
 
+def test_an_export_gives_back_any_symbol_and_volume_from_one_line_each(spark, out):
+    symbols = ["AAA\n", "\r\nB", "", "%", "%0A", '"', "#", " "]
+    odd = [bar(row, symbol=symbol, volume=-(2**63) if row else 10**15) for row, symbol in enumerate(symbols)]
+    bars = table(spark, "bars", odd).select(*BAR_COLUMNS).coalesce(1)
+    assert write_bar_csv(bars, out, "bars") and spark.read.text(f"{out}/bars").count() == 1 + len(symbols)
+    loaded = read_bar_csv(spark, f"{out}/bars", strict=True, exported=True)
+    assert records(loaded.select(*BAR_COLUMNS), "ts") == records(bars, "ts")
+
+
 def test_a_combined_csv_by_either_rule(spark, tmp_path):
     path = tmp_path / "bars.csv"
     path.write_text(

@@ -1,8 +1,11 @@
 """What the batch jobs write, and how they behave when they are run again or stopped. All input is made up."""
 
 import os
-from datetime import date
+import random
+from datetime import date, timedelta
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +17,11 @@ from wickline.plans import acquire, feature_table, history
 from wickline.plans.chain import Stage, run_stages
 from wickline.queries import sql
 from wickline.session import small_table
-from wickline.sources.day_table import DayTable
+from wickline.sources.bar_files import read_bars
+from wickline.sources.feeds import feed_file_name, read_landed_feeds
 from wickline.sources.files import Journal
-from wickline.sources.scratch import checkpoint_root, scratch_path
+from wickline.sources.period_tables import DayTable
+from wickline.sources.scratch import checkpoint_root, materialize, materialize_in_place_of, scratch_path
 from wickline.sources.tables import read_listings, read_table
 
 DAY_MINUTES = 24 * 60
@@ -65,6 +70,27 @@ def test_collecting_reports_what_it_skips_and_a_rerun_replaces_its_output(spark,
     assert spark.read.parquet(f"{out}/untimed_lines").collect() == [(1, 4, "AAA", "no valid Datetime", "later,1")]
 
 
+def test_an_empty_rerun_leaves_no_collected_bars_looking_current(spark, out):
+    feeds = table(spark, "feed_files", [feed(1, [bar(0), bar(1)])])
+    universe = small_table(spark, [{"symbol": "AAA"}], "symbol string")
+    assert acquire.collect_bars(feeds, universe, out, at("2024-03-09")).count() == 2
+    assert acquire.collect_bars(feeds, universe, out, at("2025-01-01")).count() == 0
+    for read in (lambda: acquire.read_collected_bars(spark, out), lambda: read_bars(spark, f"{out}/bars")):
+        with pytest.raises(ValueError, match="superseded"):
+            read()
+    assert acquire.collect_bars(feeds, universe, out, at("2024-03-09")).count() == 2
+
+
+def test_a_landed_file_of_zero_bytes_is_reported_as_empty(spark, tmp_path, out):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for file_id, content in enumerate([feed_text([bar(0)]), "", feed_text([])]):
+        (landing / feed_file_name(file_id, "^A B")).write_text(content)
+    universe = small_table(spark, [{"symbol": "^A B"}], "symbol string")
+    assert acquire.collect_bars(read_landed_feeds(spark, str(landing)), universe, out, at("2024-03-09")).count() == 1
+    assert column(spark.read.parquet(f"{out}/empty_feeds"), "file_id", "file_id") == [1, 2]
+
+
 def test_archiving_one_day_again_leaves_the_others_alone(spark, out):
     first = [bar(1, symbol="BBB"), bar(1), bar(0, symbol="BBB"), bar(DAY_MINUTES), bar(0, ts=None)]
     history.archive_by_day(table(spark, "bars", first), out)
@@ -98,9 +124,16 @@ def test_a_stopped_merge_changes_nothing_and_a_repeated_one_no_value(spark, out,
     assert state() == [(close, "unchanged") for close, _ in merged]
 
 
+def test_an_older_fetch_that_is_merged_later_only_fills_gaps(spark, out):
+    history.merge_feeds(table(spark, "feed_files", [feed(1, [bar(0, 10.0)], fetched="2024-03-10")]), out)
+    history.merge_feeds(table(spark, "feed_files", [feed(2, [bar(0, 8.0), bar(1, 8.0)], fetched="2024-03-08")]), out)
+    stored = records(history.read_store(spark, out), "ts")
+    assert [(row["close"], row["change"]) for row in stored] == [(10.0, "unchanged"), (8.0, "inserted")]
+
+
 def test_an_upsert_rewrites_only_its_days_and_refuses_a_second_writer(spark, out):
     stored = DayTable(spark, out)
-    stored.write_days(table(spark, "bars", [bar(0, 1.0), bar(DAY_MINUTES, 2.0), bar(DAY_MINUTES + 1, 3.0)]))
+    stored.write(table(spark, "bars", [bar(0, 1.0), bar(DAY_MINUTES, 2.0), bar(DAY_MINUTES + 1, 3.0)]))
     rival = DayTable(spark, out)
     stored.upsert(table(spark, "bars", [bar(DAY_MINUTES, 4.0)]), ["symbol", "ts"])
     assert [Path(folder).name for folder in stored.superseded_folders()] == ["day=2024-03-08"]
@@ -125,6 +158,28 @@ def test_a_stopped_refresh_resumes_and_ends_equal_to_a_rebuild(spark, awkward_di
     assert_same_rows(feature_table.read_feature_table(spark, out).toArrow(), rebuilt)
 
 
+@pytest.mark.parametrize(
+    ("late_bars", "rewritten"),
+    [([(2, 99.5)], [1, 2, 3]), ([(10, 99.5)], [9, 10, 11, 12, 13]), ([(0, -1), (20, 50)], [0, 1, 19, 20, 21])],
+    ids=["one", "before days without closes", "two far apart"],
+)
+def test_late_bars_rewrite_only_the_days_within_their_reach(spark, out, late_bars, rewritten):
+    rng, first_unseen = random.Random(0), date(2024, 5, 1)
+    dense = [
+        bar(day * DAY_MINUTES + minute, None if day in (11, 12) else rng.uniform(9, 11), volume=rng.randint(1, 999))
+        for day in range(30)
+        for minute in range(100)
+    ]
+    late = [bar(day * DAY_MINUTES + minute, 50.0, received_at=at("2024-05-01")) for day, minute in late_bars]
+    bars = table(spark, "bars", dense + late)
+    feature_table.build_feature_table(bars, out, first_unseen)
+    feature_table.refresh_feature_table(bars, out)
+    days = [str(OPENING.date() + timedelta(day)) for day in rewritten]
+    assert sorted(DayTable(spark, f"{out}/features").written_after(1)) == days
+    feature_table.build_feature_table(bars, f"{out}/rebuilt", first_unseen + timedelta(1))
+    assert_same_rows(*(feature_table.read_feature_table(spark, path).toArrow() for path in (out, f"{out}/rebuilt")))
+
+
 def test_stages_rerun_from_the_first_that_is_unfinished_or_changed(spark, out):
     def run(middle_setting: int, stop_in: str | None = None) -> list[str]:
         started = []
@@ -156,3 +211,18 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path
     checkpoint_root(spark)
     with settings(spark, allow_core_settings), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
         assert scratch_path(spark, "work").startswith(f"{tmp_path}/")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_loop_frees_its_earlier_scratch_table_and_nothing_else(spark):
+    earlier = materialize(spark.range(3))
+    folder = Path(urlparse(earlier.inputFiles()[0]).path).parent
+    with pytest.raises(KeyError):
+        materialize_in_place_of(spark.read.parquet(str(folder)), earlier)
+    assert materialize_in_place_of(earlier, earlier.where("id > 0")).count() == 2
+    assert not folder.exists()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 DAY = timedelta(days=1)
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -68,6 +69,12 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """The name of the hour in UTC, such as `2024-03-07-14h`."""
+    hour = F.floor(F.pmod(F.unix_seconds(ts), F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR)
+    return F.concat(utc_date(ts).cast("string"), F.lit("-"), F.lpad(hour.cast("string"), 2, "0"), F.lit("h"))
+
+
 def dates_from_to(first: Column | str, last: Column | str) -> Column:
     """The array of all dates from `first` through `last`."""
     return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), lambda day: F.date_from_unix_date(day))

@@ -14,6 +14,7 @@ from wickline.sources import candle_files
 from wickline.sources.bar_files import read_csv, write_bar_csv
 from wickline.sources.csv_text import REQUIRED_HEADERS
 from wickline.sources.feeds import FETCH_ORDER, empty_feeds, feed_lines, set_aside
+from wickline.sources.files import supersede
 from wickline.sources.scratch import materialize
 from wickline.sources.tables import write_table
 
@@ -54,10 +55,12 @@ def collect_bars(
     """Combine the universe's feed lines of the last `days` into the CSV data set `bars`, and return it.
 
     Nothing is merged; `with_origin` adds the columns by which a later step can choose among repeats. Feeds without
-    data are listed in `empty_feeds` and lines without a time in `untimed_lines`. No bars are written if none remain.
+    data are listed in `empty_feeds` and lines without a time in `untimed_lines`. No bars are written if none remain,
+    and those of an earlier run are then refused by the readers.
     """
     wanted = restrict_to_universe(feeds, universe)
     lines = materialize(feed_lines(wanted))
+    supersede(feeds.sparkSession, out_dir, "bars")
     n_empty = write_table(empty_feeds(wanted, lines), out_dir, "empty_feeds").count()
     n_untimed = write_table(set_aside(lines.where(F.isnull("ts"))), out_dir, "untimed_lines").count()
     log.info("Skipped %d empty feeds and set aside %d lines without a valid time", n_empty, n_untimed)

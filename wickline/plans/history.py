@@ -7,12 +7,14 @@ from wickline.functions.candles import BAR_COLUMNS, BAR_KEY, VALUES, has_key
 from wickline.functions.clock import utc_date
 from wickline.operators.bars import latest_bars
 from wickline.operators.splits import day_calendar
-from wickline.sources.day_table import DayTable
-from wickline.sources.feeds import feed_lines, latest_fetch, set_aside
+from wickline.sources.feeds import FETCH_ORDER, feed_lines, latest_fetch, set_aside
 from wickline.sources.files import Folder
+from wickline.sources.period_tables import DayTable
 from wickline.sources.scratch import materialize
 from wickline.sources.tables import write_table
 
+_FETCH_TYPE = "struct<fetched_at: timestamp, file_id: bigint, line_no: int>"
+
 
 def archive_by_day(bars: DataFrame, out_dir: str) -> DataFrame:
     """Write the latest version of each bar to `archive`, one folder per UTC day, and return the whole archive.
@@ -49,14 +51,15 @@ def start_store(bars: DataFrame, out_dir: str) -> None:
     """Fill a new bar store with the latest version of each bar. A store that exists is left as it is."""
     store = _store(bars.sparkSession, out_dir)
     if not store.version:
-        first_change = {"change": F.lit("inserted"), "changed_in": F.lit(1)}
-        store.write_days(latest_bars(bars).select(*BAR_COLUMNS).withColumns(first_change))
+        first_change = {"fetch": F.lit(None).cast(_FETCH_TYPE), "change": F.lit("inserted"), "changed_in": F.lit(1)}
+        store.write(latest_bars(bars).select(*BAR_COLUMNS).withColumns(first_change))
 
 
 def merge_feeds(feeds: DataFrame, out_dir: str) -> None:
-    """Merge feed files into the bar store: a bar's latest fetch among them replaces all five stored values.
+    """Merge feed files into the bar store: a bar's latest fetch replaces all five stored values.
 
-    A stopped merge changes nothing and can be run again. Lines without a time go to `untimed_lines`.
+    Each stored bar remembers its fetch, so an older one that is merged later changes nothing. A stopped merge changes
+    nothing either, and can be run again. Lines without a time go to `untimed_lines`.
     """
     store = _store(feeds.sparkSession, out_dir)
     merge_no = store.version + 1
@@ -64,15 +67,18 @@ def merge_feeds(feeds: DataFrame, out_dir: str) -> None:
     write_table(set_aside(lines.where(F.isnull("ts"))), out_dir, f"untimed_lines/merge={merge_no}")
 
     def replace_values(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-        old, new = F.col("old"), F.col("new")
-        both = stored.select(*BAR_KEY, F.struct(*VALUES).alias("old")).join(
-            fetched.select(*BAR_KEY, F.struct(*VALUES).alias("new")), list(BAR_KEY), "full"
+        version = F.struct("fetch", F.struct(*VALUES).alias("values"))
+        both = stored.select(*BAR_KEY, version.alias("old")).join(
+            fetched.select(*BAR_KEY, version.alias("new")), list(BAR_KEY), "full"
         )
-        change = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
-        merged = both.withColumns({"values": F.coalesce(new, old), "change": change, "changed_in": F.lit(merge_no)})
-        return merged.select(*BAR_KEY, "values.*", "change", "changed_in")
+        old, new = F.col("old"), F.col("new")
+        winner = F.when(new.isNull() | (new["fetch"] < old["fetch"]), old).otherwise(new)
+        change = F.when(old.isNull(), "inserted").when(winner["values"] != old["values"], "updated")
+        outcome = {"winner": winner, "change": change.otherwise("unchanged"), "changed_in": F.lit(merge_no)}
+        return both.withColumns(outcome).select(*BAR_KEY, "winner.values.*", "winner.fetch", "change", "changed_in")
 
-    store.merge(latest_fetch(lines.where(has_key())), replace_values)
+    fetch = F.struct(*FETCH_ORDER).cast(_FETCH_TYPE)
+    store.merge(latest_fetch(lines.where(has_key())).withColumn("fetch", fetch), replace_values)
 
 
 def read_store(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.candles import BAR_COLUMNS, BAR_KEY
 from wickline.operators.versions import latest_per_key
+from wickline.session import small_table
 from wickline.sources.csv_text import TIME_HEADER, VALUE_HEADERS, csv_blocks, csv_fields, parsed_bar, position_of
 
 # What decides between lines for the same bar, most important first.
@@ -20,26 +21,34 @@ def feed_file_name(file_id: int, symbol: str) -> str:
     return f"{file_id}_{quote(symbol, safe='')}.csv"
 
 
-def as_feeds(whole_files: DataFrame) -> DataFrame:
-    """Give a whole-file text scan of a landing folder the columns of the feed table. A stray file is an error."""
-    name = F.url_decode("_metadata.file_name")
+def _named_by(encoded_name: Column | str) -> tuple[Column, Column]:
+    """The `file_id` and `symbol` in a file's name, as it stands in a URL. A stray file is an error."""
+    name = F.url_decode(encoded_name)
     checked = F.when(name.rlike(_FEED_FILE_NAME), name).otherwise(
         F.raise_error(F.concat(F.lit("Feed files are named <file_id>_<symbol>.csv, not "), name))
     )
-    return whole_files.select(
+    return (
         F.regexp_extract(checked, _FEED_FILE_NAME, 1).cast("bigint").alias("file_id"),
         F.url_decode(F.regexp_extract(name, _FEED_FILE_NAME, 2)).alias("symbol"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("content"),
     )
 
 
+def as_feeds(whole_files: DataFrame) -> DataFrame:
+    """Give a whole-file text scan of a landing folder the columns of the feed table. A stray file is an error."""
+    fetched_at = F.col("_metadata.file_modification_time").alias("fetched_at")
+    return whole_files.select(*_named_by("_metadata.file_name"), fetched_at, F.col("value").alias("content"))
+
+
 def read_landed_feeds(spark: SparkSession, landing: str) -> DataFrame:
     """The feed files in a folder, named as by `feed_file_name` and taken to be fetched when they were written.
 
-    Spark does not list files of zero bytes, so those give no row.
+    Spark's scans skip files of zero bytes. Those are found in the folder's listing, and have a null content and time.
     """
-    return as_feeds(spark.read.text(landing, wholetext=True))
+    files = spark.read.format("binaryFile").load(landing)
+    listed = small_table(spark, ({"name": path.rpartition("/")[2]} for path in files.inputFiles()), "name string")
+    scanned = files.select(*_named_by("_metadata.file_name"))
+    skipped = listed.select(*_named_by("name")).join(scanned, scanned.columns, "left_anti")
+    return as_feeds(spark.read.text(landing, wholetext=True)).unionByName(skipped, allowMissingColumns=True)
 
 
 def feed_lines(feeds: DataFrame) -> DataFrame:
@@ -71,5 +80,5 @@ def empty_feeds(feeds: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def latest_fetch(lines: DataFrame) -> DataFrame:
-    """One bar per symbol and time among timed feed lines: the last line of the latest fetch."""
-    return latest_per_key(lines.select(*BAR_COLUMNS, *FETCH_ORDER), BAR_KEY, *FETCH_ORDER).select(*BAR_COLUMNS)
+    """One bar per symbol and time among timed feed lines, with its `FETCH_ORDER`: the last line of the latest fetch."""
+    return latest_per_key(lines.select(*BAR_COLUMNS, *FETCH_ORDER), BAR_KEY, *FETCH_ORDER)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions.candles import BAR_COLUMNS, BAR_KEY, VALUES, has_key
 from wickline.operators.bars import latest_bars
-from wickline.sources.day_table import DayTable
 from wickline.sources.feeds import feed_lines, set_aside
+from wickline.sources.period_tables import HourTable
 from wickline.sources.scratch import cached
 from wickline.streaming.runtime import Job, append_batch, each_batch, read_appended
 
@@ -36,13 +36,13 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 def keep_current_bars(deliveries: DataFrame, out_dir: str) -> Job:
     """Keep the table `current` at the highest delivery of each bar, in whatever order and however late they come.
 
-    A batch rewrites only the days it touches. Rows without a symbol or a time go to `quarantine`.
+    A batch rewrites only the hours it touches. Rows without a symbol or a time go to `quarantine`.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch.where(~has_key()), out_dir, "quarantine", batch_id)
         arrivals = batch.where(has_key()).select(*BAR_KEY, "bar_id", *VALUES)
-        table = DayTable(batch.sparkSession, f"{out_dir}/current")
+        table = HourTable(batch.sparkSession, f"{out_dir}/current")
         table.merge(arrivals, lambda stored, new: latest_bars(new.unionByName(stored)))
 
     return each_batch(deliveries, out_dir, handle)
@@ -50,4 +50,4 @@ def keep_current_bars(deliveries: DataFrame, out_dir: str) -> Job:
 
 def read_current_bars(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that `keep_current_bars` maintains."""
-    return DayTable(spark, f"{out_dir}/current").read()
+    return HourTable(spark, f"{out_dir}/current").read()

@@ -1,25 +1,44 @@
 """Watching models in use: their accuracy and signal returns over a sliding window.
 
-An outcome counts however late it comes, so no watermark could ever free Spark's stream state. The outcomes are
-kept in a table by day instead, and each batch works out anew the windows of the days that it touches.
+An outcome counts however late it comes, so no watermark could ever free Spark's stream state. Instead the ids of the
+outcomes seen are filed by hour, and each window is a row of sums. A batch looks up the ids of its own hours only, and
+adds what is new to the sums.
 """
 
-import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import DAY, as_interval, utc_date
-from wickline.operators.metrics import CONFIDENT, accuracy, long_signal_scores, usable_predictions, with_signal
-from wickline.sources.day_table import DayTable
-from wickline.streaming.runtime import Job, each_batch
+from wickline.functions.clock import as_interval, utc_hour
+from wickline.functions.numbers import flag
+from wickline.operators.metrics import CONFIDENT, usable_predictions, with_signal
+from wickline.sources.period_tables import DayTable
+from wickline.sources.scratch import cached
+from wickline.streaming.runtime import HourLog, Job, each_batch
+
+_WINDOW_KEY = ("model_name", "window_start")
 
 
 def _windows(spark: SparkSession, out_dir: str) -> DayTable:
     return DayTable(spark, f"{out_dir}/windows", time="window_start")
 
 
+def _addends() -> dict[str, Column]:
+    """What one outcome adds to each sum of its windows."""
+    return {
+        "n_rows": F.lit(1),
+        "n_right": flag(F.col("pred") == F.col("y")),
+        "n_signals": F.col("pred"),
+        "n_hits": F.col("pred") * F.col("y"),
+        "sum_fut_ret": F.when(F.col("pred") == 1, F.col("fut_ret")),
+    }
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_WINDOW_KEY).agg(*(F.sum(name).alias(name) for name in _addends()))
+
+
 def monitor_signals(
     predictions: DataFrame,
     out_dir: str,
@@ -29,25 +48,25 @@ def monitor_signals(
 ) -> Job:
     """Keep the table `windows` up to date as outcomes come in, in any order. Each `pred_id` counts once."""
     window_start = F.window("ts", as_interval(length), as_interval(every))["start"]
-    reach = [DAY * ahead for ahead in range(math.ceil(length / DAY) + 1)]
-
-    def handle(batch: DataFrame, _: int) -> None:
-        outcomes = DayTable(batch.sparkSession, f"{out_dir}/outcomes")
-        touched = outcomes.merge(batch, lambda stored, new: new.unionByName(stored).distinct())
-        start_days = {day - back for day in touched for back in reach}
-        covered = outcomes.read(day + ahead for day in start_days for ahead in reach)
-        _windows(batch.sparkSession, out_dir).write_days(
-            with_signal(covered, threshold)
-            .withColumn("window_start", window_start)
-            .where(utc_date("window_start").isin(start_days))
-            .groupBy("model_name", "window_start")
-            .agg(F.count("*").alias("n_rows"), accuracy().alias("accuracy"), *long_signal_scores())
-            .drop("mean_fut_ret")
-        )
+    counted = HourLog(f"{out_dir}/outcomes", "pred_id bigint, ts timestamp")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        windows = _windows(batch.sparkSession, out_dir)
+        if windows.notes.get("last_batch") == batch_id:
+            return
+        hours = [hour for (hour,) in batch.select(utc_hour("ts")).distinct().collect()]
+        seen = counted.read_before(batch.sparkSession, batch_id, hours)
+        with cached(batch.distinct().join(seen, "pred_id", "left_anti")) as outcomes:
+            counted.append(outcomes.select("pred_id", "ts"), batch_id)
+            added = _summed(with_signal(outcomes, threshold).withColumns(_addends() | {"window_start": window_start}))
+            windows.merge(added, lambda stored, new: _summed(stored.unionByName(new)), {"last_batch": batch_id})
 
     return each_batch(usable_predictions(predictions), out_dir, handle)
 
 
 def read_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The table that `monitor_signals` maintains."""
-    return _windows(spark, out_dir).read()
+    """The table that `monitor_signals` maintains, with its sums turned into rates."""
+    accuracy = F.try_divide("n_right", "n_rows").alias("accuracy")
+    hit_rate = F.try_divide("n_hits", "n_signals").alias("hit_rate")
+    sums = _windows(spark, out_dir).read()
+    return sums.select(*_WINDOW_KEY, "n_rows", accuracy, "n_signals", hit_rate, "sum_fut_ret")

@@ -1,25 +1,25 @@
 """How price and volume react to headlines, matched live. Each stream must come in its order of arrival.
 
 A stream-stream join would pair every headline of a symbol with every bar in its window, in the one task that has
-that symbol. Instead the two streams share a timeline, from which each batch reads the open headlines' reactions.
+that symbol. Instead bars are filed once, by hour, and only the open mentions pass from batch to batch. Each batch
+lays those on one timeline with the bars of their hours, so either stream may run ahead or fall silent at no cost.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.candles import ALLOWED_DELAY, BAR_KEY, is_timely
-from wickline.functions.clock import instant
+from wickline.functions.clock import shifted, utc_hour
 from wickline.operators.bars import keyed_bars
 from wickline.operators.news import REACTION_WINDOW, news_reactions, tagged_symbols
 from wickline.operators.versions import latest_per_key
-from wickline.sources.day_table import DayTable
+from wickline.sources.period_tables import DayTable
 from wickline.sources.scratch import cached
-from wickline.streaming.runtime import Carry, Job, each_batch
+from wickline.streaming.runtime import Carry, HourLog, Job, each_batch
 
 _REACTION_KEY = ("headline_id", "symbol")
-_EVENT_SCHEMA = (
-    "is_bar boolean, id bigint, symbol string, ts timestamp, received_at timestamp, close double, volume bigint"
-)
+_BAR_SCHEMA = "id bigint, symbol string, ts timestamp, close double, volume bigint"
+_EVENT_SCHEMA = f"is_bar boolean, received_at timestamp, {_BAR_SCHEMA}"
 
 
 def _table(spark: SparkSession, out_dir: str) -> DayTable:
@@ -40,18 +40,17 @@ def _events(headlines: DataFrame, bars: DataFrame) -> DataFrame:
     return trades.select(*mentions.columns, "close", "volume").unionByName(mentions, allowMissingColumns=True)
 
 
-def _still_needed(events: DataFrame) -> Column:
-    """Which events a later batch can have a use for, judging by how far each stream has come.
+def _window_hours(mentions: DataFrame) -> list[str]:
+    ends = F.array(utc_hour("published_at"), utc_hour(shifted("published_at", REACTION_WINDOW)))
+    return [hour for (hour,) in mentions.select(F.explode(ends)).distinct().collect()]
 
-    A mention is needed while a timely bar can still fall in its window. A bar is needed while it is in the window
-    of such a mention or of one yet to come. The rows that show how far the streams have come are kept too.
-    """
-    latest = dict(events.groupBy("is_bar").agg(F.unix_micros(F.max("received_at"))).collect())
-    if len(latest) < 2:
-        return F.lit(True)
-    bar_clock, news_clock = instant(latest[True]), instant(latest[False])
-    is_open = F.col("ts") >= bar_clock - ALLOWED_DELAY - REACTION_WINDOW
-    return is_open | (F.col("ts") >= news_clock - ALLOWED_DELAY)
+
+def _still_open(events: DataFrame) -> DataFrame:
+    """The mentions into whose window a timely bar can still fall, and one row that says how far the bars have come."""
+    clock = events.where("is_bar").groupBy("is_bar").agg(F.max("received_at").alias("received_at"))
+    closed_before = shifted(clock.select("received_at").scalar(), -ALLOWED_DELAY - REACTION_WINDOW)
+    mentions = events.where(~F.col("is_bar") & F.coalesce(F.col("ts") >= closed_before, F.lit(True)))
+    return mentions.distinct().unionByName(clock, allowMissingColumns=True)
 
 
 def track_news_reactions(headlines: DataFrame, bars: DataFrame, out_dir: str) -> Job:
@@ -59,18 +58,21 @@ def track_news_reactions(headlines: DataFrame, bars: DataFrame, out_dir: str) ->
 
     Only rows that arrived within the allowed delay are used, and of a revised bar its first delivery.
     """
-    carry = Carry(out_dir, _EVENT_SCHEMA)
+    carry, history = Carry(out_dir, _EVENT_SCHEMA), HourLog(f"{out_dir}/bars", _BAR_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        known = batch.unionByName(carry.received_by(spark, batch_id))
-        mention_id = F.when(~F.col("is_bar"), F.col("id"))
-        first = latest_per_key(known.withColumn("headline_id", mention_id), ["headline_id", *BAR_KEY], -F.col("id"))
-        with cached(first) as events:
-            mentions = events.where("NOT is_bar").select(*_REACTION_KEY, F.col("ts").alias("published_at"))
-            with cached(news_reactions(mentions, events.where("is_bar"))) as reactions:
-                _table(spark, out_dir).upsert(reactions, _REACTION_KEY)
-            carry.hand_on(events.where(_still_needed(events)).drop("headline_id"), batch_id)
+        events = batch.unionByName(carry.received_by(spark, batch_id))
+        arrivals = batch.where("is_bar").drop("is_bar", "received_at")
+        history.append(arrivals, batch_id)
+        mentioned = events.where("NOT is_bar").select("id", *BAR_KEY).toDF(*_REACTION_KEY, "published_at")
+        with cached(mentioned.distinct()) as mentions:
+            if hours := _window_hours(mentions):
+                known = arrivals.unionByName(history.read_before(spark, batch_id, hours))
+                first = latest_per_key(known.join(mentions, "symbol", "left_semi"), BAR_KEY, -F.col("id"))
+                with cached(first) as trades, cached(news_reactions(mentions, trades)) as reactions:
+                    _table(spark, out_dir).upsert(reactions, _REACTION_KEY)
+        carry.hand_on(_still_open(events), batch_id)
 
     return each_batch(_events(headlines, bars), out_dir, handle)
 

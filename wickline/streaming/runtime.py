@@ -1,13 +1,15 @@
 """What the live jobs share: watching folders, running, and writing micro-batches so that a replay is harmless."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from wickline.functions.clock import utc_hour
 from wickline.session import SHUFFLE_PARTITIONS, small_table
 from wickline.sources.feeds import as_feeds
 from wickline.sources.files import Folder
@@ -91,6 +93,29 @@ def read_appended(spark: SparkSession, out_dir: str, name: str, schema: str) ->
     return spark.read.schema(schema).parquet(f"{out_dir}/{name}").drop("batch")
 
 
+@dataclass(frozen=True)
+class HourLog:
+    """Rows that micro-batches only ever add to, filed by the hour of their `ts` so that a batch can look some up."""
+
+    path: str
+    schema: str
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows. Each batch has its own folder within an hour, which a replay replaces."""
+        filed = rows.withColumns({"hour": utc_hour("ts"), "batch": F.lit(batch_id)}).hint("rebalance", "hour")
+        replacing = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replacing.partitionBy("hour", "batch").parquet(self.path)
+
+    def read_before(self, spark: SparkSession, batch_id: int, hours: Iterable[str]) -> DataFrame:
+        """What the batches before `batch_id` added to the given `utc_hour`s."""
+        folder = Folder(spark, self.path)
+        paths = [f"{self.path}/hour={hour}" for hour in hours if folder.has(f"hour={hour}")]
+        if not paths:
+            return small_table(spark, [], self.schema)
+        filed = spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        return filed.where(F.col("batch") < batch_id).drop("hour", "batch")
+
+
 @dataclass(frozen=True)
 class Carry:
     """Rows that one micro-batch hands on to the next.
