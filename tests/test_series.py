@@ -1,5 +1,7 @@
 """Hot keys are spread over tasks, ordinary ones cost one shuffle, and neither changes an answer."""
 
+import re
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from wickline.operators.bars import bar_series
 from wickline.operators.lookups import BROADCAST_SETTING, broadcast_if_small, with_rank_in
 from wickline.operators.per_series import apply_per_series
 from wickline.operators.quantiles import Quantile, exact_quantiles
-from wickline.operators.series import SEGMENT, Rolling, Series, highest, total
+from wickline.operators.series import SEGMENT, SEGMENT_ROWS_SETTING, Rolling, Series, highest, total
 from wickline.queries.inputs import load_series
 
 
@@ -25,6 +27,17 @@ def test_all_features_of_ordinary_symbols_take_one_shuffle_and_no_python(spark,
     assert "Python" not in plan and "Join" not in plan
 
 
+def test_all_features_of_a_split_symbol_take_few_scans_and_shuffles(spark, capsys):
+    with settings(spark, {SEGMENT_ROWS_SETTING: 1}):
+        series = load_series(spark, data_dir("sf0.001"))
+    rows = features.with_all_features(series).rows()
+    rows.toArrow()
+    executed = plan_of(rows, capsys).split("== Initial Plan ==")[0]
+    assert series.hot_keys() and executed.count("FileScan") <= 3 and executed.count("- Exchange") <= 9
+    # Whole hot rows go to their segments once, and the rows that those borrow from each other once more.
+    assert len(re.findall("- Exchange .*REPARTITION_BY_NUM", executed)) == 2
+
+
 def test_labels_read_only_the_columns_they_need(spark, capsys):
     labelled = load_series(spark, data_dir("sf0.001")).with_rolling(features.next_bar_label())
     assert "struct<bar_id:bigint,symbol:string,ts:timestamp,close:double>" in plan_of(labelled.select("y"), capsys)

@@ -37,6 +37,8 @@ MAX_SEGMENTS = 500_000
 HOT_FROM_SEGMENTS = 4
 PROBES_PER_SEGMENT = 32
 
+_TOTALS = "_totals"
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -187,10 +189,6 @@ class Series:
         """The keys that are split. There are fewer of them than segments."""
         return [] if self.cuts.hot is None else self.cuts.hot.select(*self.keys).collect()
 
-    def without_hot_keys(self) -> Series:
-        """The series of the keys that fit a task."""
-        return replace(self, split=None)
-
     def rows(self) -> DataFrame:
         """All rows, as an ordinary DataFrame."""
         return self.unite(lambda whole: whole, lambda split: split.drop(SEGMENT))
@@ -277,41 +275,52 @@ class Series:
             return _folded(folds, Window.partitionBy(*columns).orderBy(direction(self.order)))
 
         def with_carried(name: str, local: Column) -> Column:
-            carried = F.col(f"_carried_{name}")
+            carried = F.col(_TOTALS)[name]
             return folds[name].combine(local, carried) if reverse else folds[name].combine(carried, local)
 
         def on_split(split: DataFrame) -> DataFrame:
             passed = Window.partitionBy(*group).orderBy(direction(SEGMENT)).rowsBetween(Window.unboundedPreceding, -1)
-            carried = {f"_carried_{name}": fold for name, fold in folds.items()}
             combined = {name: with_carried(name, local) for name, local in so_far(*group, SEGMENT).items()}
-            return self._with_totals(split, group, carried, passed).withColumns(combined).drop(*carried)
+            return self._with_totals(split, within, folds, passed).withColumns(combined).drop(_TOTALS)
 
         return self.by_part(lambda whole: whole.withColumns(so_far(*group)), on_split)
 
     def with_overall(self, folds: dict[str, Fold], *, within: Sequence[str] = ()) -> Series:
         """Add aggregates of the row's whole series, or of its rows that agree in the non-null columns `within`."""
-        group = (*self.keys, *within)
-        everything = Window.partitionBy(*group)
-        return self.by_part(
-            lambda whole: whole.withColumns(_folded(folds, everything)),
-            lambda split: self._with_totals(split, group, folds, everything),
-        )
+        everything = Window.partitionBy(*self.keys, *within)
+
+        def on_split(split: DataFrame) -> DataFrame:
+            found = {name: F.col(_TOTALS)[name] for name in folds}
+            if within:
+                local = _folded(folds, Window.partitionBy(*self.keys, SEGMENT, *within))
+                found = {name: F.coalesce(found[name], local[name]) for name in folds}
+            return self._with_totals(split, within, folds, everything).withColumns(found).drop(_TOTALS)
+
+        return self.by_part(lambda whole: whole.withColumns(_folded(folds, everything)), on_split)
 
     def _window(self, *more_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *more_keys).orderBy(self.order)
 
     def _with_totals(
-        self, split: DataFrame, group: Sequence[str], folds: dict[str, Fold], segments: WindowSpec
+        self, split: DataFrame, within: Sequence[str], folds: dict[str, Fold], segments: WindowSpec
     ) -> DataFrame:
-        """Add to each row the folds of those of its group's segments that the window `segments` covers."""
+        """Add to each row the struct `_TOTALS`: the folds of those of its group's segments that `segments` covers.
+
+        A group `within` a key that lies in a single segment gets null. That leaves each segment the few groups that
+        cross its ends, so the join needs only the partitioning by segment, which the other steps use as well.
+        """
+        group, segment = (*self.keys, *within), [*self.keys, SEGMENT]
         own_folds = (fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
-        totals = (
-            split.groupBy(*group, SEGMENT)
-            .agg(F.min(self.order).alias(self.order), *own_folds)
-            .select(*group, SEGMENT, *(fold.aggregate(name).over(segments).alias(name) for name, fold in folds.items()))
-        )
+        covered = F.struct(*(fold.aggregate(name).over(segments).alias(name) for name, fold in folds.items()))
+        parts = split.groupBy(*group, SEGMENT).agg(F.min(self.order).alias(self.order), *own_folds)
+        totals, own_totals = parts.select(*group, SEGMENT, covered.alias(_TOTALS)), F.col(_TOTALS)
+        if within:
+            crossing = totals.withColumn("_parts", F.count("*").over(Window.partitionBy(*group))).where("_parts > 1")
+            by_group = F.map_from_entries(F.collect_list(F.struct(F.struct(*within), _TOTALS)))
+            totals, own_totals = crossing.groupBy(segment).agg(by_group.alias(_TOTALS)), own_totals[F.struct(*within)]
         # Spark overestimates the totals, and would sort both sides of the join or even broadcast the hot rows.
-        return split.join(by_segment(totals, group).hint("shuffle_hash"), [*group, SEGMENT])
+        lookup = by_segment(totals, self.keys).hint("shuffle_hash")
+        return by_segment(split, self.keys).join(lookup, segment, "left").withColumn(_TOTALS, own_totals)
 
     def _padded(self, split: DataFrame, before: int, after: int, fills: Mapping[str, str]) -> DataFrame:
         """Each segment's own rows together with copies of the rows just before and after it.
