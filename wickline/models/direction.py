@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel, Transformer
@@ -14,20 +15,23 @@ from pyspark.sql import functions as F
 
 from wickline.functions.candles import BAR_KEY
 from wickline.operators.metrics import EVEN_ODDS, with_signal
-from wickline.sources.files import Folder
+from wickline.sources.files import Folder, require_current
 from wickline.sources.scratch import cached, checkpoint_root
 from wickline.sources.tables import require_columns
 
 # Fitting is many short passes over cached rows: too many tasks cost more to launch than they save.
 MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 2_000_000
+ENOUGH_TASKS = 256
 DRAW = "draw"
+# Stands in for a null feature. It lies below every real value, so that a tree can split the nulls off.
+MISSING = -1e30
 
 _DESCRIPTION = "description.json"
 _ONLY_CLASS = "only_class"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# Fits, on rows with a `features` vector, a `label` and a DRAW, the stages that lead from that vector to a probability.
+# Fits, on rows with a `features` vector and a `label`, the stages that lead from that vector to a probability.
 Recipe = Callable[[DataFrame], list[Transformer]]
 
 
@@ -40,6 +44,11 @@ class DirectionModel:
     threshold: float = EVEN_ODDS
     settings: dict = field(default_factory=dict)
 
+    @property
+    def n_trees(self) -> int:
+        """How many trees were grown; 0 for any other kind of model."""
+        return getattr(self.stages.stages[-1], "getNumTrees", 0)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `proba`, the probability of a rise, and the signal `pred`. Raises ValueError for missing features."""
         require_columns(rows.columns, self.features)
@@ -56,8 +65,9 @@ class DirectionModel:
 
     @classmethod
     def load(cls, spark: SparkSession, out_dir: str) -> DirectionModel:
-        """The model that was saved into `out_dir`."""
+        """The model that was saved into `out_dir`. Raises ValueError if a later run has superseded it."""
         path = f"{out_dir}/model"
+        require_current(spark, path)
         description = Folder(spark, path).read_json(_DESCRIPTION)
         return cls(PipelineModel.load(path), **description)
 
@@ -72,27 +82,39 @@ def with_draw(rows: DataFrame) -> DataFrame:
     return rows.withColumn(DRAW, F.xxhash64(*BAR_KEY) / 2.0**64 + 0.5)
 
 
-def training_layout(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Replace each row's key by its `DRAW` and lay the rows out by that.
+def training_layout(rows: DataFrame, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    """Cache `ts` and the given columns of stored rows, laid out by their `DRAW`, for any number of fits on parts.
 
-    This shuffles the rows, spreads a hot symbol evenly, and makes a fit the same however its input was partitioned
-    and whichever tasks are run again.
+    This shuffles the rows once and spreads a hot symbol evenly. The layout follows from the rows alone, so a fit is
+    the same however its input was partitioned, on however many cores, and whichever tasks are run again.
     """
-    fewest, most = math.ceil(n_rows / MAX_ROWS_PER_TASK), math.ceil(n_rows / MIN_ROWS_PER_TASK)
-    n_tasks = max(fewest, min(most, rows.sparkSession.sparkContext.defaultParallelism))
-    return with_draw(rows).drop(*BAR_KEY).repartition(n_tasks, DRAW).sortWithinPartitions(DRAW)
+    n_rows = rows.count()
+    n_tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(math.ceil(n_rows / MIN_ROWS_PER_TASK), ENOUGH_TASKS), 1)
+    return cached(with_draw(rows).repartition(n_tasks, DRAW).sortWithinPartitions(DRAW).select("ts", *columns))
 
 
-def fit_direction_model(
-    train: DataFrame, features: Sequence[str], recipe: Recipe, threshold: float = EVEN_ODDS, label: str = "y"
+def _packing_stages(features: Sequence[str], optional: Sequence[str]) -> list[Transformer]:
+    filled = {name: f"filled_{name}" for name in optional}
+    packer = assembler([filled.get(name, name) for name in features])
+    fills = "".join(f", coalesce(double(`{name}`), {MISSING}D) AS `{alias}`" for name, alias in filled.items())
+    return [SQLTransformer(statement=f"SELECT *{fills} FROM __THIS__"), packer] if filled else [packer]
+
+
+def fit_laid_out(
+    train: DataFrame,
+    features: Sequence[str],
+    recipe: Recipe,
+    threshold: float = EVEN_ODDS,
+    label: str = "y",
+    optional: Sequence[str] = (),
 ) -> DirectionModel | None:
-    """Fit one model on the stored rows of all symbols together.
+    """Fit one model on rows of a `training_layout`, all symbols together. Only `optional` features may be null.
 
-    There is none without rows, and with rows of a single class it always predicts that class.
+    There is no model without rows, and with rows of a single class it always predicts that class.
     """
     features = list(features)
-    n_rows, share_up = train.agg(F.count("*"), F.avg(label)).first()
-    if not n_rows:
+    (share_up,) = train.agg(F.avg(label)).first()
+    if share_up is None:
         return None
     if share_up in (0, 1):
         constant = SQLTransformer(statement=f"SELECT *, {share_up}D AS {_ONLY_CLASS} FROM __THIS__")
@@ -100,7 +122,14 @@ def fit_direction_model(
     # MLlib cuts the lineage of long fits by itself, provided that the context has a checkpoint folder.
     checkpoint_root(train.sparkSession)
     target = F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES)
-    packer = assembler(features)
-    vectors = packer.transform(train).select(*BAR_KEY, "features", target)
-    with cached(training_layout(vectors, n_rows)) as rows:
-        return DirectionModel(PipelineModel([packer, *recipe(rows)]), features, threshold)
+    packing = _packing_stages(features, optional)
+    vectors = PipelineModel(packing).transform(train).select("features", target)
+    return DirectionModel(PipelineModel([*packing, *recipe(vectors)]), features, threshold)
+
+
+def fit_direction_model(
+    train: DataFrame, features: Sequence[str], recipe: Recipe, threshold: float = EVEN_ODDS, label: str = "y"
+) -> DirectionModel | None:
+    """Lay out stored rows and fit a single model on them, as `fit_laid_out` does."""
+    with training_layout(train, [*features, label]) as rows:
+        return fit_laid_out(rows, features, recipe, threshold, label)

@@ -1,76 +1,171 @@
-"""A separate random forest for every symbol.
+"""A separate random forest for every symbol, all grown together a level at a time.
 
-Thousands of small fits are best run side by side, each inside the task that holds its symbol; MLlib would spend
-several cluster-wide jobs on each. Only the few symbols that are too large for a task get an MLlib forest.
+MLlib would spend several cluster-wide jobs on each of thousands of symbols. Here each symbol's rows are binned and
+kept in blocks of bounded size. For every level, each block counts its rows by tree, node, feature and bin, and an
+aggregation adds up a symbol's counts. Bootstrap weights are hashed from row keys and counts are whole numbers, so a
+forest depends on its own symbol's train rows alone, and not on how they are divided.
 """
 
-from functools import partial, reduce
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.candles import BAR_KEY
 from wickline.functions.numbers import flag, share
-from wickline.models.direction import fit_direction_model
+from wickline.models.direction import DRAW, with_draw
 from wickline.models.recipes import SEED, RandomForest
 from wickline.operators.datasets import Holdout
 from wickline.operators.lookups import lookup_table
 from wickline.operators.metrics import EVEN_ODDS, accuracy, roc_auc, with_signal
-from wickline.operators.per_series import apply_per_series
-from wickline.operators.series import Series
-from wickline.session import run_concurrently
+from wickline.session import arrow_schema
 from wickline.sources.scratch import materialize
 
 MIN_TRAIN_ROWS = 200
 SYMBOL_FOREST = RandomForest(trees=30, depth=4, min_leaf_rows=20)
 BINS = 16
+# As in MLlib, the edges of the bins are quantiles of a sample; here of about this many of the symbol's train rows.
+EDGE_SAMPLE_ROWS = 2_000
+BLOCK_ROWS = 10_000
 
+# The chances of a row being drawn at most 0, 1, 2, ... times into a bootstrap sample.
+_POISSON_SHARES = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
 
-def _tree_estimates(
-    bins: np.ndarray, y: np.ndarray, weight: np.ndarray, forest: RandomForest, random: np.random.Generator
-) -> np.ndarray:
-    """Grow one Gini tree on the weighted rows, a level at a time, and give every row its leaf's share of rises."""
-    n_rows, n_features = bins.shape
-    rows, n_tried = np.arange(n_rows), int(np.ceil(np.sqrt(n_features)))
-    node = np.zeros(n_rows, np.int64)
+
+def _blocks(rows: DataFrame, features: list[str], block_rows: int) -> DataFrame:
+    """Pack the train rows, and apart from them the test rows, of each symbol: their `bins`, `y` and hashed `keys`."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        values = np.column_stack([block[name].to_numpy() for name in features]).astype(float)
+        content = {"values": values, "y": block["y"].to_numpy().astype(np.int8), "keys": block["key"].to_numpy()}
+        group = {name: block[name][:1] for name in ("symbol", "is_train")}
+        return pa.table(group | {name: [array.tobytes()] for name, array in content.items()})
+
+    def binned(block: dict) -> dict:
+        values = np.frombuffer(block["values"]).reshape(-1, len(features))
+        bins = np.column_stack([np.searchsorted(own, column) for own, column in zip(block["edges"], values.T)])
+        return {name: [value] for name, value in (block | {"bins": bins.astype(np.int8).tobytes()}).items()}
+
+    shares = [step / BINS for step in range(1, BINS)]
+    sample = with_draw(rows.where("is_train")).where(F.col(DRAW) * F.col("n_train") <= EDGE_SAMPLE_ROWS)
+    edges = sample.groupBy("symbol").agg(F.array(*(F.percentile(name, shares) for name in features)).alias("edges"))
+    n_blocks = F.ceil(F.when(F.col("is_train"), F.col("n_train")).otherwise(F.col("n_test")) / block_rows)
+    key = F.xxhash64(*BAR_KEY)
+    packed = (
+        rows.select("symbol", "is_train", F.pmod(key, n_blocks).alias("block"), key.alias("key"), "y", *features)
+        .groupBy("symbol", "is_train", "block")
+        .applyInArrow(pack, "symbol string, is_train boolean, values binary, y binary, keys binary")
+        .join(lookup_table(edges, row_weight=4 * len(features)), "symbol")
+    )
+    return _map_rows(packed, binned, "symbol string, is_train boolean, bins binary, y binary, keys binary")
+
+
+def _map_rows(table: DataFrame, step: Callable[[dict], dict], schema: str) -> DataFrame:
+    """Unite the columns that `step` makes of each row, for tables whose rows are whole blocks or forests."""
+    outgoing = arrow_schema(schema)
+
+    def as_value(cell: pa.Scalar) -> object:
+        return cell.values.to_numpy(zero_copy_only=False) if isinstance(cell, pa.ListScalar) else cell.as_py()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cells in zip(*batch.columns):
+                yield pa.record_batch(step(dict(zip(batch.column_names, map(as_value, cells)))), outgoing)
+
+    return table.mapInArrow(run, schema)
+
+
+def _tried_features(forest: RandomForest, level: int, n_features: int) -> np.ndarray:
+    """For each tree and each node of a level, the few features that it may split on."""
+    lots = np.random.default_rng([SEED, level]).random((forest.trees, 2**level, n_features))
+    return lots.argsort(axis=2)[:, :, : math.ceil(math.sqrt(n_features))]
+
+
+def _descend(block: dict, n_trees: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's bins, and for each tree the node that each row reaches on the level below the `splits` so far.
+
+    A split is a feature and the last bin that goes left. They are stored by level, then node, then tree.
+    """
+    bins = np.frombuffer(block["bins"], np.int8).reshape(len(block["y"]), -1)
+    splits, trees = block["splits"].reshape(-1, n_trees), np.arange(n_trees)[:, None]
+    nodes = np.zeros((n_trees, len(bins)), np.int64)
+    for level in range(len(splits).bit_length()):
+        feature, last_bin = np.divmod(splits[2**level - 1 + nodes, trees], BINS)
+        nodes = 2 * nodes + (bins[np.arange(len(bins)), feature] > last_bin)
+    return bins, nodes
+
+
+def _class_counts(block: dict, tried: np.ndarray) -> np.ndarray:
+    """The block's bootstrap weights, summed by tree, node, tried feature, bin and class."""
+    (bins, nodes), n_tried = _descend(block, len(tried)), tried.shape[2]
+    keys, y = np.frombuffer(block["keys"], np.uint64), np.frombuffer(block["y"], np.int8)
+    multipliers = np.random.default_rng(SEED).integers(2**63, size=len(tried), dtype=np.uint64) * 2 + 1
+    counts = []
+    for own_tried, node, multiplier in zip(tried, nodes, multipliers):
+        weights = np.searchsorted(_POISSON_SHARES, keys * multiplier / 2.0**64)
+        offered = np.take_along_axis(bins, own_tried[node], axis=1)
+        cells = ((node[:, None] * n_tried + np.arange(n_tried)) * BINS + offered) * 2 + y[:, None]
+        counts.append(np.bincount(cells.ravel(), weights.repeat(n_tried), own_tried.size * BINS * 2))
+    return np.concatenate(counts)
+
+
+def _best_splits(counts: np.ndarray, tried: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each tree and node the split with the least Gini impurity, and the share of rises on either side of it."""
+    left = counts.reshape(*tried.shape, BINS, 2).cumsum(axis=3)
+    sides = np.stack([left, left[..., -1:, :] - left], axis=4)
+    sizes, rises = sides.sum(axis=5), sides[..., 1]
+    purity = (rises**2 / np.maximum(sizes, 1)).sum(axis=4)
+    # Cutting after the last bin leaves a node as it is, which is always allowed.
+    purity[..., :-1][sizes.min(axis=4)[..., :-1] < min_leaf_rows] = -1
+    choice, last_bin = np.divmod(purity.reshape(*tried.shape[:2], -1).argmax(axis=2), BINS)
+    chosen = *np.indices(choice.shape), choice
+    return tried[chosen] * BINS + last_bin, (rises / np.maximum(sizes, 1))[*chosen, last_bin]
+
+
+def _grown(train: DataFrame, tried: np.ndarray, min_leaf_rows: int) -> DataFrame:
+    """Each symbol's `splits` with one more level than its blocks carry, and the estimates in the new `leaves`."""
+
+    def count(block: dict) -> dict:
+        return {"symbol": [block["symbol"]], "splits": [block["splits"]], "counts": [_class_counts(block, tried)]}
+
+    def split(totals: dict) -> dict:
+        splits, leaves = _best_splits(totals["counts"], tried, min_leaf_rows)
+        deeper = np.append(totals["splits"], splits.T).astype(np.int32)
+        return {"symbol": [totals["symbol"]], "splits": [deeper], "leaves": [leaves.ravel()]}
+
+    counts = _map_rows(train, count, "symbol string, splits array<int>, counts array<double>")
+    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("counts")))).alias("counts")
+    totals = counts.groupBy("symbol", "splits").agg(summed)
+    return _map_rows(totals, split, "symbol string, splits array<int>, leaves array<double>")
+
+
+def _held_out_scores(blocks: DataFrame, n_features: int, forest: RandomForest) -> DataFrame:
+    def score(block: dict) -> dict:
+        leaves, y = block["leaves"].reshape(forest.trees, -1), np.frombuffer(block["y"], np.int8)
+        votes = np.take_along_axis(leaves, _descend(block, forest.trees)[1], axis=1)
+        return {"symbol": [block["symbol"]] * len(y), "y": y.astype(np.int32), "proba": sum(votes) / forest.trees}
+
+    planted = blocks.withColumn("splits", F.array().cast("array<int>"))
     for level in range(forest.depth):
-        shape = (2**level, n_tried, BINS)
-        tried = random.random((shape[0], n_features)).argsort(axis=1)[:, :n_tried]
-        offered = np.take_along_axis(bins, tried[node], axis=1)
-        cell = ((node[:, None] * n_tried + np.arange(n_tried)) * BINS + offered).ravel()
-        size, ups = (
-            np.bincount(cell, amount.repeat(n_tried), np.prod(shape)).reshape(shape).cumsum(axis=2)
-            for amount in (weight, weight * y)
-        )
-        other_size, other_ups = size[..., -1:] - size, ups[..., -1:] - ups
-        purity = ups**2 / np.maximum(size, 1) + other_ups**2 / np.maximum(other_size, 1)
-        # Cutting after the last bin leaves a node as it is, which is always allowed.
-        purity[..., :-1][np.minimum(size, other_size)[..., :-1] < forest.min_leaf_rows] = -1
-        choice, last_bin = np.divmod(purity.reshape(shape[0], -1).argmax(axis=1), BINS)
-        node = 2 * node + (offered[rows, choice[node]] > last_bin[node])
-    return np.bincount(node, weight * y)[node] / np.bincount(node, weight)[node]
-
-
-def _score_symbol(rows: pd.DataFrame, features: list[str], forest: RandomForest) -> pd.DataFrame:
-    """One symbol's test rows with `proba`. They go down the trees with the train rows but carry no weight."""
-    values, is_train = rows[features].to_numpy(), rows["is_train"].to_numpy()
-    edges = np.quantile(values[is_train], np.arange(1, BINS) / BINS, axis=0)
-    bins = np.column_stack([np.searchsorted(cuts, column).astype(np.int8) for cuts, column in zip(edges.T, values.T)])
-    random, train_rows = np.random.default_rng(SEED), np.flatnonzero(is_train)
-    votes = np.zeros(len(rows))
-    for _ in range(forest.trees):
-        bootstrap = np.bincount(random.choice(train_rows, len(train_rows)), minlength=len(rows)).astype(float)
-        votes += _tree_estimates(bins, rows["y"].to_numpy(), bootstrap, forest, random)
-    return rows.assign(proba=votes / forest.trees)[~is_train]
+        forests = _grown(planted.where("is_train"), _tried_features(forest, level, n_features), forest.min_leaf_rows)
+        planted = blocks.join(lookup_table(forests, row_weight=forest.trees * 2**level // 2), "symbol")
+    return _map_rows(planted.where("NOT is_train"), score, "symbol string, y int, proba double")
 
 
 def per_symbol_forests(
-    data: Holdout, forest: RandomForest = SYMBOL_FOREST, min_train_rows: int = MIN_TRAIN_ROWS
+    data: Holdout,
+    forest: RandomForest = SYMBOL_FOREST,
+    min_train_rows: int = MIN_TRAIN_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each symbol's held-out accuracy and AUC under its own forest, beside that of always guessing its usual class.
 
-    A symbol needs `min_train_rows` with both classes among them, and a held-out row.
+    A symbol needs `min_train_rows` with both classes among them, and a held-out row. `block_rows` affects speed only.
     """
     is_train = F.col("is_train")
     rows = data.rows.withColumn("is_train", F.col("ts") <= data.cutoff_column)
@@ -84,8 +179,8 @@ def per_symbol_forests(
         )
         .where((n_train >= min_train_rows) & n_up.between(1, n_train - 1) & (F.col("n_test") > 0))
     )
-    series = Series.of(rows.join(eligible, "symbol", "left_semi"), ["symbol"], "ts")
-    scored = materialize(_held_out_scores(series, data.features, forest))
+    blocks = materialize(_blocks(rows.join(eligible, "symbol"), data.features, block_rows))
+    scored = materialize(_held_out_scores(blocks, len(data.features), forest))
     report = (
         with_signal(scored, EVEN_ODDS)
         .join(eligible, "symbol")
@@ -93,15 +188,3 @@ def per_symbol_forests(
         .agg(share(F.col("y") == flag(2 * n_up > n_train)).alias("majority_accuracy"), accuracy().alias("accuracy"))
     )
     return report.join(roc_auc(scored, ["symbol"]).select("symbol", "roc_auc"), "symbol")
-
-
-def _held_out_scores(series: Series, features: list[str], forest: RandomForest) -> DataFrame:
-    def score_hot(symbol: str) -> DataFrame:
-        own = series.split.where(F.col("symbol") == symbol)
-        model = fit_direction_model(own.where("is_train"), features, forest)
-        return model.score(own.where("NOT is_train")).select("symbol", "y", "proba")
-
-    in_task = partial(_score_symbol, features=features, forest=forest)
-    ordinary = apply_per_series(series.without_hot_keys(), in_task, "symbol string, y int, proba double")
-    hot = run_concurrently(ordinary.sparkSession, (partial(score_hot, symbol) for (symbol,) in series.hot_keys()))
-    return reduce(lambda left, right: left.unionByName(right), hot, ordinary)

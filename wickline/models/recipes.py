@@ -11,9 +11,6 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import RobustScaler, StandardScaler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from wickline.models.direction import DRAW
 
 SEED = 42
 
@@ -22,34 +19,27 @@ SEED = 42
 class BoostedTrees:
     """Gradient-boosted trees over feature histograms. Depth 5 gives up to 32 leaves.
 
-    Boosting stops early once a tree lowers the loss on `validation_share` of the training rows by less than
-    `min_gain` of it. Set that share to 0 to learn from every row and always grow `max_trees`.
+    All `max_trees` are grown, each on every row. MLlib's early stopping is not used, as it has no patience: on
+    outcomes this noisy it would give up at the first unlucky tree.
     """
 
     min_leaf_rows: int = 100
     learning_rate: float = 0.1
     max_trees: int = 100
     depth: int = 5
-    bins: int = 64
-    validation_share: float = 0.1
-    min_gain: float = 1e-4
+    bins: int = 255
+    seed: int = SEED
 
     def __call__(self, rows: DataFrame) -> list[Transformer]:
-        marked = rows.withColumn("held_back", F.col(DRAW) < self.validation_share)
-        n_rows, n_held_back = marked.agg(F.count("*"), F.count_if("held_back")).first()
-        can_split = n_rows >= 2 * self.min_leaf_rows
         booster = GBTClassifier(
             stepSize=self.learning_rate,
-            maxIter=self.max_trees if can_split else 1,
+            maxIter=self.max_trees,
             maxDepth=self.depth,
             maxBins=self.bins,
             minInstancesPerNode=self.min_leaf_rows,
-            validationTol=self.min_gain,
-            seed=SEED,
+            seed=self.seed,
         )
-        if can_split and 0 < n_held_back < n_rows:
-            booster.setValidationIndicatorCol("held_back")
-        return [booster.fit(marked)]
+        return [booster.fit(rows)]
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,12 @@
 """A small convolutional network over sequences of recent bars, trained across the cluster.
 
-MLlib has no convolutional learner, so this uses local SGD (Stich, 2019): in each epoch every task improves a copy
-of the weights on its own rows, and an aggregation averages the copies. Only that one vector leaves the executors.
+MLlib has no convolutional learner, so this uses local SGD (Stich, 2019): in each epoch a fixed number of tasks each
+improve a copy of the weights on their own rows, and an aggregation averages the copies. Only that one vector leaves the
+executors. Rows are dealt and ordered by hashes of their keys, so the network does not depend on the cluster.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.candles import BAR_KEY
-from wickline.models.direction import training_layout
+from wickline.models.direction import DRAW, with_draw
 from wickline.models.recipes import SEED
 from wickline.operators.datasets import SEQUENCES, Holdout
 from wickline.operators.metrics import EVEN_ODDS, with_signal
@@ -23,7 +25,8 @@ FILTERS = 8
 KERNEL_BARS = 4
 # The filters' outputs are averaged over these numbers of most recent positions; None stands for all of them.
 POOLS = (1, 2, 8, None)
-BATCH_ROWS = 256
+COPIES = 8
+BATCH_ROWS = 32
 LEARNING_RATE = 0.05
 MOMENTUM = 0.9
 
@@ -94,13 +97,13 @@ def _packed(rows: DataFrame) -> DataFrame:
 def _epoch(packed: DataFrame, weights: np.ndarray, learning_rate: float) -> np.ndarray:
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, velocity, n_rows = weights.copy(), np.zeros_like(weights), 0
-        for batch in batches:
-            flat = np.frombuffer(b"".join(batch["inputs"].to_pylist()), np.float32)
-            inputs, y = flat.reshape(len(batch), -1, len(SEQUENCES)), batch["y"].to_numpy()
-            for rows in np.array_split(np.arange(len(batch)), max(len(batch) // BATCH_ROWS, 1)):
-                velocity = MOMENTUM * velocity + log_loss_gradient(own, inputs[rows], y[rows])
-                own -= learning_rate * velocity
-            n_rows += len(batch)
+        rows = (row for batch in batches for row in zip(batch["inputs"].to_pylist(), batch["y"].to_pylist()))
+        for step in batched(rows, BATCH_ROWS):
+            packed_inputs, y = zip(*step)
+            inputs = np.frombuffer(b"".join(packed_inputs), np.float32).reshape(len(step), -1, len(SEQUENCES))
+            velocity = MOMENTUM * velocity + log_loss_gradient(own, inputs, np.array(y)) * len(step) / BATCH_ROWS
+            own -= learning_rate * velocity
+            n_rows += len(step)
         yield pa.record_batch({"n_rows": [n_rows], "weights": [own.astype(float)]})
 
     copies = packed.select("inputs", "y").mapInArrow(improve, "n_rows bigint, weights array<double>")
@@ -109,13 +112,15 @@ def _epoch(packed: DataFrame, weights: np.ndarray, learning_rate: float) -> np.n
     return np.array([weight for _, weight in sorted(averaged.collect())], np.float32)
 
 
-def fit_sequence_model(train: DataFrame, epochs: int = 4) -> np.ndarray | None:
-    """The network's weights after `epochs` passes over stored `sequence_rows`. None if there are no rows."""
-    n_rows = train.count()
-    if not n_rows:
+def fit_sequence_model(train: DataFrame, epochs: int = 4, copies: int = COPIES) -> np.ndarray | None:
+    """The network's weights after `epochs` passes over stored `sequence_rows`. None if there are no rows.
+
+    `copies` is part of the model and also its number of tasks: choose about one for every million rows.
+    """
+    if train.isEmpty():
         return None
-    weights = initial_weights()
-    with cached(training_layout(_packed(train), n_rows)) as packed:
+    weights, copy = initial_weights(), F.pmod(F.hash(*BAR_KEY), F.lit(copies))
+    with cached(with_draw(_packed(train)).repartitionById(copies, copy).sortWithinPartitions(DRAW)) as packed:
         for epoch in range(epochs):
             weights = _epoch(packed, weights, LEARNING_RATE / (1 + epoch))
     return weights
@@ -132,9 +137,9 @@ def score_sequences(rows: DataFrame, weights: np.ndarray, threshold: float = EVE
     return with_signal(rows.mapInArrow(score, "symbol string, ts timestamp, y int, proba double"), threshold)
 
 
-def sequence_predictions(data: Holdout) -> DataFrame:
+def sequence_predictions(data: Holdout, copies: int = COPIES) -> DataFrame:
     """The held-out rows of a split of `sequence_rows`, scored by a network that was fitted on the rest."""
-    weights = fit_sequence_model(data.train)
+    weights = fit_sequence_model(data.train, copies=copies)
     if weights is None:
         return score_sequences(data.test.limit(0), initial_weights())
     return score_sequences(data.test, weights)

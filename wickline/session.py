@@ -29,6 +29,8 @@ SESSION_SETTINGS = {
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENCY_SETTING = "spark.wickline.concurrentFits"
 DEFAULT_CONCURRENCY = 8
+CONCURRENT_ROWS_SETTING = "spark.wickline.concurrentFitRows"
+DEFAULT_CONCURRENT_ROWS = 50_000_000
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,8 +53,13 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str | Stru
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema(schema)), schema)
 
 
-def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that one's short stages fill the gaps of another's."""
-    with ThreadPoolExecutor(int_setting(spark, CONCURRENCY_SETTING, DEFAULT_CONCURRENCY)) as pool:
+def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]], rows_each: int = 0) -> list[Result]:
+    """Submit independent Spark jobs side by side, so that one's short stages fill the gaps of another's.
+
+    If each keeps up to `rows_each` rows in memory, as a fit does, fewer run at once, down to one at a time.
+    """
+    affordable = int_setting(spark, CONCURRENT_ROWS_SETTING, DEFAULT_CONCURRENT_ROWS) // max(rows_each, 1)
+    at_once = min(int_setting(spark, CONCURRENCY_SETTING, DEFAULT_CONCURRENCY), max(affordable, 1))
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
