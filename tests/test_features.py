@@ -1,6 +1,8 @@
 """Features and labels on cases that were worked out by hand."""
 
 import math
+import statistics
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.support import at, bar, column, records, table
 from wickline.operators import features
-from wickline.operators.bars import bar_series, concat_bars, latest_bars
+from wickline.operators.bars import bar_series, concat_bars, latest_bars, overlay_bars
 from wickline.operators.datasets import full_holdout, lag_rows
 
 
@@ -67,6 +69,23 @@ def test_volume_statistics_of_a_ramp(spark):
     assert [row["rvol20"] for row in picked] == approx([None, None, None, 1.904762, 1.188119, 1.157025])
 
 
+def test_enormous_volumes_inside_the_frame_count_as_they_are(spark):
+    histories = {
+        "SPIKES": [100] * 18 + [2 * 10**17, 9 * 10**17],
+        "EXTREMES": [2**63 - 1, -(2**63), 7] * 20 + [2**63 - 1],
+        "LONG": [2**63 - 1] * 12_000 + [2**63 - 2],
+        "BORDER": [2**31 - 1, 2**31] * 15,
+    }
+    bars = [bar(row, symbol=name, volume=volume) for name, own in histories.items() for row, volume in enumerate(own)]
+    series = bar_series(table(spark, "bars", bars)).with_rolling(features.volume_zscore(), features.relative_volume())
+    for name, last in {row["symbol"]: row for row in records(series.rows(), "ts")}.items():
+        frame = [Fraction(volume) for volume in histories[name][-60:]]
+        mean, deviation = statistics.mean(frame), statistics.stdev(frame)
+        expected = [mean, deviation, (frame[-1] - mean) / deviation, frame[-1] / statistics.mean(frame[-20:])]
+        found = [last[statistic] for statistic in ("vol_mean", "vol_std", "vol_z", "rvol20")]
+        assert found == pytest.approx([float(value) for value in expected], rel=1e-12), name
+
+
 def test_an_enormous_volume_leaves_no_trace_once_it_has_left_the_frame(spark):
     bars = [bar(0, volume=2**63 - 1), *(bar(row, volume=10**15 + 1) for row in range(1, 62))]
     last = records(bar_series(table(spark, "bars", bars)).with_rolling(features.volume_zscore()).rows(), "ts")[-1]
@@ -106,6 +125,11 @@ def test_tables_of_differing_layouts_are_united_by_name(spark):
     assert [(row["close"], row["volume"]) for row in records(united)] == [(1.0, 5), (1.0, None)]
 
 
+def test_a_later_data_set_replaces_the_bars_of_an_earlier_one(spark):
+    first, second = table(spark, "bars", [bar(0, 1.0), bar(1, 1.0)]), table(spark, "bars", [bar(1, 2.0)]).drop("bar_id")
+    assert column(latest_bars(overlay_bars([first, second])), "close") == [1.0, 2.0]
+
+
 VALUES = st.tuples(st.none() | st.floats(0, 1e6), st.none() | st.integers(-1, 10**12))
 
 

@@ -1,6 +1,10 @@
 """Every kind of model finds a planted pattern in held-out time, without having seen that time."""
 
 import json
+import shutil
+import threading
+import time
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -8,19 +12,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, column, pairwise_auc, records, settings, side_by_side
-from wickline.models import sequence
+from tests.support import at, bar, column, pairwise_auc, records, settings, side_by_side, table
+from wickline.models import direction, sequence
 from wickline.models.diagnostics import permutation_importance
 from wickline.models.direction import DirectionModel, fit_direction_model
 from wickline.models.per_symbol import per_symbol_forests
 from wickline.models.recipes import BoostedTrees, Logistic, RandomForest
 from wickline.models.validation import holdout_predictions, walk_forward
-from wickline.operators.datasets import Holdout, lag_holdout
-from wickline.operators.series import SEGMENT_ROWS_SETTING
+from wickline.operators.datasets import Holdout, lag_holdout, sequence_rows
 from wickline.plans import chain, experiments
 from wickline.plans.scoring import score_bars
 from wickline.queries import live, modelling
 from wickline.queries.inputs import load_series
+from wickline.session import CONCURRENT_ROWS_SETTING, run_concurrently
+from wickline.sources.scratch import materialize
 from wickline.sources.tables import SCHEMAS, read_table
 from wickline.streaming.features import live_signals, read_signals
 from wickline.streaming.replay import replay
@@ -65,7 +70,29 @@ def test_the_lag_report_agrees_with_the_saved_predictions(spark, data, experimen
     assert (report["tp"], report["n_signals"]) == (signals["y"].sum(), len(signals))
     assert report["sum_fut_ret"] == pytest.approx(signals["fut_ret"].sum())
     assert report["roc_auc"] == pytest.approx(pairwise_auc(saved["y"], saved["proba"])) and report["roc_auc"] > 0.85
-    assert [json.loads(part.read_text()) for part in Path(folder, "metrics").glob("*.json")] == [report]
+    model = {"threshold": 0.5, "min_leaf_rows": 100, "learning_rate": 0.1, "depth": 5, "seed": 42}
+    stored = report | model | {"bins": 255, "max_trees": 100, "n_trees": 100}
+    assert [json.loads(part.read_text()) for part in Path(folder, "metrics").glob("*.json")] == [stored]
+
+
+def test_boosting_grows_all_its_trees_on_fine_bins(spark, experiment):
+    booster = DirectionModel.load(spark, experiment[0]).stages.stages[-1]
+    assert (booster.getNumTrees, booster.getMaxBins()) == (100, 255)
+
+
+def test_with_too_few_rows_to_split_boosting_finds_the_share_of_rises(spark):
+    rows = table(spark, "bars", [bar(row, volume=row) for row in range(100)])
+    model = fit_direction_model(rows.withColumn("y", F.expr("int(volume >= 10)")), ["volume"], BoostedTrees())
+    assert model.score(rows).first()["proba"] == pytest.approx(0.9, abs=1e-3)
+
+
+def test_a_rerun_without_train_rows_leaves_no_artifact_looking_current(spark, experiment, empty_dir, out):
+    shutil.copytree(experiment[0], out)
+    assert experiments.run_lag_experiment(read_table(spark, empty_dir, "bars"), out).count() == 0
+    for read in (DirectionModel.load, experiments.read_test_predictions):
+        with pytest.raises(ValueError, match="superseded"):
+            read(spark, out)
+    assert Path(out, "metrics/_SUPERSEDED.json").exists()
 
 
 def test_a_loaded_model_scores_stored_and_live_bars_as_it_did_before(spark, learnable_dir, experiment, out):
@@ -120,6 +147,7 @@ def test_held_out_predictions_beat_chance(started, query, label, proba, least_au
 @pytest.mark.parametrize(
     ("query", "n_rows", "holds"),
     [
+        (modelling.holdout_breakdown, 1 + 4 + 1 + 1, f"roc_auc > 0.8 and n_signals < n_rows <= {N_TEST}"),
         (modelling.walkforward_cv, 2, "hit_rate > 0.85"),
         (modelling.per_symbol_models, 3, "roc_auc > 0.8 and n_test == 200"),
         (modelling.permutation_importance, 20, "base_auc > 0.85 and (importance_rank == 1) == (feature == 'ret_lag1')"),
@@ -153,22 +181,29 @@ def test_the_gradient_of_the_sequence_network_matches_finite_differences():
     np.testing.assert_allclose(sequence.log_loss_gradient(weights, inputs, y), slopes, atol=1e-6)
 
 
-def test_each_eligible_symbol_gets_a_forest_of_its_own_however_large_it_is(spark, data):
+def test_the_sequence_network_depends_on_neither_the_layout_nor_the_batch_size(spark, learnable_dir):
+    rows = materialize(sequence_rows(load_series(spark, learnable_dir)))
+    with settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        elsewhere = sequence.fit_sequence_model(rows.repartition(5), epochs=1)
+    np.testing.assert_allclose(elsewhere, sequence.fit_sequence_model(rows, epochs=1), atol=1e-7)
+
+
+def test_a_symbol_gets_the_same_forest_however_it_is_split_and_whatever_else_is_there(data):
     def renamed(symbol: str, rows):
         return rows.withColumn("symbol", F.lit(symbol))
 
     own = data.rows.where(F.col("symbol") == "AAA")
-    apart = F.col("ts") - F.make_dt_interval(secs=F.length("symbol"))
+    hot = renamed("HOT", data.rows.withColumn("ts", F.col("ts") - F.make_dt_interval(secs=F.length("symbol"))))
     rows = (
         renamed("CONTRARY", own.withColumn("y", 1 - F.col("y")))
-        .union(renamed("HOT", data.rows.withColumn("ts", apart)))
+        .union(hot)
         .union(renamed("NEW", own.where(F.col("ts") > at("2024-03-12 14:00"))))
         .union(renamed("FALLING", own.withColumn("y", F.lit(0))))
     )
-    with settings(spark, {SEGMENT_ROWS_SETTING: 300}):
-        report = records(per_symbol_forests(Holdout.of(rows, data.features)), "symbol")
+    report = records(per_symbol_forests(replace(data, rows=rows), block_rows=100), "symbol")
     assert [(row["symbol"], row["n_train"]) for row in report] == [("CONTRARY", N_TRAIN // 3), ("HOT", N_TRAIN)]
     assert all(row["roc_auc"] > 0.8 and row["accuracy"] > 0.8 > 0.6 > row["majority_accuracy"] for row in report)
+    assert records(per_symbol_forests(replace(data, rows=hot))) == report[1:]
 
 
 def test_the_full_experiment_reports_the_mean_of_its_folds(spark, learnable_dir, out):
@@ -188,6 +223,28 @@ def test_a_fold_never_learns_from_its_test_days(data):
     assert fold["n_test"] == 3 * 399 and fold["hit_rate"] < 0.2
 
 
+def test_one_cached_layout_serves_all_folds(data, monkeypatch):
+    layouts, cached = [], direction.cached
+    monkeypatch.setattr(direction, "cached", lambda rows: layouts.append(rows) or cached(rows))
+    plans = []
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation"))
+        return FEW_TREES(rows)
+
+    assert walk_forward(data.rows, data.features, watched).count() == len(plans) == 2
+    assert len(layouts) == 1 and all("Repartition" not in above_cache for above_cache, _ in plans)
+
+
+def test_large_fits_run_one_at_a_time(spark):
+    def job() -> int:
+        time.sleep(0.05)
+        return threading.get_ident()
+
+    with settings(spark, {CONCURRENT_ROWS_SETTING: 100}):
+        assert [len(set(run_concurrently(spark, [job] * 4, n_rows))) for n_rows in (50, 500)] == [2, 1]
+
+
 def test_purged_folds_leave_out_the_rows_that_bridge_the_split(spark, learnable_dir):
     folds = records(modelling.purged_walkforward_cv(spark, learnable_dir, train_days=1), "fold")
     sizes = [[fold[f"n_{role}"] // 3 for role in ("train", "purged", "embargoed", "test")] for fold in folds]

@@ -55,6 +55,13 @@ def concat_bars(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def overlay_bars(tables: Sequence[DataFrame]) -> DataFrame:
+    """Several data sets as one table of deliveries, in which a bar of a later set replaces that of an earlier one."""
+    if len(tables) == 1:
+        return tables[0]
+    return concat_bars([latest_bars(bars).withColumn("bar_id", F.lit(number)) for number, bars in enumerate(tables)])
+
+
 def resample(series: Series, widths_minutes: Sequence[int] = (1, 5, 30)) -> DataFrame:
     """Regular candles of each width, with the number of bars behind each. Empty buckets give no candle."""
     buckets = [

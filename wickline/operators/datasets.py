@@ -15,7 +15,7 @@ from wickline.functions.clock import in_regular_hours, instant
 from wickline.operators import features
 from wickline.operators.bars import DELIVERY_COLUMNS
 from wickline.operators.features import DEFAULT_LAGS, LABELS, SEQUENCE_LENGTH
-from wickline.operators.liquidity import only_liquid
+from wickline.operators.liquidity import MIN_MEDIAN_VOLUME, MIN_PRICE, only_liquid
 from wickline.operators.series import Series
 from wickline.sources.scratch import materialize
 
@@ -42,11 +42,14 @@ def lag_rows(series: Series, lags: int = DEFAULT_LAGS, rth: bool = True) -> Data
     return lag_inputs(series, lags, rth).where(F.col("fut_ret").isNotNull())
 
 
-def full_rows(series: Series, lags: int = DEFAULT_LAGS) -> DataFrame:
+def full_rows(
+    series: Series, lags: int = DEFAULT_LAGS, min_median_volume: float = MIN_MEDIAN_VOLUME, min_price: float = MIN_PRICE
+) -> DataFrame:
     """The liquid symbols' bars at all hours with every feature and the label, less the rows that lack anything."""
     added = [*features.feature_table_names(lags), *LABELS]
     extra = [name for name in series.rows().columns if name.lower() not in (*BAR_COLUMNS, *DELIVERY_COLUMNS, *added)]
-    return features.with_all_features(only_liquid(series), lags).select(*BAR_COLUMNS, *extra, *added).dropna()
+    liquid = only_liquid(series, min_median_volume, min_price)
+    return features.with_all_features(liquid, lags).select(*BAR_COLUMNS, *extra, *added).dropna()
 
 
 def sequence_rows(series: Series, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -123,14 +126,18 @@ def lag_holdout(
     return Holdout.of(lag_rows(series, lags, rth).drop("next_ts"), features.lag_names_by_family(lags), test_days)
 
 
-def lag_holdouts(series: Series, lag_counts: Sequence[int], rth: bool) -> dict[int, Holdout]:
-    """The `lag_holdout` of each lag count. All are cut from one stored table, as fewer lags are a part of more."""
-    stored = materialize(_lagged(series, max(lag_counts), rth).drop("next_ts").dropna(subset="fut_ret"))
-    names = {lags: features.lag_names_by_family(lags) for lags in lag_counts}
-    return {lags: Holdout.of_stored(stored.dropna(subset=needed), needed) for lags, needed in names.items()}
+def labelled_lags(series: Series, lags: int, rth: bool) -> DataFrame:
+    """The labelled bars with whichever of `lags` lags they have. The `lag_rows` of fewer lags are a part of these."""
+    return _lagged(series, lags, rth).drop("next_ts").dropna(subset="fut_ret")
 
 
-def full_holdout(series: Series, lags: int = DEFAULT_LAGS, test_days: float = DEFAULT_TEST_DAYS) -> Holdout:
+def full_holdout(
+    series: Series,
+    lags: int = DEFAULT_LAGS,
+    test_days: float = DEFAULT_TEST_DAYS,
+    min_median_volume: float = MIN_MEDIAN_VOLUME,
+    min_price: float = MIN_PRICE,
+) -> Holdout:
     """The full experiment's data: `full_rows`, with the raw values and any extra numbers as features too."""
-    rows = full_rows(series, lags)
+    rows = full_rows(series, lags, min_median_volume, min_price)
     return Holdout.of(rows, numeric_inputs(rows), test_days)

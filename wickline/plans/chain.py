@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from wickline.operators.bars import LOOKBACK_DAYS
 from wickline.plans import acquire
-from wickline.plans.experiments import LagSettings, fit_lag_model, save_lag_results
+from wickline.plans.experiments import LAG_ARTIFACTS, LagSettings, fit_lag_model, save_lag_results
 from wickline.session import small_table
 from wickline.sources.feeds import latest_fetch
-from wickline.sources.files import Journal
+from wickline.sources.files import Journal, supersede
 from wickline.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -72,6 +72,7 @@ def run_chain(
         return {"n_collected": acquire.collect_bars(feeds, universe, out_dir, end, days, with_origin=True).count()}
 
     def experiment(figures: dict) -> dict:
+        supersede(spark, out_dir, *LAG_ARTIFACTS)
         if not figures["n_collected"]:
             return {}
         bars = materialize(latest_fetch(acquire.read_collected_bars(spark, out_dir, with_origin=True)))

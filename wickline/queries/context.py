@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.candles import has_key
 from wickline.operators import market, news, peers
+from wickline.operators.bars import bar_series, bar_times
 from wickline.queries.inputs import load_series
 from wickline.sources.tables import read_table
 
@@ -37,6 +38,13 @@ def top_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.top_peers(*_returns_and_profiles(spark, data_dir))
 
 
+def peer_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each bar, the five-minute returns of its symbol's three closest peers, as chosen from earlier days only."""
+    bars, profiles = read_table(spark, data_dir, "bars"), read_table(spark, data_dir, "symbol_profiles")
+    series = bar_series(bars)
+    return peers.peer_returns(series, market.minute_returns(series), profiles, at=bar_times(bars))
+
+
 def peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of symbols that move together, directly or through a chain of correlated peers."""
     symbols = read_table(spark, data_dir, "bars").where(has_key()).select("symbol").distinct()

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.models import calibration
-from wickline.operators import metrics, trading
+from wickline.operators import exits, metrics, trading
 from wickline.operators.liquidity import estimated_spreads
 from wickline.plans import corrections
 from wickline.queries.inputs import load_scored, load_series
 from wickline.sources.scratch import scratch_path
+from wickline.sources.tables import read_table
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,11 @@ def volume_spike_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.volume_spike_signal(load_series(spark, data_dir))
 
 
+def exit_rule_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that volume spikes lead to under a stop-loss, a take-profit, a time exit and sizing after losses."""
+    return exits.rule_trades(load_series(spark, data_dir), read_table(spark, data_dir, "market_days"))
+
+
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's probabilities match how often prices really rose."""
     return metrics.calibration_table(load_scored(spark, data_dir))

@@ -46,6 +46,19 @@ def lag_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.write_test_predictions(model, data, scratch_path(spark, "experiment"))
 
 
+def holdout_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the lag model works: its held-out results by time of day, volatility regime and announcement blackout."""
+    bars, out_dir = _checked_bars(spark, data_dir), scratch_path(spark, "experiment")
+    experiments.write_test_predictions(*experiments.fit_lag_model(bars), out_dir)
+    return experiments.run_breakdown(out_dir, bars, read_table(spark, data_dir, "econ_releases"), out_dir)
+
+
+def context_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full model's scores on the last day, without and with the market context."""
+    tables = (read_table(spark, data_dir, name) for name in ("symbol_profiles", "market_days"))
+    return experiments.run_context_experiment(_checked_bars(spark, data_dir), *tables, scratch_path(spark, "context"))
+
+
 def full_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of the full experiment: scores on the last day, and the mean hit rate walking forward."""
     return experiments.run_full_experiment(_checked_bars(spark, data_dir), scratch_path(spark, "experiment"))

@@ -1,7 +1,7 @@
 """Plain SQL definitions of the queries, in DuckDB's dialect, over views that are named like the input tables.
 
 They state what each query returns in the most direct way, with no thought for scale, and the tests hold the Spark
-jobs to them. A first line `-- uses: a, b` names the definitions in `shared/` that a file builds on.
+jobs to them. A first line `-- uses: a, b` names the queries, or definitions in `shared/`, that a file builds on.
 """
 
 from importlib.resources import files
@@ -33,6 +33,6 @@ def _shared_definitions(text: str) -> dict[str, str]:
     found: dict[str, str] = {}
     if text.startswith(_USES):
         for name in text.splitlines()[0].removeprefix(_USES).replace(",", " ").split():
-            body = (_FOLDER / "shared" / f"{name}.sql").read_text()
+            body = ((_FOLDER if name in names() else _FOLDER / "shared") / f"{name}.sql").read_text()
             found |= _shared_definitions(body) | {name: body}
     return found
