@@ -2,7 +2,7 @@
 
 The lexicon is learned from labelled documents, so it needs no word list for any language. A hit counts as much as its
 term can be trusted at that edit distance, times a factor for its context: less where it is quoted or reported, more
-where it addresses someone. A logistic curve turns the amount and density of that evidence into a probability.
+where it addresses someone. A logistic curve turns the strongest hit and the density of all into a probability.
 """
 
 import math
@@ -42,12 +42,12 @@ ADDRESSING_WORDS = tuple("you your yourself du dich dein tu toi vous tú eres us
 # taken to be this many times as common in toxic documents as in others.
 _TERM_PRIOR, _MISSPELLING_PRIOR, _LIFT = -7.0, 2.0, 50.0
 _LEAST_LOG_ODDS = -4.0
-# The curve that holds without labels, and that fitting is drawn towards: intercept, amount and density.
+# The curve that holds without labels, and that fitting is drawn towards: intercept, strongest hit and density.
 _PRIOR_CURVE = np.array([-5.0, 1.0, 4.0])
 # Characters that stand in for a letter inside a word.
 _MASKS = "*@$!#"
 _QUOTATION = re.compile(r'"[^"\n]{1,400}"|[“„][^“”„\n]{1,400}[”“]|«[^«»\n]{1,400}»|^>.*', re.MULTILINE)
-_HITS = "struct<n_words: bigint, hits: array<struct<cell: bigint, mass: double, n_forms: bigint>>>"
+_HITS = "struct<n_words: bigint, hits: array<struct<cell: bigint, mass: double, peak: double, n_forms: bigint>>>"
 
 
 def _words(texts: Sequence[str]) -> tuple[Block, Words]:
@@ -116,9 +116,9 @@ def find_hits(texts: list[bytes], lexicon: Lexicon, context: Context) -> Hits:
     return Hits(words.counts, text_of[hits], cells, hashes[hits], context.factors(hits, is_quoted, hashes, text_of))
 
 
-def _curve_inputs(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """A constant, the amount of evidence, and its density per hundred words, which is damped in short texts."""
-    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.sqrt(100 * evidence / (n_words + 100))])
+def _curve_inputs(n_words: np.ndarray, strongest: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """A constant, the strongest hit, and the total per hundred words, damped in short texts. None grows with length."""
+    return np.column_stack([np.ones(len(n_words)), strongest, np.sqrt(100 * total / (n_words + 100))])
 
 
 @dataclass(frozen=True)
@@ -133,8 +133,10 @@ class ToxicityModel:
     def probability(self, texts: list[bytes]) -> np.ndarray:
         """The probability that each text of a block is toxic."""
         hits = find_hits(texts, self.lexicon, self.context)
-        evidence = np.bincount(hits.texts, self.trust[hits.cells] * hits.factors, len(texts))
-        return sigmoid((_curve_inputs(evidence, hits.n_words) * self.curve).sum(axis=1))
+        weights, strongest = self.trust[hits.cells] * hits.factors, np.zeros(len(texts))
+        np.maximum.at(strongest, hits.texts, weights)
+        inputs = _curve_inputs(hits.n_words, strongest, np.bincount(hits.texts, weights, len(texts)))
+        return sigmoid((inputs * self.curve).sum(axis=1))
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a text is toxic. It depends on that text alone; null and empty ones have no hits."""
@@ -185,14 +187,15 @@ def _learned_terms(sample: DataFrame, max_terms: int) -> tuple[list[str], _Odds]
 
 
 def _document_hits(sample: DataFrame, lexicon: Lexicon, context: Context) -> DataFrame:
-    """One row per document and `cell`, null without hits: the summed factors as `mass`, and the distinct words."""
+    """One row per document and `cell`, null without hits: its factors' sum and peak, and its distinct words."""
 
     def summed(texts: list[bytes]) -> pa.Array:
         hits = find_hits(texts, lexicon, context)
         keys, key_of = np.unique(hits.texts << 32 | hits.cells, return_inverse=True)
-        masses = np.bincount(key_of, hits.factors).astype(float)
+        masses, peaks = np.bincount(key_of, hits.factors).astype(float), np.zeros(len(keys))
+        np.maximum.at(peaks, key_of, hits.factors)
         n_forms = np.bincount(np.unique(np.column_stack([key_of, hits.forms.view(np.int64)]), axis=0)[:, 0])
-        cells = pa.StructArray.from_arrays([keys & 0xFFFFFFFF, masses, n_forms], ["cell", "mass", "n_forms"])
+        cells = pa.StructArray.from_arrays([keys % 2**32, masses, peaks, n_forms], ["cell", "mass", "peak", "n_forms"])
         lists = pa.ListArray.from_arrays(offsets(np.bincount(keys >> 32, minlength=len(texts))), cells)
         return pa.StructArray.from_arrays([hits.n_words, lists], ["n_words", "hits"])
 
@@ -257,8 +260,12 @@ def fit_toxicity_model(
     table[:, 0] = np.where(np.arange(len(table)) < len(known), 1.0, np.nan_to_num(table[:, 0]))
     table = np.where(np.isnan(table), table[:, :1] * sigmoid(_MISSPELLING_PRIOR), table)
 
-    own_part = F.col("n_forms") * odds.of(F.col("label"), 1 - F.col("label"))
-    evidence = F.coalesce(F.sum(F.col("mass") * trust(own_part)), F.lit(0.0))
-    judged = hits.join(cells, "cell", "left").groupBy("doc_id", "label", "weight", "n_words").agg(evidence)
-    _, marks, weights, n_words, amounts = (column.to_numpy() for column in judged.toArrow().sort_by("doc_id").columns)
-    return ToxicityModel(lexicon, table.ravel(), context, _fit_curve(_curve_inputs(amounts, n_words), marks, weights))
+    by_others = trust(F.col("n_forms") * odds.of(F.col("label"), 1 - F.col("label")))
+    judged = (
+        hits.join(cells, "cell", "left")
+        .groupBy("doc_id", "label", "weight", "n_words")
+        .agg(F.max(F.col("peak") * by_others).alias("strongest"), F.sum(F.col("mass") * by_others).alias("total"))
+        .fillna(0.0)
+    )
+    _, marks, weights, *evidence = (column.to_numpy() for column in judged.toArrow().sort_by("doc_id").columns)
+    return ToxicityModel(lexicon, table.ravel(), context, _fit_curve(_curve_inputs(*evidence), marks, weights))
