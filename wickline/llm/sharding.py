@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.lookups import broadcast_if_small, lookup_table, with_rank_in
 from wickline.session import SHUFFLE_PARTITIONS, int_setting
-from wickline.sources.scratch import materialize
+from wickline.sources.scratch import materialize, materialize_in_place_of
 
 log = logging.getLogger(__name__)
 
@@ -103,22 +103,21 @@ def _requests(edges: DataFrame, placed: DataFrame, closed: set[int], sweep: int)
     """
     lookup, count = broadcast_if_small(placed), F.col("count")
     at_home = F.col("target") == F.col("shard")
-    option = F.struct(count, F.xxhash64("doc_id", "target", F.lit(sweep)).alias("draw"), "target")
+    option = F.struct(count, F.xxhash64("doc_id", "target", F.lit(sweep)).alias("draw"), "target", "crowd")
     gain = F.col("best.count") - F.coalesce("n_at_home", F.lit(0))
     resolve = F.struct((gain / F.col("degree")).alias("share"), (-F.col("degree")).alias("ease"), "best.draw")
     wishes = materialize(
-        edges.join(lookup.select(F.col("doc_id").alias("other"), F.col("shard").alias("target")), "other")
+        edges.join(lookup.select("doc_id", "shard", "degree").toDF("other", "target", "crowd"), "other")
         .groupBy("doc_id", "target")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("crowd").alias("crowd"))
         .join(lookup, "doc_id")
         .groupBy(*placed.columns)
         .agg(
             F.max(F.when(~at_home & ~F.col("target").isin(closed), option)).alias("best"),
             F.max(F.when(at_home, count)).alias("n_at_home"),
-            F.sum(count).alias("degree"),
         )
         .where(gain > 0)
-        .select(*placed.columns, "best.target", gain.alias("gain"), resolve.alias("resolve"))
+        .select(*placed.columns, "best.target", "best.crowd", gain.alias("gain"), resolve.alias("resolve"))
     )
 
     def worth(shard: str) -> Column:
@@ -132,14 +131,18 @@ def _requests(edges: DataFrame, placed: DataFrame, closed: set[int], sweep: int)
         .groupBy("doc_id")
         .agg(F.sum(worth("near.target") - worth("near.shard")).alias("correction"))
     )
-    corrected = (F.col("gain") + F.coalesce("correction", F.lit(0))).alias("gain")
-    return wishes.join(corrections, "doc_id", "left").select(*placed.columns, "target", corrected).where("gain > 0")
+    corrected = F.col("gain") + F.zeroifnull("correction")
+    return wishes.drop("resolve").join(corrections, "doc_id", "left").withColumn("gain", corrected).where("gain > 0")
 
 
 def _priority(n_shards: int, sweep: int) -> Column:
-    """Orders requests by their gain per byte, in groups of one origin that are few in all yet cut any crowd small."""
+    """Orders requests in groups of one origin, which are few in all and yet cut any mass of equal requests small.
+
+    More gain per byte comes first, divided by the links of the neighbour to be joined. Small groups are thus completed
+    before a huge one, which has to be split anyway, takes up the room.
+    """
     n_groups = max(_REQUEST_GROUPS // (_GAIN_CLASSES * n_shards**2), 1)
-    gain_class = F.floor(F.log2(F.col("gain") / F.col("size"))) + _GAIN_CLASSES - 4
+    gain_class = F.floor(F.log(4.0, F.col("gain") / F.col("size") / F.col("crowd"))) + _GAIN_CLASSES - 2
     gain_class = F.greatest(F.least(gain_class, F.lit(_GAIN_CLASSES - 1)), F.lit(0))
     group = F.pmod(F.xxhash64("doc_id", F.lit(sweep)), F.lit(n_groups))
     return (gain_class * n_groups + group) * n_shards + F.col("shard")
@@ -183,7 +186,8 @@ def _propagated(
         if gain:
             granted = requests.where(F.col("priority") > F.get(F.lit(refused), F.col("target")))
             moved = placed.join(granted.select("doc_id", "target"), "doc_id", "left")
-            placed = materialize(moved.select("doc_id", "size", F.coalesce("target", "shard").alias("shard")))
+            shard = F.coalesce("target", "shard").alias("shard")
+            placed = materialize_in_place_of(placed, moved.select("doc_id", "degree", "size", shard))
         n_idle = n_idle + 1 if gain <= negligible else 0
         if n_idle == 2 or not (groups or closed):
             break
@@ -213,11 +217,12 @@ def assign_shards(
         ends = ends.join(rows.select(F.col("doc_id").alias(end)), end, "left_semi")
     edges = materialize(ends.select("doc_id", "other").union(ends.select("other", "doc_id")).distinct())
 
-    linked = materialize(rows.join(edges, "doc_id", "left_semi").groupBy("doc_id").agg(F.sum("size").alias("size")))
+    degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
+    linked = materialize(rows.join(degrees, "doc_id").groupBy("doc_id", "degree").agg(F.sum("size").alias("size")))
     capacity = math.ceil((1 + slack) * (rows.agg(F.sum("size")).first()[0] or 0) / n_shards)
     placed, loads = _propagated(edges, materialize(_levelled(linked, [0] * n_shards)), n_shards, capacity, max_sweeps)
 
-    marked = materialize(rows.join(broadcast_if_small(placed.drop("size")), "doc_id", "left"))
+    marked = materialize(rows.join(broadcast_if_small(placed.select("doc_id", "shard")), "doc_id", "left"))
     loose = _levelled(marked.where(F.isnull("shard")).drop("shard"), loads)
     everything = materialize(marked.dropna(subset="shard").unionByName(loose))
     slotted = _with_offset(everything, ["shard"], _hashed_lot(rows), F.lit(1))
