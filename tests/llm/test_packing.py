@@ -87,7 +87,8 @@ def test_sequences_give_back_every_document(spark, monkeypatch):
             assert (piece["start"], piece["doc_tokens"]) == (len(ids), len(expected))
             ids += numbers(sequences[piece["sequence_id"]]["ids"])[piece["offset"] :][: piece["length"]]
         assert ids == expected
-    assert all(numbers(row["ids"])[row["n_tokens"] :] == [7] * (256 - row["n_tokens"]) for row in sequences.values())
+    for n_tokens, ids in ((row["n_tokens"], numbers(row["ids"])) for row in sequences.values()):
+        assert ids[n_tokens:] == ([] if n_tokens.bit_count() == 1 else [7] * (256 - n_tokens))
     assert sum(row["n_tokens"] for row in sequences.values()) > 0.98 * 256 * len(sequences)
 
 
@@ -96,4 +97,5 @@ def test_odd_rows_are_all_packed_in_whatever_order_they_come(spark):
     forwards, backwards = (records(pack_documents(documents(spark, given, 1))) for given in (rows, rows[::-1]))
     assert forwards == backwards
     assert sorted(piece["length"] for piece in forwards) == [1, 1, 1, 1, 3, 3, 3, 3]
+    assert len(numbers(training_sequences(pack_documents(documents(spark, rows, 1))).first()["ids"])) == 16
     assert pack_documents(documents(spark, [])).count() == 0

@@ -1,6 +1,7 @@
 """Preparing a text corpus for training language models: filters, scans, deduplication, search, sharding and packing.
 
 Operators take a table of documents with a whole-number `doc_id` and a `text`, and read no other column unless they
-are told to, so further columns may have any name. A null text counts as an empty one. Texts are always read whole,
-and a task's memory follows its longest text. The rest of the library does not depend on this subpackage.
+are told to, so further columns may have any name. A null text counts as an empty one, and an empty table gives an empty
+result. Texts of any length are read whole, so a task's memory follows its longest one. Each operator says what it does
+with null ids, ties and repeated rows. The rest of the library does not depend on this subpackage.
 """

@@ -6,11 +6,10 @@ shared span that is a window long. Each hit is then extended to the windows arou
 word. No hash collision can therefore reach the result, and a common phrase never pairs documents with items.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +27,9 @@ FILTER_CELLS = (2**16, 2**22)
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _FIELDS = "n_words bigint, length int, fingerprint bigint, position bigint, context array<string>"
 
+# Says which fingerprints to keep, given also their window length and the number of words in each one's text.
+Sieve = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
+
 
 def winnow(hashes: np.ndarray, texts: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The fingerprints of hashed words, each with the first window that it stands for and the number of those.
@@ -52,24 +54,25 @@ def _word_lists(block: Block, words: Words, firsts: np.ndarray, lengths: np.ndar
     return pa.ListArray.from_arrays(offsets(lengths), words_and_gaps.take(2 * ranges(firsts, lengths)))
 
 
-def _may_hold(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    hashes = fingerprints.view(np.int64)
-    cell = cells[(hashes >> 12) & (len(cells) - 1)]
-    return ((cell >> (hashes & 63)) & (cell >> ((hashes >> 6) & 63)) & 1).astype(bool)
+def _bloom_filter(fingerprints: DataFrame, n_fingerprints: int) -> Sieve:
+    """Passes all of `fingerprints` and few others. Overfilling the largest filter only sends more rows to the join."""
+    n_cells = int(np.clip(2 ** n_fingerprints.bit_length(), *FILTER_CELLS))
+    bits = F.expr("shiftleft(1L, int(fingerprint & 63)) | shiftleft(1L, int(shiftright(fingerprint, 6) & 63))")
+    filled = fingerprints.groupBy(F.shiftright("fingerprint", 12).bitwiseAND(n_cells - 1)).agg(F.bit_or(bits))
+    cells = np.zeros(n_cells, np.int64)
+    cells.put(*(column.to_numpy() for column in filled.toArrow().columns))
+    shared = fingerprints.sparkSession.sparkContext.broadcast(cells)
 
+    def may_hold(prints: np.ndarray, *_: object) -> np.ndarray:
+        hashes = prints.view(np.int64)
+        cell = shared.value[(hashes >> 12) & (n_cells - 1)]
+        return ((cell >> (hashes & 63)) & (cell >> ((hashes >> 6) & 63)) & 1).astype(bool)
 
-def _bloom_filter(fingerprints: DataFrame, n_fingerprints: int) -> Broadcast:
-    """Cells for `_may_hold`. A benchmark that fills the largest filter only sends more rows on to the join."""
-    cells = np.zeros(np.clip(2 ** n_fingerprints.bit_length(), *FILTER_CELLS), np.int64)
-    bits = F.expr("shiftleft(1L, int(fingerprint & 63)) | shiftleft(1L, int(shiftright(fingerprint, 6) & 63))")
-    cell = F.shiftright("fingerprint", 12).bitwiseAND(len(cells) - 1)
-    places, values = fingerprints.groupBy(cell).agg(F.bit_or(bits)).toArrow().columns
-    cells[places.to_numpy()] = values.to_numpy()
-    return fingerprints.sparkSession.sparkContext.broadcast(cells)
+    return may_hold
 
 
-def _fingerprints(texts: DataFrame, lengths: Sequence[int], gram: int, wanted: Broadcast | None = None) -> DataFrame:
-    """Winnow a table of an id and a text, once for each window length, and keep what the filter `wanted` may hold.
+def _fingerprints(texts: DataFrame, lengths: Sequence[int], gram: int, sieve: Sieve) -> DataFrame:
+    """Winnow a table of an id and a text, once for each window length, and keep what passes the `sieve`.
 
     `context` holds the words of all windows that a fingerprint stands for, from `position` on. Each text also gets a
     row without a fingerprint, so that the same scan tells every text's `n_words`.
@@ -84,9 +87,8 @@ def _fingerprints(texts: DataFrame, lengths: Sequence[int], gram: int, wanted: B
         found = []
         for length in lengths:
             prints, starts, n_windows = winnow(hashes, text_of, length, gram)
-            if wanted is not None:
-                kept = _may_hold(wanted.value, prints)
-                prints, starts, n_windows = prints[kept], starts[kept], n_windows[kept]
+            kept = sieve(prints, length, words.counts[text_of[starts]])
+            prints, starts, n_windows = prints[kept], starts[kept], n_windows[kept]
             columns = dict(zip(sizes.column_names, sizes.take(text_of[starts]).columns)) | {
                 "length": np.full(len(starts), length, np.int32),
                 "fingerprint": prints.view(np.int64),
@@ -133,8 +135,12 @@ def benchmark_overlap(
     """
     if min(window, gram) < 1:
         raise ValueError("Windows and k-grams need at least one word")
-    items = _fingerprints(benchmark.select("item_id", "text"), range(1, window + 1), gram)
-    items = materialize(items.where(F.col("length") == F.least("n_words", F.lit(window))))
+
+    def of_own_length(_: np.ndarray, length: int, n_words: np.ndarray) -> np.ndarray:
+        return np.minimum(n_words, window) == length
+
+    items = _fingerprints(benchmark.select("item_id", "text"), range(1, window + 1), gram, of_own_length)
+    items = materialize(items.dropna(subset="fingerprint"))
     n_fingerprints, lengths = items.agg(F.count("*"), F.collect_set("length")).first()
     wanted = _bloom_filter(items, n_fingerprints)
     scanned = materialize(_fingerprints(docs.select(document_key(), "text"), lengths or [window], gram, wanted))

@@ -187,9 +187,13 @@ def pack_documents(
 
 
 def training_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
-    """Join the pieces of `pack_documents`: `sequence_id`, `n_tokens`, the pieces' `offsets`, and the padded `ids`."""
+    """Join the pieces of `pack_documents`: `sequence_id`, `n_tokens`, the pieces' `offsets`, and all their `ids`.
+
+    The ids are padded to `capacity`, unless their number is a power of two and so a usable length as it is.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate(in_order["ids"], F.lit(b""), lambda joined, more: F.concat(joined, more))
-    padded = F.rpad(ids, capacity * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    length = F.when(F.bit_count(F.sum("length")) == 1, F.sum("length")).otherwise(capacity).cast("int")
+    padded = F.rpad(ids, length * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
     columns = F.sum("length").alias("n_tokens"), in_order["offset"].alias("offsets"), padded.alias("ids")
     return pieces.groupBy("sequence_id").agg(*columns)
