@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,10 +12,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 from wickline.operators.lookups import BROADCAST_SETTING
 from wickline.operators.series import SEGMENT_ROWS_SETTING
+from wickline.plans import experiments
 from wickline.session import small_table
 from wickline.sources.tables import SCHEMAS
 
@@ -53,6 +56,15 @@ def settings(spark, values: dict):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def short_boosting(n_trees: int = 10) -> Iterator[None]:
+    """Makes the experiments grow few trees, for tests of what surrounds a fit. Each tree takes several Spark jobs."""
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("LAG_TREES", "FULL_TREES"):
+            patch.setattr(experiments, name, replace(getattr(experiments, name), max_trees=n_trees))
+        yield
+
+
 def side_by_side(request, parameter: str, run: Callable) -> Iterator[dict[object, Future]]:
     """For a fixture: starts `run` on the `parameter` of every selected test that uses it.
 

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bar, column, pairwise_auc, records, settings, side_by_side, table
+from tests.support import at, bar, column, pairwise_auc, records, settings, short_boosting, side_by_side, table
 from wickline.models import direction, sequence
 from wickline.models.diagnostics import permutation_importance
 from wickline.models.direction import DirectionModel, fit_direction_model
@@ -60,6 +60,12 @@ def experiment(spark, learnable_dir, tmp_path_factory) -> tuple[str, dict]:
     return folder, report
 
 
+@pytest.fixture(scope="module", autouse=True)
+def after_one_full_fit(experiment):
+    with short_boosting():
+        yield
+
+
 def test_the_lag_report_agrees_with_the_saved_predictions(spark, data, experiment):
     folder, report = experiment
     saved = frame(experiments.read_test_predictions(spark, folder))
