@@ -1,6 +1,7 @@
 """Turning texts into the token ids of a `tokenizers` vocabulary, as little-endian unsigned 32-bit numbers."""
 
 import os
+import re
 import struct
 from collections.abc import Callable
 from pathlib import Path
@@ -14,7 +15,12 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 32
 
-_PROBE = "One two  three,\tfour's\n\nFIVE 67 (é) \u0301x.\r\n".encode()
+_PROBE = "One two  three,\tfour's\n\nFIVE 67 (é) \u0301x. Ærøskøbing, þíþ.,\r\n".encode()
+# Most words: Latin-1 letters in lower case, and perhaps full stops and commas.
+_PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]*)")
+# Byte-level vocabularies spell the bytes that have no visible character with the characters from 256 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_SPELLING = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 
 
 def default_vocabulary() -> str:
@@ -24,11 +30,16 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder(dict):
     """The tokenizer with the given JSON definition.
 
-    Vocabularies that mark word ends and drop white space encode each word by itself. With those, the encoder is a
-    cache from words to their ids, which saves most of the work. Others get each text whole.
+    Lower-case vocabularies that mark word ends and drop white space encode each word by itself. With those, the
+    encoder is a cache from words to their ids, and hands new plain words straight to the tokenizer's model, which
+    together saves nine tenths of the work. A probe text decides whether that holds; if not, texts are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -36,15 +47,22 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._is_wordwise = marks_word_ends and self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
+        self._model = self._tokenizer.model
+        self._is_wordwise = bool(getattr(self._model, "end_of_word_suffix", None))
+        self._is_wordwise &= self.encode(_PROBE) == self._whole(_PROBE)
 
     def _whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._whole(word)
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace").lower())
+        if not plain:
+            ids = self._whole(word)
+        elif (letters := plain[1].encode()) != word:
+            ids = self[letters] + self[plain[2].encode()]
+        else:
+            spelling = plain[1] if word.isascii() else word.decode("latin-1").translate(_BYTE_SPELLING)
+            ids = _packed([token.id for token in self._model.tokenize(spelling)])
         if len(self) < CACHED_WORDS and len(word) <= CACHED_WORD_BYTES:
             self[word] = ids
         return ids
