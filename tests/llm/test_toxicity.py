@@ -95,6 +95,12 @@ def test_texts_are_scored_whole_and_by_themselves(spark, model):
     assert [found[5]] == scores(spark, model, ["grobnik"])
 
 
+def test_the_other_words_of_a_much_copied_toxic_text_stay_innocent(spark, corpus):
+    copies = [f"{corpus[0][0]} grobnik teapot {number}" for number in range(200)]
+    fitted = fit_toxicity_model(documents(spark, corpus[0] + copies), marks(spark, "toxic", corpus[1] + [1] * 200))
+    assert [score >= THRESHOLD for score in scores(spark, fitted, ["you teapot", "you grobnik"])] == [False, True]
+
+
 @pytest.mark.parametrize("known", [[], ["Grobnik"]])
 def test_without_labels_only_known_terms_count(spark, known):
     fitted = fit_toxicity_model(documents(spark, []), marks(spark, "toxic", []), known_terms=known)

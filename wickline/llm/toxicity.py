@@ -42,6 +42,7 @@ ADDRESSING_WORDS = tuple("you your yourself du dich dein tu toi vous tú eres us
 # taken to be this many times as common in toxic documents as in others.
 _TERM_PRIOR, _MISSPELLING_PRIOR, _LIFT = -7.0, 2.0, 50.0
 _LEAST_LOG_ODDS = -4.0
+_SKETCH_WORDS = 6
 # The curve that holds without labels, and that fitting is drawn towards: intercept, strongest hit and density.
 _PRIOR_CURVE = np.array([-5.0, 1.0, 4.0])
 # Characters that stand in for a letter inside a word.
@@ -157,6 +158,21 @@ def _class_counts(n_forms: Column | int) -> tuple[Column, Column]:
     return F.sum(n_forms * F.col("label")).alias("n_toxic"), F.sum(n_forms * (1 - F.col("label"))).alias("n_clean")
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Drop the documents whose min-hash sketch differs from an earlier one's in at most one word.
+
+    Otherwise every word of a much-copied text would seem to mark its label.
+    """
+    hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
+    sketched = sample.select("doc_id", "label", F.slice(F.sort_array(hashes), 1, _SKETCH_WORDS).alias("sketch"))
+    less_one = F.transform("sketch", lambda word: F.array_remove("sketch", word))
+    parts = F.when(F.size("sketch") == _SKETCH_WORDS, less_one).otherwise(F.array("sketch"))
+    keyed = materialize(sketched.select("doc_id", "label", F.explode(parts).alias("part")))
+    firsts = lookup_table(keyed.groupBy("label", "part").agg(F.min("doc_id").alias("first")))
+    copies = keyed.join(firsts, ["label", "part"]).where(F.col("first") < F.col("doc_id"))
+    return sample.join(lookup_table(copies.select("doc_id")), "doc_id", "left_anti")
+
+
 def _stem_counts(counts: DataFrame) -> DataFrame:
     """The pooled counts of the beginnings after which words of toxic documents part ways, as inflected forms do."""
     size, in_toxic = F.col("size"), F.col("n_toxic") > 0
@@ -203,6 +219,35 @@ def _document_hits(sample: DataFrame, lexicon: Lexicon, context: Context) -> Dat
     return found.select("doc_id", "label", "weight", "found.n_words", F.inline_outer("found.hits"))
 
 
+def _cell_odds(hits: DataFrame, odds: _Odds, n_distances: int, n_known: int) -> DataFrame:
+    """For each cell that has hits, what they add to its log odds, and what its term's exact hits add to the term's."""
+    term, is_exact = F.floor(F.col("cell") / n_distances), F.col("cell") % n_distances == 0
+    own_odds = odds.of(F.col("n_toxic"), F.col("n_clean"))
+    exact_odds = F.coalesce(F.max(F.when(is_exact, own_odds)).over(Window.partitionBy(term)), F.lit(0.0))
+    facts = {"is_known": term < n_known, "is_exact": is_exact, "own_odds": own_odds, "exact_odds": exact_odds}
+    return hits.dropna(subset="cell").groupBy("cell").agg(*_class_counts(F.col("n_forms"))).withColumns(facts)
+
+
+def _trust(left_out: Column) -> Column:
+    """The chance that a hit in one of the `_cell_odds` is abusive, with `left_out` taken from the cell's log odds."""
+
+    def chance(log_odds: Column) -> Column:
+        return (1 + F.tanh(log_odds / 2)) / 2
+
+    of_term = chance(_TERM_PRIOR + F.col("exact_odds") - F.when(F.col("is_exact"), left_out).otherwise(0))
+    of_spelling = chance(_MISSPELLING_PRIOR + F.col("own_odds") - left_out)
+    return F.when(F.col("is_known"), 1.0).otherwise(of_term) * F.when(F.col("is_exact"), 1.0).otherwise(of_spelling)
+
+
+def _trust_table(cells: DataFrame, lexicon: Lexicon, n_known: int) -> np.ndarray:
+    """The trust of every cell. Misspellings that were never seen get nearly as much as their term."""
+    table = np.full((len(lexicon.terms), lexicon.max_edits + 1), np.nan)
+    for cell, value in cells.select("cell", _trust(F.lit(0.0))).collect():
+        table.flat[cell] = value
+    table[:, 0], table[:n_known, 0] = np.nan_to_num(table[:, 0]), 1.0
+    return np.where(np.isnan(table), table[:, :1] * sigmoid(_MISSPELLING_PRIOR), table).ravel()
+
+
 def _fit_curve(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, pull: float = 0.1) -> np.ndarray:
     """Logistic regression by Newton's method with bounded steps, penalised by the distance from the prior curve."""
     curve = _PRIOR_CURVE.copy()
@@ -231,36 +276,17 @@ def fit_toxicity_model(
     whatever the labels say. A term's misspellings lose their trust if they turn out to be ordinary words. The curve is
     fitted on evidence that leaves out each document's own label, so it is not misled by words that it learned by heart.
 
-    Rows with a null id or label teach nothing, and a repeated id counts once. Without labelled rows only the known
+    Rows with a null id or label teach nothing, and copies of a text count once. Without labelled rows only the known
     terms count; without any term every text gets the same low score.
     """
-    sample = training_sample(docs, binary_labels(labels, label), per_label)
+    sample = _without_copies(training_sample(docs, binary_labels(labels, label), per_label))
     known = dict.fromkeys(term.lower() for term in known_terms if term)
     learned, odds = _learned_terms(sample, max_terms)
-    lexicon, n_distances = Lexicon(list(known | dict.fromkeys(learned)), max_edits), max_edits + 1
+    lexicon = Lexicon(list(known | dict.fromkeys(learned)), max_edits)
     hits = materialize(_document_hits(sample, lexicon, context))
+    cells = lookup_table(_cell_odds(hits, odds, max_edits + 1, len(known)))
 
-    term, is_exact = F.floor(F.col("cell") / n_distances), F.col("cell") % n_distances == 0
-    own_odds = odds.of(F.col("n_toxic"), F.col("n_clean"))
-    exact_odds = F.coalesce(F.max(F.when(is_exact, own_odds)).over(Window.partitionBy(term)), F.lit(0.0))
-    counted = hits.dropna(subset="cell").groupBy("cell").agg(*_class_counts(F.col("n_forms")))
-    cells = lookup_table(counted.select("cell", own_odds.alias("own_odds"), exact_odds.alias("exact_odds")))
-
-    def trust(left_out: Column) -> Column:
-        def chance(log_odds: Column) -> Column:
-            return (1 + F.tanh(log_odds / 2)) / 2
-
-        of_term = chance(_TERM_PRIOR + F.col("exact_odds") - F.when(is_exact, left_out).otherwise(0))
-        of_spelling = F.when(is_exact, 1.0).otherwise(chance(_MISSPELLING_PRIOR + F.col("own_odds") - left_out))
-        return F.when(term < len(known), 1.0).otherwise(of_term) * of_spelling
-
-    table = np.full((len(lexicon.terms), n_distances), np.nan)
-    for cell, value in cells.select("cell", trust(F.lit(0.0))).collect():
-        table.flat[cell] = value
-    table[:, 0] = np.where(np.arange(len(table)) < len(known), 1.0, np.nan_to_num(table[:, 0]))
-    table = np.where(np.isnan(table), table[:, :1] * sigmoid(_MISSPELLING_PRIOR), table)
-
-    by_others = trust(F.col("n_forms") * odds.of(F.col("label"), 1 - F.col("label")))
+    by_others = _trust(F.col("n_forms") * odds.of(F.col("label"), 1 - F.col("label")))
     judged = (
         hits.join(cells, "cell", "left")
         .groupBy("doc_id", "label", "weight", "n_words")
@@ -268,4 +294,5 @@ def fit_toxicity_model(
         .fillna(0.0)
     )
     _, marks, weights, *evidence = (column.to_numpy() for column in judged.toArrow().sort_by("doc_id").columns)
-    return ToxicityModel(lexicon, table.ravel(), context, _fit_curve(_curve_inputs(*evidence), marks, weights))
+    curve = _fit_curve(_curve_inputs(*evidence), marks, weights)
+    return ToxicityModel(lexicon, _trust_table(cells, lexicon, len(known)), context, curve)
