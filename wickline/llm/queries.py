@@ -98,17 +98,13 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def piece_digests(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their token ids."""
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum of its token ids."""
+    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return piece_digests(pack_documents(read_corpus_table(spark, data_dir, "documents")))
-
-
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the least id that links of up to four differing bits lead to."""
     groups = near_duplicates(read_corpus_table(spark, data_dir, "documents"))

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.operators.lookups import broadcast_if_small, lookup_table, with_rank_in
-from wickline.session import SHUFFLE_PARTITIONS, int_setting
 from wickline.sources.scratch import materialize, materialize_in_place_of
 
 log = logging.getLogger(__name__)
@@ -25,7 +24,7 @@ MAX_SHARDS = 256
 # This many of the largest documents per shard are placed one by one, so that none of them upsets the balance.
 LARGEST_PER_SHARD = 16
 
-_MAX_LOTS = 4096
+_LOTS = 4096
 _GAIN_CLASSES = 32
 _REQUEST_GROUPS = 250_000
 _NEGLIGIBLE_SHARE = 1e-3
@@ -39,15 +38,14 @@ def group_links(rows: DataFrame, group: str) -> DataFrame:
     return members.join(hubs, "group").select("doc_id", "other").where(F.col("doc_id") != F.col("other"))
 
 
-def _hashed_lot(rows: DataFrame) -> Column:
-    n_lots = min(4 * int_setting(rows.sparkSession, SHUFFLE_PARTITIONS, 200), _MAX_LOTS)
-    return F.pmod(F.xxhash64("doc_id"), F.lit(n_lots))
+def _hashed_lot() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS))
 
 
 def _with_offset(rows: DataFrame, keys: Sequence[str], lot: Column, amount: Column) -> DataFrame:
     """Line up the rows of each key by lot, size and id, and add `offset`, the total `amount` ahead of each.
 
-    Only a lot goes to one task. There are few lots per key, so their totals can be broadcast.
+    Only a lot goes to one task. There are at most `_LOTS` for each of `MAX_SHARDS`, so their totals can be broadcast.
     """
     rows = rows.withColumns({"lot": lot, "amount": amount})
     earlier_lots = F.sum("total").over(Window.partitionBy(*keys).orderBy("lot")) - F.col("total")
@@ -89,7 +87,7 @@ def _levelled(rows: DataFrame, loads: Sequence[int]) -> DataFrame:
     ends = [float(end) for end in accumulate([*largest, *rooms[:-1]])] + [math.inf]
     shards += [shard for _, shard in emptiest]
 
-    lined_up = _with_offset(rows, [], F.when(F.col("size") > ordinary, -1).otherwise(_hashed_lot(rows)), F.col("size"))
+    lined_up = _with_offset(rows, [], F.when(F.col("size") > ordinary, -1).otherwise(_hashed_lot()), F.col("size"))
     measured = lined_up.withColumns({"middle": F.col("offset") + F.col("size") / 2, "ends": F.lit(ends)})
     stretched = with_rank_in(measured, "stretch", "middle", "ends", len(ends))
     return stretched.select(*rows.columns, F.get(F.lit(shards), F.col("stretch")).alias("shard"))
@@ -225,7 +223,7 @@ def assign_shards(
     marked = materialize(rows.join(broadcast_if_small(placed.select("doc_id", "shard")), "doc_id", "left"))
     loose = _levelled(marked.where(F.isnull("shard")).drop("shard"), loads)
     everything = materialize(marked.dropna(subset="shard").unionByName(loose))
-    slotted = _with_offset(everything, ["shard"], _hashed_lot(rows), F.lit(1))
+    slotted = _with_offset(everything, ["shard"], _hashed_lot(), F.lit(1))
     return slotted.select("original.*", "shard", F.col("offset").alias("slot"))
 
 
