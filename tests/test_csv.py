@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bar, column, records, table
+from tests.support import at, bar, column, records, settings, table
 from wickline.functions.candles import BAR_COLUMNS
 from wickline.functions.parsing import parse_price, parse_time, parse_volume
 from wickline.operators.bars import bar_series
@@ -11,7 +11,7 @@ from wickline.plans.acquire import load_candle_files
 from wickline.session import small_table
 from wickline.sources.bar_files import read_bar_csv, read_bars, write_bar_csv
 from wickline.sources.candle_files import inspect_files
-from wickline.sources.csv_text import LINES_PER_BLOCK
+from wickline.sources.csv_text import LINES_PER_BLOCK, read_blocks
 from wickline.sources.feeds import empty_feeds, feed_file_name, feed_lines, read_landed_feeds
 
 COLUMNS = "Open,High,Low,Close,Volume,symbol"
@@ -88,6 +88,18 @@ def test_the_lenient_loader_keeps_bad_times_and_names_what_is_wrong(spark, candl
     ]
 
 
+def test_a_large_file_is_loaded_in_splits_with_its_line_numbers(spark, tmp_path, out):
+    numbers, folder = list(range(1, 3 * LINES_PER_BLOCK)), tmp_path / "in"
+    folder.mkdir()
+    lines = "".join(f"2024-03-08,1,1,1,1,{number},AAA\r\n\n" for number in numbers)
+    (folder / "large.csv").write_text("\n" * LINES_PER_BLOCK + f"Datetime,{COLUMNS}\r\n{lines}")
+    (folder / "headless.csv").write_text(lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        loaded = records(load_candle_files(read_blocks(spark, str(folder)), out, strict=False), "line_no")
+    assert [(row["line_no"], row["volume"], row["symbol"]) for row in loaded] == [(n, n, "AAA") for n in numbers]
+    assert spark.read.parquet(f"{out}/rejected_files").count() == 1
+
+
 def feeds(spark, *contents):
     rows = [{"file_id": number, "symbol": "AAA", "content": text} for number, text in enumerate(contents)]
     return table(spark, "feed_files", rows)

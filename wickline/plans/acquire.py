@@ -85,7 +85,7 @@ def load_candle_files(files: DataFrame, out_dir: str, *, strict: bool) -> DataFr
     """
     verdicts = lookup_table((candle_files.strict_verdicts if strict else candle_files.lenient_verdicts)(files))
     rejected = files.join(verdicts.dropna(subset="reason"), "file_id").select("file_id", "file_name", "reason")
-    log.info("Rejected %d files", write_table(rejected, out_dir, "rejected_files").count())
+    log.info("Rejected %d files", write_table(rejected.distinct(), out_dir, "rejected_files").count())
     # Sorting samples its input first; storing the parsed lines keeps that from parsing them twice.
     bars = materialize(candle_files.accepted_bars(files, verdicts))
     return write_table(bars.orderBy(F.asc_nulls_last("ts"), "file_id", "line_no"), out_dir, "bars")
