@@ -4,13 +4,13 @@ Good prose keeps to a narrow range of every statistic, and junk leaves it in man
 each with a covariance of its own, describes that where a linear boundary cannot.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wickline.llm.corpus import binary_labels
 from wickline.llm.text import BLOCK_TEXTS, Block, decoded, gram_hashes, per_text, sigmoid
@@ -112,27 +112,18 @@ class QualityModel:
 
 def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """For each class, the sum of the outer products of (1, statistics): its size, totals and cross-products."""
-    side = N_STATISTICS + 1
 
-    def as_lists(texts: list[bytes]) -> pa.Array:
-        return pa.array(list(text_statistics(texts)), pa.list_(pa.float64()))
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, side, side))
-        for batch in batches:
-            rows = np.insert(batch["statistics"].flatten().to_numpy().reshape(-1, N_STATISTICS), 0, 1, axis=1)
-            for label, total in enumerate(sums):
-                own = rows[batch["label"].to_numpy() == label]
-                total += own.T @ own
-        yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
+    def with_one(texts: list[bytes]) -> pa.Array:
+        return pa.array(list(np.insert(text_statistics(texts), 0, 1, axis=1)), pa.list_(pa.float64()))
 
     # The statistics are taken before the join, so that texts are never shuffled.
-    described = docs.select("doc_id", per_text(as_lists, "array<double>", "text").alias("statistics"))
-    cells = described.join(labels, "doc_id").mapInArrow(summarise, "cell bigint, total double")
-    moments = np.zeros(2 * side * side)
-    for cell, total in cells.groupBy("cell").sum("total").collect():
-        moments[cell] = total
-    return moments.reshape(2, side, side)
+    described = docs.select("doc_id", per_text(with_one, "array<double>", "text").alias("x"))
+    moments = np.zeros((2, N_STATISTICS + 1, N_STATISTICS + 1))
+    rows, columns = np.triu_indices(N_STATISTICS + 1)
+    sums = F.array(*(F.expr(f"sum(x[{row}] * x[{column}])") for row, column in zip(rows, columns)))
+    for label, totals in described.join(labels, "doc_id").groupBy("label").agg(sums).collect():
+        moments[label, rows, columns] = moments[label, columns, rows] = totals
+    return moments
 
 
 def discriminant(moments: np.ndarray, pooling: float, ridge: float) -> QualityModel:
