@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.made_up_corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import records
-from wickline.llm import packing
+from wickline.llm import packing, tokens
 from wickline.llm.packing import Piece, balanced_windows, difference, pack_batch, pack_documents, training_sequences
 from wickline.llm.tokens import Encoder, default_vocabulary
 
@@ -42,7 +42,14 @@ def textbook_totals(sizes: list[int], n_windows: int) -> list[int]:
 @given(st.lists(st.sampled_from(AWKWARD_PARTS) | st.characters(max_codepoint=0x17F) | st.text(max_size=2)))
 def test_cached_words_give_the_ids_of_the_whole_text(both_encoders, parts):
     (tokenizer, encoder), text = both_encoders, "".join(parts)
-    assert numbers(encoder.encode(text.encode())) == tokenizer.encode(text, add_special_tokens=False).ids
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert list(map(numbers, encoder.encode([text.encode(), b"", text.encode()]))) == [expected, [], expected]
+
+
+def test_words_beyond_a_full_cache_are_encoded_all_the_same(both_encoders, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 0)
+    (tokenizer, encoder), text = both_encoders, "One " + prose(random.Random(1), 500)
+    assert numbers(*encoder.encode([text.encode()])) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -68,8 +75,8 @@ def test_a_batch_keeps_every_token_once_within_its_padding(lengths, max_padding)
     placed = [piece for window in windows for piece in window]
     assert all(0 < sum(piece.length for piece in window) <= 16 for window in windows)
     assert all(numbers(piece.ids)[0] == piece.start for piece in placed)
-    tokens = sorted((piece.doc_id, token) for piece in placed for token in numbers(piece.ids))
-    assert tokens == [(doc_id, token) for doc_id, length in enumerate(lengths) for token in range(length)]
+    kept = sorted((piece.doc_id, token) for piece in placed for token in numbers(piece.ids))
+    assert kept == [(doc_id, token) for doc_id, length in enumerate(lengths) for token in range(length)]
     assert 16 * len(windows) - sum(lengths) <= max(15, max_padding * 16 * len(windows))
     assert max_padding < 1 or len(placed) == len(pieces)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.text import utf8
+from wickline.llm.text import blocks, utf8
 from wickline.llm.tokens import ID_BYTES, default_vocabulary, shared_encoder
 from wickline.session import arrow_schema
 
@@ -169,8 +169,8 @@ def pack_documents(
             nonlocal sequence_ids
             for batch in batches:
                 sequence_ids = sequence_ids or count(batch["part"][0].as_py() << 32)
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                    ids = encode(text.as_py()) + ending
+                encoded = (ids + ending for _, texts in blocks(batch["text"], scale=4) for ids in encode(texts))
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                     yield Piece(doc_id, 0, len(ids) // ID_BYTES, ids)
 
         for pieces in _batches(documents(), capacity):

@@ -25,12 +25,12 @@ def decoded(texts: Sequence[bytes]) -> list[str]:
     return [text.decode(errors="replace") for text in texts]
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of consecutive texts that are small enough to scan at once, each with the position of its first."""
+def blocks(texts: pa.Array, scale: int = 1) -> Iterator[tuple[int, list[bytes]]]:
+    """Runs of consecutive texts, up to `scale` times the usual size, each with the position of its first."""
     ends, first = np.cumsum(pc.binary_length(texts).to_numpy()), 0
     while first < len(texts):
-        fitting = np.searchsorted(ends, ends[first] + BLOCK_BYTES)
-        run = texts[first : min(fitting, first + BLOCK_TEXTS)].to_pylist()
+        fitting = np.searchsorted(ends, ends[first] + scale * BLOCK_BYTES)
+        run = texts[first : min(fitting, first + scale * BLOCK_TEXTS)].to_pylist()
         yield first, run
         first += len(run)
 

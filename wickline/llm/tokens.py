@@ -4,16 +4,19 @@ import os
 import re
 import struct
 from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-# Bounds the cache of each Python worker to about 150 MB.
-CACHED_WORDS = 1_000_000
-CACHED_WORD_BYTES = 32
+# What each Python worker may spend on remembering words and their ids.
+CACHE_BYTES = 32 * 2**20
 
 _PROBE = "One two  three,\tfour's\n\nFIVE 67 (é) \u0301x. Ærøskøbing, þíþ.,\r\n".encode()
 # Most words: Latin-1 letters in lower case, and perhaps full stops and commas.
@@ -34,53 +37,69 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class Encoder(dict):
+class Encoder:
     """The tokenizer with the given JSON definition.
 
     Lower-case vocabularies that mark word ends and drop white space encode each word by itself. With those, the
-    encoder is a cache from words to their ids, and hands new plain words straight to the tokenizer's model, which
-    together saves nine tenths of the work. A probe text decides whether that holds; if not, texts are encoded whole.
+    encoder remembers the ids of the words it has met, and hands new plain words straight to the tokenizer's model,
+    which saves most of the work. A probe text decides whether that holds; if not, texts are encoded whole.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._is_wordwise = bool(getattr(self._model, "end_of_word_suffix", None))
-        self._is_wordwise &= self.encode(_PROBE) == self._whole(_PROBE)
+        self._stop_ids = lru_cache()(lambda stops: self._whole(stops.encode()))
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+        marks_word_ends = bool(getattr(self._model, "end_of_word_suffix", None))
+        self._is_wordwise = marks_word_ends and self._by_words([_PROBE]) == [self._whole(_PROBE)]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, without special tokens around them."""
+        return self._by_words(texts) if self._is_wordwise else list(map(self._whole, texts))
 
     def _whole(self, text: bytes) -> bytes:
         return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _new_word(self, word: bytes) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace").lower())
         if not plain:
-            ids = self._whole(word)
-        elif (letters := plain[1].encode()) != word:
-            ids = self[letters] + self[plain[2].encode()]
-        else:
-            spelling = plain[1] if word.isascii() else word.decode("latin-1").translate(_BYTE_SPELLING)
-            ids = _packed([token.id for token in self._model.tokenize(spelling)])
-        if len(self) < CACHED_WORDS and len(word) <= CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, without special tokens around them."""
-        return b"".join(map(self.__getitem__, text.split())) if self._is_wordwise else self._whole(text)
-
-
-def shared_encoder(spark: SparkSession, path: str) -> Callable[[bytes], bytes]:
+            return self._whole(word)
+        letters, stops = plain.groups()
+        spelling = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_SPELLING)
+        return _packed([token.id for token in self._model.tokenize(spelling)]) + self._stop_ids(stops)
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those not known yet are encoded, and remembered while there is room."""
+        matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, pa.array(map(self._new_word, new_words.to_numpy(False)), pa.binary())])
+        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= CACHE_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        return ids.take(places)
+
+    def _by_words(self, texts: list[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        ids = self._looked_up(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+
+def shared_encoder(spark: SparkSession, path: str) -> Callable[[list[bytes]], list[bytes]]:
     """`Encoder.encode` for use in tasks. The vocabulary file is broadcast, so executors need no copy of it."""
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
-    def encode(text: bytes) -> bytes:
+    def encode(texts: list[bytes]) -> list[bytes]:
         # A Python worker keeps a broadcast value from one task to the next, and with it the encoder's cache.
         kept = shared.value
         if "encoder" not in kept:
             kept["encoder"] = Encoder(kept["definition"])
-        return kept["encoder"].encode(text)
+        ids = kept["encoder"].encode(texts)
+        pa.default_memory_pool().release_unused()
+        return ids
 
     return encode
