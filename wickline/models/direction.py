@@ -20,7 +20,7 @@ from wickline.sources.scratch import cached, checkpoint_root
 from wickline.sources.tables import require_columns
 
 # Fitting is many short passes over cached rows: too many tasks cost more to launch than they save.
-MIN_ROWS_PER_TASK = 40_000
+MIN_ROWS_PER_TASK = 75_000
 MAX_ROWS_PER_TASK = 2_000_000
 ENOUGH_TASKS = 256
 DRAW = "draw"
