@@ -66,11 +66,12 @@ def short_boosting(n_trees: int = 10) -> Iterator[None]:
 
 
 def side_by_side(request, parameter: str, run: Callable) -> Iterator[dict[object, Future]]:
-    """For a fixture: starts `run` on the `parameter` of every selected test that uses it.
+    """For a fixture: starts `run` on the `parameter` of every selected test of its module that uses it.
 
     Tiny jobs spend most of their time waiting to be scheduled, so several at once take hardly longer than one.
     """
-    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    in_module = (item for item in request.session.items if item.module is request.module)
+    users = [item for item in in_module if request.fixturename in item.fixturenames]
     pool = ThreadPoolExecutor(5)
     yield {case: pool.submit(run, case) for case in (item.callspec.params[parameter] for item in users)}
     pool.shutdown(cancel_futures=True)
