@@ -119,10 +119,10 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     # The statistics are taken before the join, so that texts are never shuffled.
     described = docs.select("doc_id", per_text(with_one, "array<double>", "text").alias("x"))
     moments = np.zeros((2, N_STATISTICS + 1, N_STATISTICS + 1))
-    rows, columns = np.triu_indices(N_STATISTICS + 1)
-    sums = F.array(*(F.expr(f"sum(x[{row}] * x[{column}])") for row, column in zip(rows, columns)))
-    for label, totals in described.join(labels, "doc_id").groupBy("label").agg(sums).collect():
-        moments[label, rows, columns] = moments[label, columns, rows] = totals
+    factors = described.join(labels, "doc_id").select("label", "x", F.posexplode("x").alias("row", "factor"))
+    sums = F.array(*(F.sum(F.col("factor") * F.col("x")[column]) for column in range(N_STATISTICS + 1)))
+    for label, row, totals in factors.groupBy("label", "row").agg(sums).collect():
+        moments[label, row] = totals
     return moments
 
 
