@@ -168,7 +168,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     less_one = F.transform("sketch", lambda word: F.array_remove("sketch", word))
     parts = F.when(F.size("sketch") == _SKETCH_WORDS, less_one).otherwise(F.array("sketch"))
     keyed = materialize(sketched.select("doc_id", "label", F.explode(parts).alias("part")))
-    firsts = lookup_table(keyed.groupBy("label", "part").agg(F.min("doc_id").alias("first")))
+    firsts = materialize(keyed.groupBy("label", "part").agg(F.min("doc_id").alias("first")))
     copies = keyed.join(firsts, ["label", "part"]).where(F.col("first") < F.col("doc_id"))
     return sample.join(lookup_table(copies.select("doc_id")), "doc_id", "left_anti")
 
