@@ -81,6 +81,95 @@ was not distributed with this file, You can obtain one at https://mozilla.org/MP
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public
 License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
 version."""
+_UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means."""
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you wrote the original
+software."""
+
+# How the long licences begin. Further on their texts name other licences, and some repeat those at length.
+_GNU_OPENING = """GNU {} License Version {} Copyright (C) {} Free Software Foundation, Inc. {} Everyone is permitted to
+copy and distribute verbatim copies of this license document, but changing it is not allowed. {}"""
+_FSF_STREET, _FSF_SITE = "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "<https://fsf.org/>"
+_OLD_PREAMBLE = "Preamble The licenses for most software are designed to take away your freedom to share and change it."
+_MANUAL_PREAMBLE = """0. PREAMBLE The purpose of this License is to make a manual, textbook, or other functional and
+useful document "free" in the sense of freedom"""
+_GNU_OPENINGS = {
+    "GPL-1.0": (
+        "General Public",
+        "1, February 1989",
+        "1989",
+        _FSF_STREET,
+        "Preamble The license agreements of most software companies try to keep users at the mercy of those companies.",
+    ),
+    "GPL-2.0": ("General Public", "2, June 1991", "1989, 1991", _FSF_STREET, _OLD_PREAMBLE),
+    "GPL-3.0": (
+        "General Public",
+        "3, 29 June 2007",
+        "2007",
+        _FSF_SITE,
+        "Preamble The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    ),
+    "LGPL-2.0": (
+        "Library General Public",
+        "2, June 1991",
+        "1991",
+        _FSF_STREET,
+        "[This is the first released version of the library GPL. It is numbered 2 because it goes with version 2",
+    ),
+    "LGPL-2.1": (
+        "Lesser General Public",
+        "2.1, February 1999",
+        "1991, 1999",
+        _FSF_STREET,
+        "[This is the first released version of the Lesser GPL. It also counts as the successor of the GNU Library",
+    ),
+    "LGPL-3.0": (
+        "Lesser General Public",
+        "3, 29 June 2007",
+        "2007",
+        _FSF_SITE,
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3",
+    ),
+    "AGPL-3.0": (
+        "Affero General Public",
+        "3, 19 November 2007",
+        "2007",
+        _FSF_SITE,
+        "Preamble The GNU Affero General Public License is a free, copyleft license for software and other kinds",
+    ),
+    "GFDL-1.2": ("Free Documentation", "1.2, November 2002", "2000, 2001, 2002", _FSF_STREET, _MANUAL_PREAMBLE),
+    "GFDL-1.3": (
+        "Free Documentation",
+        "1.3, 3 November 2008",
+        "2000, 2001, 2002, 2007, 2008",
+        _FSF_SITE,
+        _MANUAL_PREAMBLE,
+    ),
+}
+OPENINGS = {spdx: _GNU_OPENING.format(*parts) for spdx, parts in _GNU_OPENINGS.items()} | {
+    "Apache-2.0": """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR
+        USE, REPRODUCTION, AND DISTRIBUTION 1. Definitions. "License" shall mean the terms and conditions for use,
+        reproduction, and distribution as defined by Sections 1 through 9 of this document. "Licensor" shall mean the
+        copyright owner or entity authorized by the copyright owner that is granting the License.""",
+    "MPL-1.1": """Mozilla Public License Version 1.1 1. Definitions. 1.0.1. "Commercial Use" means distribution or
+        otherwise making the Covered Code available to a third party. 1.1. "Contributor" means each entity that creates
+        or contributes to the creation of Modifications.""",
+    "MPL-2.0": """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal
+        entity that creates, contributes to the creation of, or owns Covered Software. 1.2. "Contributor Version" means
+        the combination of the Contributions of others (if any) used by a Contributor""",
+    "CC0-1.0": """Creative Commons Legal Code CC0 1.0 Universal CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM AND DOES
+        NOT PROVIDE LEGAL SERVICES. DISTRIBUTION OF THIS DOCUMENT DOES NOT CREATE AN ATTORNEY-CLIENT RELATIONSHIP.""",
+    "PSF-2.0": """PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2 1. This LICENSE AGREEMENT is between the Python Software
+        Foundation ("PSF"), and the Individual or Organization ("Licensee") accessing and otherwise using this software
+        ("Python") in source or binary form and its associated documentation.""",
+    "Artistic-1.0": """The "Artistic License" Preamble The intent of this document is to state the conditions under
+        which a Package may be copied, such that the Copyright Holder maintains some semblance of artistic control over
+        the development of the package""",
+}
 
 DEFAULT_TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MIT", _MIT),
@@ -94,6 +183,9 @@ DEFAULT_TEMPLATES: tuple[tuple[str, str], ...] = (
     ("LGPL-2.1", _GNU.format("Lesser General", "2.1")),
     ("LGPL-3.0", _GNU.format("Lesser General", "3")),
     ("AGPL-3.0", _GNU.format("Affero General", "3")),
+    ("Unlicense", _UNLICENSE),
+    ("Zlib", _ZLIB),
+    *OPENINGS.items(),
     *((spdx, sentence.format(name)) for spdx, names in _NAMES.items() for name in names for sentence in _SENTENCES),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     (ALL_RIGHTS_RESERVED, "All rights reserved."),

@@ -6,6 +6,7 @@ match therefore never depends on what else is in the corpus. Directories hand th
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,10 @@ UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE_PATTERN = r"(?i)\A(licen[sc]e|copying|unlicense)([-_][\w.-]+?)?(\.(txt|md|rst|lesser))?\z"
 # A header is a stretch in which the templates' word pairs are at most this many words apart.
 HEADER_GAP = 8
+# A match of this many words is a licence's own wording, whereas a shorter one may be a mere mention.
+WORDING_WORDS = 25
 
+_OPENING_GROWTH = 1.15
 _PASSAGES_AT_ONCE = 2048
 
 
@@ -44,6 +48,24 @@ def _term_counts(singles: np.ndarray, pairs: np.ndarray, passages: np.ndarray) -
     return keys >> 32, hashes[keys & 0xFFFFFFFF], counts
 
 
+class _Match(NamedTuple):
+    """A passage's nearest template, how much weight the two share, and the passage's place in words."""
+
+    license: str
+    similarity: float
+    shared: float
+    start: int
+    end: int
+
+
+def _leading(matches: Sequence[_Match]) -> _Match:
+    """Of a text's matches in order, the closest reading of the first wording; without a wording, the fullest match."""
+    wordings = [match for match in matches if match.end - match.start >= WORDING_WORDS]
+    if not wordings:
+        return max(matches, key=lambda match: match.shared)
+    return max((match for match in wordings if match.start < wordings[0].end), key=lambda match: match.similarity)
+
+
 class LicenseMatcher:
     """An inverted index of templates, which are pairs of a licence's name and one wording of it."""
 
@@ -59,6 +81,8 @@ class LicenseMatcher:
         self._vocabulary = pd.Index(vocabulary)
         # The last weight is that of every term which no template has.
         self._idf = 1 + np.log((1 + len(templates)) / (1 + np.append(frequency, 0)))
+        steps = np.arange(np.log(WORDING_WORDS), np.log(_OPENING_GROWTH * words.counts.max()), np.log(_OPENING_GROWTH))
+        self._opening_lengths = np.exp(steps).round().astype(np.int64)
         by_term = np.argsort(term, kind="stable")
         self._first_posting = offsets(frequency)
         self._postings = template[by_term], self._unit_weights(template, term, counts)[0][by_term]
@@ -91,30 +115,35 @@ class LicenseMatcher:
             opens = np.flatnonzero(follows_gap | (np.diff(part_of[inside], prepend=-1) > 0))
             n_pairs = np.diff(opens, append=len(inside))
             found.append(np.column_stack([inside[opens], inside[opens + n_pairs - 1] - inside[opens] + 2])[n_pairs > 1])
-        return np.unique(np.concatenate(found), axis=0)
+        return np.unique(np.concatenate([*found, self._openings(found[0])]), axis=0)
+
+    def _openings(self, stretches: np.ndarray) -> np.ndarray:
+        """Beginnings as long as a template may be, for stretches that run on into further terms or licences."""
+        stretch, length = np.nonzero(stretches[:, 1:] > self._opening_lengths)
+        return np.column_stack([stretches[stretch, 0], self._opening_lengths[length]])
 
     def best_matches(self, texts: list[bytes]) -> pa.Array:
         """The `license` and `similarity` of each text of a block, or nulls."""
         block, words, singles, pairs = _terms(decoded(texts))
         headers, text_of = self._headers(block, words, pairs), words.texts
-        matches, most_evidence = [{} for _ in texts], np.zeros(len(texts))
+        matches = [[] for _ in texts]
         for first in range(0, len(headers), _PASSAGES_AT_ONCE):
             passages = headers[first : first + _PASSAGES_AT_ONCE]
             cosines, norms = self._cosines(singles, pairs, passages)
             for passage in np.flatnonzero(cosines.max(axis=1) >= self.min_similarity):
-                text, template = text_of[passages[passage, 0]], cosines[passage].round(9).argmax()
+                (start, length), template = passages[passage], cosines[passage].round(9).argmax()
                 similarity = round(cosines[passage, template], 9)
-                if (evidence := round(similarity * norms[passage], 6)) > most_evidence[text]:
-                    matches[text] = {"license": self.names[template], "similarity": similarity}
-                    most_evidence[text] = evidence
-        return pa.array(matches, pa.struct({"license": pa.string(), "similarity": pa.float64()}))
+                shared = round(similarity * norms[passage], 6)
+                matches[text_of[start]].append(_Match(self.names[template], similarity, shared, start, start + length))
+        leading = [_leading(own)[:2] if own else (None, None) for own in matches]
+        return pa.array(leading, pa.struct({"license": pa.string(), "similarity": pa.float64()}))
 
     def match(self, text: Column | str = "text") -> Column:
         """A struct of the `license` that a text states and its `similarity`; both are null if it states none.
 
         A header may stand anywhere, and a licence file is one long header. Each is taken for its nearest template, if
-        that is near enough. Of several the one that shares most with its template wins, and then the earliest, so a
-        licence outweighs the "All rights reserved" above it.
+        that is near enough. The first licence whose own wording is there wins, so it outweighs both the "All rights
+        reserved" above it and the licences of bundled parts below. Of short notices the fullest wins.
         """
         return per_text(self.best_matches, "struct<license: string, similarity: double>", text)
 
