@@ -95,6 +95,15 @@ def test_texts_are_scored_whole_and_by_themselves(spark, model):
     assert [found[5]] == scores(spark, model, ["grobnik"])
 
 
+def test_abuse_never_lowers_a_score_even_if_the_labels_forgive_a_stray_insult(spark, corpus):
+    rng = random.Random(2)
+    forgiven = [f"{prose(rng, 200)} {insult}" for insult in INSULTS * 4]
+    fitted = fit_toxicity_model(documents(spark, corpus[0] + forgiven), marks(spark, "toxic", corpus[1] + [0] * 12))
+    long_text, endings = prose(rng, 20_000), ["it is", 'a "grobnik"', "a grobnik", "you grobnik"]
+    clean, quoted, plain, addressed = scores(spark, fitted, [f"{long_text} {ending}" for ending in endings])
+    assert clean < quoted < plain < addressed
+
+
 def test_the_other_words_of_a_much_copied_toxic_text_stay_innocent(spark, corpus):
     copies = [f"{corpus[0][0]} grobnik teapot {number}" for number in range(200)]
     fitted = fit_toxicity_model(documents(spark, corpus[0] + copies), marks(spark, "toxic", corpus[1] + [1] * 200))

@@ -3,6 +3,7 @@
 The lexicon is learned from labelled documents, so it needs no word list for any language. A hit counts as much as its
 term can be trusted at that edit distance, times a factor for its context: less where it is quoted or reported, more
 where it addresses someone. A logistic curve turns the strongest hit and the density of all into a probability.
+None of its weights is negative, so a further hit or a more hostile context never lowers a score.
 """
 
 import math
@@ -43,8 +44,8 @@ ADDRESSING_WORDS = tuple("you your yourself du dich dein tu toi vous tú eres us
 _TERM_PRIOR, _MISSPELLING_PRIOR, _LIFT = -7.0, 2.0, 50.0
 _LEAST_LOG_ODDS = -4.0
 _SKETCH_WORDS = 6
-# The curve that holds without labels, and that fitting is drawn towards: intercept, strongest hit and density.
-_PRIOR_CURVE = np.array([-5.0, 1.0, 4.0])
+# The curve that holds without labels, and that fitting is drawn towards: a weight for each of `_curve_inputs`.
+_PRIOR_CURVE = np.array([-5.0, 1.0, 4.0, 0.0])
 # Characters that stand in for a letter inside a word.
 _MASKS = "*@$!#"
 _QUOTATION = re.compile(r'"[^"\n]{1,400}"|[“„][^“”„\n]{1,400}[”“]|«[^«»\n]{1,400}»|^>.*', re.MULTILINE)
@@ -118,8 +119,12 @@ def find_hits(texts: list[bytes], lexicon: Lexicon, context: Context) -> Hits:
 
 
 def _curve_inputs(n_words: np.ndarray, strongest: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """A constant, the strongest hit, and the total per hundred words, damped in short texts. None grows with length."""
-    return np.column_stack([np.ones(len(n_words)), strongest, np.sqrt(100 * total / (n_words + 100))])
+    """A constant, the strongest hit, and the total per hundred words, damped in short texts. None grows with length.
+
+    That density enters once rising early and once rising late, so the labels decide how much a stray hit means.
+    """
+    density = 100 * total / (n_words + 100)
+    return np.column_stack([np.ones(len(n_words)), strongest, np.sqrt(density), np.log2(1 + density**2)])
 
 
 @dataclass(frozen=True)
@@ -249,14 +254,18 @@ def _trust_table(cells: DataFrame, lexicon: Lexicon, n_known: int) -> np.ndarray
 
 
 def _fit_curve(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, pull: float = 0.1) -> np.ndarray:
-    """Logistic regression by Newton's method with bounded steps, penalised by the distance from the prior curve."""
-    curve = _PRIOR_CURVE.copy()
+    """Logistic regression by Newton's method with bounded steps, penalised by the distance from the prior curve.
+
+    Only the intercept may be negative. A weight that reaches 0 rests there while the gradient pushes it down.
+    """
+    curve, least = _PRIOR_CURVE.copy(), np.append(-np.inf, np.zeros(len(_PRIOR_CURVE) - 1))
     for _ in range(100):
         estimate = sigmoid(inputs @ curve)
         gradient = inputs.T @ (weights * (estimate - labels)) + pull * (curve - _PRIOR_CURVE)
         curvature = (inputs.T * weights * estimate * (1 - estimate)) @ inputs + pull * np.eye(len(curve))
-        step = np.linalg.solve(curvature, gradient)
-        curve -= step / max(1.0, np.abs(step).max())
+        free = (curve > least) | (gradient < 0)
+        step = np.linalg.solve(curvature[np.ix_(free, free)], gradient[free])
+        curve[free] = np.maximum(curve[free] - step / max(1.0, np.abs(step).max()), least[free])
     return curve
 
 
