@@ -49,3 +49,13 @@ def test_the_bounds_of_the_approximate_auc_hold_however_scores_crowd(spark):
         assert (row["n_up"], row["n_down"]) == (y.sum(), len(y) - y.sum())
         assert row["auc_low"] - 1e-9 <= pairwise_auc(y, scores[row["model_name"]]) <= row["auc_high"] + 1e-9
         assert row["auc_low"] <= row["roc_auc"] <= row["auc_high"] <= row["auc_low"] + 0.003
+
+
+def test_without_a_gap_the_approximate_auc_is_exact_down_to_the_last_digit(spark):
+    random = np.random.default_rng(1)
+    neighbours = 0.5 + np.spacing(0.5) * np.arange(20)
+    proba = np.concatenate([[0.0, 0.0, 5e-324, 1.0, 1.0], neighbours, 0.5 + 0.1 ** np.arange(1, 16), neighbours])
+    y = random.integers(0, 2, len(proba))
+    rows = scored(spark, [*zip(y, proba, proba), (1, None, 0.0), (1, np.nan, 0.0)], model_name=None)
+    (row,) = records(metrics.approx_roc_auc(rows, max_gap=0))
+    assert list(row.values()) == pytest.approx([None, y.sum(), len(y) - y.sum(), *[pairwise_auc(y, proba)] * 3])

@@ -1,5 +1,6 @@
 """How good predictions were. Scored rows have a probability `proba`, an outcome `y` and the return `fut_ret`."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,17 +8,18 @@ from pyspark.sql import functions as F
 
 from wickline.functions.clock import utc_date
 from wickline.functions.numbers import flag, is_finite, share
-from wickline.operators.lookups import lookup_table, with_rank_in
+from wickline.operators.lookups import lookup_table
 from wickline.operators.series import Series, total
 from wickline.operators.versions import latest_per_key
-from wickline.sources.scratch import materialize
+from wickline.sources.scratch import materialize, materialize_in_place_of
 
 # Decision thresholds: a plain majority, and the stricter one for fewer but surer signals.
 EVEN_ODDS = 0.5
 CONFIDENT = 0.55
 
-AUC_SKETCH_BINS = 400
-AUC_SKETCH_ACCURACY = 4_000
+# How far apart the bounds of an approximate AUC may be, and into how many bins it cuts a range of scores.
+AUC_MAX_GAP = 0.003
+AUC_BINS = 4096
 
 
 def usable_predictions(predictions: DataFrame) -> DataFrame:
@@ -92,10 +94,10 @@ def daily_hit_rate(scored: DataFrame, threshold: float = CONFIDENT) -> DataFrame
     return days.select("model_name", "date", fold, "n_rows", "hit_rate", mean)
 
 
-def class_counts(scored: DataFrame, by: Sequence[Column | str]) -> DataFrame:
-    """The number of rises (`n_up`) and of other rows (`n_down`) in each group."""
+def class_counts(scored: DataFrame, by: Sequence[Column | str], *more: Column) -> DataFrame:
+    """The number of rises (`n_up`) and of other rows (`n_down`) in each group, and any `more` aggregates."""
     is_up = F.col("y") == 1
-    return scored.groupBy(*by).agg(F.count_if(is_up).alias("n_up"), F.count_if(~is_up).alias("n_down"))
+    return scored.groupBy(*by).agg(F.count_if(is_up).alias("n_up"), F.count_if(~is_up).alias("n_down"), *more)
 
 
 def _pair_share(beaten: Column) -> Column:
@@ -116,26 +118,53 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return ranked.rows().groupBy(*by).agg(*_auc_columns())
 
 
-def approx_roc_auc(scored: DataFrame, by: Sequence[str] = ("model_name",)) -> DataFrame:
-    """An estimate of `roc_auc` that sorts no scores, with bounds `auc_low` and `auc_high` that are certain.
+def _undecided_downs() -> Column:
+    """The down rows of a bin that its up rows may or may not beat. With a single score in it they are true ties."""
+    return F.when(F.col("low") < F.col("high"), F.col("n_down")).otherwise(0.0)
 
-    Scores are binned at quantiles of the up rows. Every bin edge is a bin of its own, where pairs are true ties.
-    Only pairs inside one open bin are undecided, and such a bin holds at most 1 / 400 + 2 / 4000 of the up rows
-    however the scores crowd, so the bounds are at most 0.003 apart.
+
+def _crowded_bins(bins: DataFrame, max_gap: float) -> DataFrame:
+    """In the groups that have over `max_gap` of their pairs undecided, the bins with over that share of the up rows."""
+    group, undecided = Window.partitionBy("group"), F.col("n_up") * _undecided_downs()
+    allowed_ups = max_gap * F.sum("n_up").over(group)
+    is_vague = F.sum(undecided).over(group) > allowed_ups * F.sum("n_down").over(group)
+    is_crowded = is_vague & (undecided > 0) & (F.col("n_up") > allowed_ups)
+    return bins.withColumn("is_crowded", is_crowded).where("is_crowded").select("group", "bin", "low", "high")
+
+
+def _score_bins(scored: DataFrame, by: Sequence[str], max_gap: float) -> DataFrame:
+    """Class counts per `group` in disjoint ranges of scores, from `low` to `high`, of which none is crowded."""
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return class_counts(rows, key, F.min("proba").alias("low"), F.max("proba").alias("high"))
+
+    proba, key = F.col("proba"), ["group", "bin"]
+    by_log_odds = F.floor(AUC_BINS * F.log(proba / (1 - proba)))
+    coarse = F.when(proba == 0, -math.inf).when(proba == 1, math.inf).otherwise(by_log_odds)
+    finer = F.floor(AUC_BINS * ((proba - F.col("low")) / (F.col("high") - F.col("low")))).cast("double")
+    rows = scored.where(proba.between(0, 1)).select(F.struct(*by).alias("group"), "proba", "y")
+    rows = rows.withColumn("bin", F.array(coarse))
+    bins = materialize(counted(rows))
+    while not (crowded := _crowded_bins(bins, max_gap)).isEmpty():
+        crowded = lookup_table(crowded)
+        rows = rows.join(crowded, key).withColumn("bin", F.array_append("bin", finer)).drop("low", "high")
+        bins = materialize_in_place_of(bins, bins.join(crowded, key, "left_anti").unionByName(counted(rows)))
+    return bins
+
+
+def approx_roc_auc(scored: DataFrame, by: Sequence[str] = ("model_name",), max_gap: float = AUC_MAX_GAP) -> DataFrame:
+    """An estimate of `roc_auc` between bounds `auc_low` and `auc_high` that are certain and at most `max_gap` apart.
+
+    One pass counts the rows in fine bins of log odds, so no row is stored or sorted. Only pairs inside one bin are
+    undecided. Where scores crowd so that those are too many, a further pass cuts up the crowded bins; a few such
+    passes exhaust the digits of any score. Rows without a probability from 0 to 1 are left out.
     """
-    rows = materialize(scored.select(*by, "proba", "y"))
-    shares = [step / AUC_SKETCH_BINS for step in range(AUC_SKETCH_BINS + 1)]
-    sketch = F.percentile_approx(F.when(F.col("y") == 1, F.col("proba")), shares, AUC_SKETCH_ACCURACY)
-    edges = lookup_table(rows.groupBy(*by).agg(sketch.alias("edges")), row_weight=len(shares))
-    placed = with_rank_in(rows.join(edges, list(by)), "rank", "proba", "edges", len(shares))
-    is_open = ~F.get("edges", F.col("rank") - 1).eqNullSafe(F.col("proba"))
-    bins = class_counts(placed, [*by, "rank", is_open.alias("is_open")])
-
-    so_far = F.sum("n_down").over(Window.partitionBy(*by).orderBy("rank", "is_open"))
-    halfway = F.col("downs_so_far") - F.col("n_down") / 2
-    undecided = F.when(F.col("is_open"), F.col("n_down") / 2).otherwise(0.0)
-    bounds = [_pair_share(halfway - undecided).alias("auc_low"), _pair_share(halfway + undecided).alias("auc_high")]
-    return bins.withColumn("downs_so_far", so_far).groupBy(*by).agg(*_auc_columns(), *bounds)
+    so_far = F.sum("n_down").over(Window.partitionBy("group").orderBy("low"))
+    halfway, doubt = F.col("downs_so_far") - F.col("n_down") / 2, _undecided_downs() / 2
+    bounds = [_pair_share(halfway - doubt).alias("auc_low"), _pair_share(halfway + doubt).alias("auc_high")]
+    areas = _score_bins(scored, by, max_gap).withColumn("downs_so_far", so_far).groupBy("group")
+    areas = areas.agg(*_auc_columns(), *bounds)
+    return areas.select("group.*", *areas.columns[1:])
 
 
 def calibration_table(scored: DataFrame, bins: int = 10) -> DataFrame:
