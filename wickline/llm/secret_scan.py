@@ -20,14 +20,27 @@ BASE_PATTERNS = {
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
 }
-# Any long token with a digit. Most are harmless, so these are reported only when they are judged live.
-OPAQUE_PATTERN = r"(?<![\w+-])(?=[\w+-]{20})[A-Za-z_+-]*+[0-9][\w+-]*+"
-# What stands in for a credential in manuals and templates.
+# Further candidates, each the first group of its pattern: any long token with a digit, and values that a URL, a name, a
+# header or a key's armour gives away. Many are harmless, so these are reported only when they are judged live.
+SUSPECT_PATTERNS = {
+    "opaque": r"(?<![\w+-])(?=[\w+-]{20})([A-Za-z_+-]*+[0-9][\w+-]*+)",
+    "url": r"://[\w.%+-]*+:([!-~&&[^/@]]++)(?=@)",
+    "named_key": r"""(?i)(?:secret|private|access)[_-]?key["']?\x20*[:=]\x20*["']?([\w+/.=-]++)""",
+    "bearer": r"Bearer\x20++([\w+/.~=-]{15,}[\w=-])",
+    "private_key": (
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s|\\n){0,80}+"
+        r"([A-Za-z0-9+/]{20}[\s\\A-Za-z0-9+/=]*(?<!\\)[A-Za-z0-9+/=])"
+    ),
+}
+# What stands in for a credential in manuals and templates. A longer value, such as a key, may hold one by chance.
 PLACEHOLDER_PATTERN = r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxx|12345678"
+MAX_PLACEHOLDER_LENGTH = 128
 SPAN_KINDS = (*BASE_PATTERNS, "live")
 MIN_ASSIGNED_LENGTH = 6
 SECRET_MARK, EXAMPLE_MARK = "[SECRET]", "[EXAMPLE]"
 
+_VALUE_GROUPS = {"assign": 2} | dict.fromkeys(SUSPECT_PATTERNS, 1)
+
 
 @dataclass(frozen=True)
 class Ownership:
@@ -50,16 +63,25 @@ def _text() -> Column:
 
 
 def _matches(kind: str, pattern: str) -> Column:
-    """A pattern's matches in order, each with the distance from the end of the one before to its own end."""
-
-    def described(pair: Column, number: Column) -> Column:
-        passed = F.concat(pair["gap"], pair["match"])
-        sizes = F.length(passed).alias("characters"), F.octet_length(passed).alias("bytes")
-        return F.struct(F.lit(kind).alias("kind"), number.alias("number"), pair["match"].alias("match"), *sizes)
-
-    gaps, matches = F.split(_text(), pattern), F.regexp_extract_all(_text(), F.lit(pattern), 0)
-    pairs = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    return F.when(_text().rlike(pattern), F.transform(pairs, described)).otherwise(F.array())
+    """A pattern's matches in order, each with its value and the distance from the end of the one before to its own."""
+
+    def described(found: Column, number: Column) -> Column:
+        passed = F.concat(found["gap"], found["match"])
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            number.alias("number"),
+            found["value"].alias("value"),
+            F.length(found["match"]).alias("match_length"),
+            F.length(passed).alias("characters"),
+            F.octet_length(passed).alias("bytes"),
+        )
+
+    found = F.arrays_zip(
+        F.split(_text(), pattern).alias("gap"),
+        F.regexp_extract_all(_text(), F.lit(pattern), 0).alias("match"),
+        F.regexp_extract_all(_text(), F.lit(pattern), _VALUE_GROUPS.get(kind, 0)).alias("value"),
+    )
+    return F.when(_text().rlike(pattern), F.transform(found, described)).otherwise(F.array())
 
 
 def _entropy(value: Column) -> Column:
@@ -71,7 +93,7 @@ def _entropy(value: Column) -> Column:
 
 def _candidates(docs: DataFrame, rule: Ownership) -> DataFrame:
     """One row per match and place where its document is kept. The value always ends where the match does."""
-    patterns = BASE_PATTERNS | {"opaque": OPAQUE_PATTERN}
+    patterns = BASE_PATTERNS | SUSPECT_PATTERNS
     matches = docs.select(
         document_key(),
         F.col(rule.owner).alias("owner"),
@@ -80,12 +102,10 @@ def _candidates(docs: DataFrame, rule: Ownership) -> DataFrame:
     )
     kind, value = F.col("kind"), F.col("value")
     so_far = Window.partitionBy(KEY, "owner", "repository", "kind").orderBy("number")
-    assigned = F.regexp_extract("match", BASE_PATTERNS["assign"], 2)
     placed = (
-        matches.dropna(subset="match")
+        matches.dropna(subset="value")
         .distinct()
         .withColumns({"end": F.sum("characters").over(so_far), "end_byte": F.sum("bytes").over(so_far)})
-        .withColumn("value", F.when(kind == "assign", assigned).otherwise(F.col("match")))
         .where((kind != "assign") | (F.length(value) >= MIN_ASSIGNED_LENGTH))
         .where((kind != "opaque") | (value.rlike("[a-z]") & value.rlike("[A-Z]")))
     )
@@ -93,7 +113,7 @@ def _candidates(docs: DataFrame, rule: Ownership) -> DataFrame:
         (F.length(value) >= rule.live_length)
         & value.rlike("[0-9]|[a-z][A-Z]|^AKIA")
         & value.rlike("[A-Za-z]")
-        & ~value.rlike(PLACEHOLDER_PATTERN)
+        & ((F.length(value) > MAX_PLACEHOLDER_LENGTH) | ~value.rlike(PLACEHOLDER_PATTERN))
         & (_entropy(value) >= rule.live_entropy)
     )
     return placed.select(
@@ -101,7 +121,7 @@ def _candidates(docs: DataFrame, rule: Ownership) -> DataFrame:
         "owner",
         "repository",
         "kind",
-        (F.col("end") - F.length("match")).alias("start"),
+        (F.col("end") - F.col("match_length")).alias("start"),
         (F.col("end") - F.length(value)).alias("value_start"),
         "end",
         "end_byte",
@@ -111,7 +131,7 @@ def _candidates(docs: DataFrame, rule: Ownership) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, rule: Ownership = Ownership()) -> DataFrame:
-    """One row per finding: every match of `BASE_PATTERNS`, and every opaque token that is judged live.
+    """One row per finding: every match of `BASE_PATTERNS`, and those of `SUSPECT_PATTERNS` that are judged live.
 
     Matches are leftmost and do not overlap within a kind. Each row has the document's key, `doc_id` and `kind`;
     `start`, `value_start` and the exclusive `end` in code points, and `end_byte`; the value's `value_sha256`,
@@ -136,7 +156,7 @@ def find_secrets(docs: DataFrame, rule: Ownership = Ownership()) -> DataFrame:
     return (
         candidates.join(spread, "value_sha256")
         .select(KEY, f"{KEY}.doc_id", *place, *spread.columns, verdict.alias("verdict"))
-        .where((F.col("kind") != "opaque") | (F.col("verdict") == "live"))
+        .where(F.col("kind").isin(*BASE_PATTERNS) | (F.col("verdict") == "live"))
         .distinct()
     )
 
@@ -162,7 +182,7 @@ def secret_spans(docs: DataFrame, rule: Ownership = Ownership()) -> DataFrame:
     def n_values(verdict: str) -> Column:
         return F.size(F.collect_set(F.when(F.col("verdict") == verdict, F.col("value_sha256")))).cast("bigint")
 
-    base = spans(F.col("kind"), "start", F.col("kind") != "opaque")
+    base = spans(F.col("kind"), "start", F.col("kind").isin(*BASE_PATTERNS))
     live = spans(F.lit("live"), "value_start", F.col("verdict") == "live")
     summaries = find_secrets(docs, rule).groupBy(KEY).agg(
         F.transform(F.sort_array(F.concat(base, live)), lambda span: span.dropFields("order")).alias("spans"),
