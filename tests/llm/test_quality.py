@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.made_up_corpus import documents, marks, odd_rows, prose, with_clashing_columns, words
 from tests.support import column
-from wickline.llm.quality import SHARES, SIZES, drop_low_quality, fit_quality_model, text_statistics
+from wickline.llm.quality import SHARES, SIZES, drop_low_quality, fit_quality_model, moment_rows, text_statistics
 
 
 def junk(rng: random.Random, count: int) -> str:
@@ -71,3 +71,8 @@ def test_every_text_gets_a_score_that_depends_on_all_of_it_and_on_nothing_else(s
 def test_without_both_classes_every_text_gets_the_share_of_good_ones(spark, texts, labels, score):
     fitted = fit_quality_model(documents(spark, texts), marks(spark, "quality", labels))
     assert documents(spark, ["anything"]).select(fitted.score()).first()[0] == pytest.approx(score)
+
+
+def test_fitting_computes_the_statistics_only_once(spark, capsys):
+    moment_rows(documents(spark, ["ka lo", "mi"]), marks(spark, "label", [0, 1])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -110,18 +110,23 @@ class QualityModel:
         return per_text(lambda texts: pa.array(self.probability(text_statistics(texts))), "double", text)
 
 
-def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """For each class, the sum of the outer products of (1, statistics): its size, totals and cross-products."""
+def moment_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per `label`, each `row` of the summed outer products of (1, statistics): its size, totals and cross-products."""
 
     def with_one(texts: list[bytes]) -> pa.Array:
         return pa.array(list(np.insert(text_statistics(texts), 0, 1, axis=1)), pa.list_(pa.float64()))
 
     # The statistics are taken before the join, so that texts are never shuffled.
     described = docs.select("doc_id", per_text(with_one, "array<double>", "text").alias("x"))
-    moments = np.zeros((2, N_STATISTICS + 1, N_STATISTICS + 1))
-    factors = described.join(labels, "doc_id").select("label", "x", F.posexplode("x").alias("row", "factor"))
+    # From a plain explode Spark infers a filter on `x`, which would compute it again in a second Python worker.
+    factors = described.join(labels, "doc_id").select("label", "x", F.posexplode_outer("x").alias("row", "factor"))
     sums = F.array(*(F.sum(F.col("factor") * F.col("x")[column]) for column in range(N_STATISTICS + 1)))
-    for label, row, totals in factors.groupBy("label", "row").agg(sums).collect():
+    return factors.groupBy("label", "row").agg(sums.alias("totals"))
+
+
+def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    moments = np.zeros((2, N_STATISTICS + 1, N_STATISTICS + 1))
+    for label, row, totals in moment_rows(docs, labels).collect():
         moments[label, row] = totals
     return moments
 
