@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -102,6 +103,10 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in records(rows, *(order or ("ts",)))]
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    return sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles())
+
+
 def pairwise_auc(y, proba) -> float:
     y, proba = np.asarray(y), np.asarray(proba)
     ups, downs = proba[y == 1][:, None], proba[y == 0]

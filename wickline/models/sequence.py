@@ -3,10 +3,15 @@
 MLlib has no convolutional learner, so this uses local SGD (Stich, 2019): in each epoch a fixed number of tasks each
 improve a copy of the weights on their own rows, and an aggregation averages the copies. Only that one vector leaves the
 executors. Rows are dealt and ordered by hashes of their keys, so the network does not depend on the cluster.
+
+A sequence repeats nearly all of the one before it. So that each bar is not shuffled and cached sixty times over, rows
+travel in compressed runs of neighbours, and are mixed only when a task unpacks a pile of many runs.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import batched
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +23,7 @@ from wickline.functions.candles import BAR_KEY
 from wickline.models.direction import DRAW, with_draw
 from wickline.models.recipes import SEED
 from wickline.operators.datasets import SEQUENCES, Holdout
+from wickline.operators.lookups import lookup_table
 from wickline.operators.metrics import EVEN_ODDS, with_signal
 from wickline.sources.scratch import cached
 
@@ -29,13 +35,19 @@ COPIES = 8
 BATCH_ROWS = 32
 LEARNING_RATE = 0.05
 MOMENTUM = 0.9
+PILE_ROWS = 50_000
+RUN_ROWS = 32
 
 _KERNEL_SIZE = KERNEL_BARS * len(SEQUENCES)
 
 
-def _inputs(batch: pa.RecordBatch) -> np.ndarray:
-    """Rows by bars by channels, each channel squashed in units of its own mean size so that symbols compare."""
-    raw = np.stack([batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in SEQUENCES], axis=2)
+def _bars(batch: pa.RecordBatch) -> np.ndarray:
+    """The sequences as rows by bars by channels."""
+    return np.stack([batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in SEQUENCES], axis=2)
+
+
+def _inputs(raw: np.ndarray) -> np.ndarray:
+    """`_bars` with each channel squashed in units of its own mean size, so that symbols compare."""
     size = np.abs(raw).mean(axis=1, keepdims=True)
     return np.arcsinh((raw / np.where(size > 0, size, 1)).astype(np.float32))
 
@@ -84,43 +96,78 @@ def initial_weights() -> np.ndarray:
     return np.concatenate([kernels, np.zeros(FILTERS), head, [0.0]]).astype(np.float32)
 
 
+def _with_pile(rows: DataFrame, copies: int, piles_each: int) -> DataFrame:
+    """Add `pile`, whose remainder by `copies` is the row's copy. Rows are dealt singly while each copy has one pile."""
+    unit = BAR_KEY
+    if piles_each > 1:
+        at = F.unix_micros("ts")
+        run_length = F.ceil((F.max(at) - F.min(at) + 1) / F.count("*") * RUN_ROWS).alias("run_length")
+        rows = rows.join(lookup_table(rows.groupBy("symbol").agg(run_length)), "symbol")
+        unit = "symbol", F.floor(at / F.col("run_length"))
+    copy, turn = F.pmod(F.hash(*unit), F.lit(copies)), F.pmod(F.xxhash64(*unit), F.lit(piles_each))
+    return rows.withColumn("pile", turn * copies + copy)
+
+
 def _packed(rows: DataFrame) -> DataFrame:
-    """The network's inputs as one binary value per row, so that epochs neither recompute nor reconvert them."""
+    """For each batch and `pile`, the draws, labels and `_bars` of its rows as one compressed matrix."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.select([*BAR_KEY, "y"]).append_column("inputs", pa.array(map(bytes, _inputs(batch))))
+            batch = batch.sort_by("pile")
+            matrix = np.column_stack([batch[DRAW], batch["y"], _bars(batch).reshape(len(batch), -1)])
+            piles, starts = np.unique(batch["pile"].to_numpy(), return_index=True)
+            parts = np.split(matrix, starts[1:])
+            content = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts]
+            yield pa.record_batch({"pile": piles, "shape": [part.shape for part in parts], "content": content})
+
+    needed = with_draw(rows).select("pile", DRAW, "y", *SEQUENCES)
+    return needed.mapInArrow(pack, "pile bigint, shape array<bigint>, content binary")
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The inputs and labels of `_packed` rows, a few at a time: pile by pile, and within one by their draws."""
+
+    def unpacked(part: dict) -> tuple[np.ndarray, np.ndarray]:
+        content = pa.decompress(part["content"], 8 * math.prod(part["shape"]), "zstd")
+        matrix = np.frombuffer(content).reshape(part["shape"])
+        return matrix[:, :2].copy(), _inputs(matrix[:, 2:].reshape(len(matrix), -1, len(SEQUENCES)))
 
-    return rows.mapInArrow(pack, "symbol string, ts timestamp, y int, inputs binary")
+    for _, parts in groupby((part for batch in batches for part in batch.to_pylist()), itemgetter("pile")):
+        marks, inputs = map(np.concatenate, zip(*map(unpacked, parts)))
+        draws, y = marks.T
+        for step in np.split(draws.argsort(), range(BATCH_ROWS, len(draws), BATCH_ROWS)):
+            yield inputs[step], y[step]
 
 
 def _epoch(packed: DataFrame, weights: np.ndarray, learning_rate: float) -> np.ndarray:
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, velocity, n_rows = weights.copy(), np.zeros_like(weights), 0
-        rows = (row for batch in batches for row in zip(batch["inputs"].to_pylist(), batch["y"].to_pylist()))
-        for step in batched(rows, BATCH_ROWS):
-            packed_inputs, y = zip(*step)
-            inputs = np.frombuffer(b"".join(packed_inputs), np.float32).reshape(len(step), -1, len(SEQUENCES))
-            velocity = MOMENTUM * velocity + log_loss_gradient(own, inputs, np.array(y)) * len(step) / BATCH_ROWS
+        for inputs, y in _steps(batches):
+            velocity = MOMENTUM * velocity + log_loss_gradient(own, inputs, y) * len(y) / BATCH_ROWS
             own -= learning_rate * velocity
-            n_rows += len(step)
+            n_rows += len(y)
         yield pa.record_batch({"n_rows": [n_rows], "weights": [own.astype(float)]})
 
-    copies = packed.select("inputs", "y").mapInArrow(improve, "n_rows bigint, weights array<double>")
+    copies = packed.mapInArrow(improve, "n_rows bigint, weights array<double>")
     mean = F.sum(F.col("col") * F.col("n_rows")) / F.sum("n_rows")
     averaged = copies.select("n_rows", F.posexplode("weights")).groupBy("pos").agg(mean)
     return np.array([weight for _, weight in sorted(averaged.collect())], np.float32)
 
 
-def fit_sequence_model(train: DataFrame, epochs: int = 4, copies: int = COPIES) -> np.ndarray | None:
+def fit_sequence_model(
+    train: DataFrame, epochs: int = 4, copies: int = COPIES, pile_rows: int = PILE_ROWS
+) -> np.ndarray | None:
     """The network's weights after `epochs` passes over stored `sequence_rows`. None if there are no rows.
 
     `copies` is part of the model and also its number of tasks: choose about one for every million rows.
+    A task mixes about `pile_rows` rows at a time.
     """
-    if train.isEmpty():
+    n_rows = train.count()
+    if not n_rows:
         return None
-    weights, copy = initial_weights(), F.pmod(F.hash(*BAR_KEY), F.lit(copies))
-    with cached(with_draw(_packed(train)).repartitionById(copies, copy).sortWithinPartitions(DRAW)) as packed:
+    piles = _packed(_with_pile(train, copies, math.ceil(n_rows / (copies * pile_rows))))
+    weights, copy = initial_weights(), (F.col("pile") % copies).cast("int")
+    with cached(piles.repartitionById(copies, copy).sortWithinPartitions("pile")) as packed:
         for epoch in range(epochs):
             weights = _epoch(packed, weights, LEARNING_RATE / (1 + epoch))
     return weights
@@ -131,7 +178,7 @@ def score_sequences(rows: DataFrame, weights: np.ndarray, threshold: float = EVE
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            proba = probability(weights, _inputs(batch))
+            proba = probability(weights, _inputs(_bars(batch)))
             yield batch.select([*BAR_KEY, "y"]).append_column("proba", pa.array(proba))
 
     return with_signal(rows.mapInArrow(score, "symbol string, ts timestamp, y int, proba double"), threshold)

@@ -21,6 +21,8 @@ from wickline.sources.scratch import materialize
 
 DEFAULT_TEST_DAYS = 1.0
 SEQUENCES = ("rets", "ranges", "volumes")
+# Training tables are by far the largest that a job stores, so they are worth the stronger compression.
+_COMPACT = {"compression": "zstd"}
 
 
 def _lagged(series: Series, lags: int, rth: bool) -> DataFrame:
@@ -80,7 +82,7 @@ class Holdout:
     @classmethod
     def of(cls, rows: DataFrame, names: Sequence[str], test_days: float = DEFAULT_TEST_DAYS) -> Holdout:
         """Store the rows, and hold out the last `test_days` times 24 hours before the latest one of any symbol."""
-        return cls.of_stored(materialize(rows), names, test_days)
+        return cls.of_stored(materialize(rows, _COMPACT), names, test_days)
 
     @classmethod
     def of_stored(cls, stored: DataFrame, names: Sequence[str], test_days: float = DEFAULT_TEST_DAYS) -> Holdout:
@@ -126,6 +128,13 @@ def lag_holdout(
     return Holdout.of(lag_rows(series, lags, rth).drop("next_ts"), features.lag_names_by_family(lags), test_days)
 
 
+def sequence_holdout(series: Series, length: int = SEQUENCE_LENGTH) -> Holdout:
+    """The sequence model's data: `sequence_rows`, stored so that the bars which neighbours share take room once."""
+    # A dictionary would hide from the compression that each sequence repeats nearly all of the one before.
+    options = _COMPACT | {"parquet.enable.dictionary": "false"}
+    return Holdout.of_stored(materialize(sequence_rows(series, length), options), SEQUENCES)
+
+
 def labelled_lags(series: Series, lags: int, rth: bool) -> DataFrame:
     """The labelled bars with whichever of `lags` lags they have. The `lag_rows` of fewer lags are a part of these."""
     return _lagged(series, lags, rth).drop("next_ts").dropna(subset="fut_ret")

@@ -10,7 +10,7 @@ from wickline.models.per_symbol import per_symbol_forests
 from wickline.models.recipes import FeedForward, Logistic
 from wickline.models.sequence import sequence_predictions
 from wickline.models.validation import holdout_predictions, purged_walk_forward, walk_forward
-from wickline.operators.datasets import SEQUENCES, Holdout, full_holdout, lag_holdout, lag_rows, sequence_rows
+from wickline.operators.datasets import Holdout, full_holdout, lag_holdout, lag_rows, sequence_holdout
 from wickline.operators.features import lag_names_by_family
 from wickline.plans import experiments
 from wickline.plans.chain import run_chain
@@ -124,7 +124,7 @@ def per_symbol_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out predictions of a convolutional network over each bar's previous 60 bars."""
-    return sequence_predictions(Holdout.of(sequence_rows(load_series(spark, data_dir)), SEQUENCES))
+    return sequence_predictions(sequence_holdout(load_series(spark, data_dir)))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
