@@ -3,7 +3,8 @@
 MLlib would spend several cluster-wide jobs on each of thousands of symbols. Here each symbol's rows are binned and
 kept in blocks of bounded size. For every level, each block counts its rows by tree, node, feature and bin, and an
 aggregation adds up a symbol's counts. Bootstrap weights are hashed from row keys and counts are whole numbers, so a
-forest depends on its own symbol's train rows alone, and not on how they are divided.
+forest depends on its own symbol's train rows alone, and not on how they are divided. A symbol that fits one block has
+nothing to add up, so its forest is grown where that block is and its counts are never shuffled.
 """
 
 import math
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.candles import BAR_KEY
@@ -23,7 +24,7 @@ from wickline.models.recipes import SEED, RandomForest
 from wickline.operators.datasets import Holdout
 from wickline.operators.lookups import lookup_table
 from wickline.operators.metrics import EVEN_ODDS, accuracy, roc_auc, with_signal
-from wickline.session import arrow_schema
+from wickline.session import arrow_schema, spread
 from wickline.sources.scratch import materialize
 
 MIN_TRAIN_ROWS = 200
@@ -35,6 +36,24 @@ BLOCK_ROWS = 10_000
 
 # The chances of a row being drawn at most 0, 1, 2, ... times into a bootstrap sample.
 _POISSON_SHARES = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
+_EDGE_SHARES = [step / BINS for step in range(1, BINS)]
+_SCORE_SCHEMA = "symbol string, y int, proba double"
+
+
+def _in_edge_sample() -> Column:
+    return F.col("is_train") & (F.col(DRAW) * F.col("n_train") <= EDGE_SAMPLE_ROWS)
+
+
+def _edges(sample: np.ndarray) -> np.ndarray:
+    """Each column's edges, by the same arithmetic as Spark's `percentile`."""
+    ordered, position = np.sort(sample, axis=0).T, (len(sample) - 1) * np.array(_EDGE_SHARES)
+    below, above = np.floor(position).astype(int), np.ceil(position).astype(int)
+    low, high = ordered[:, below], ordered[:, above]
+    return np.where(low == high, low, (above - position) * low + (position - below) * high)
+
+
+def _bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.searchsorted(own, column) for own, column in zip(edges, values.T)]).astype(np.int8)
 
 
 def _blocks(rows: DataFrame, features: list[str], block_rows: int) -> DataFrame:
@@ -48,12 +67,10 @@ def _blocks(rows: DataFrame, features: list[str], block_rows: int) -> DataFrame:
 
     def binned(block: dict) -> dict:
         values = np.frombuffer(block["values"]).reshape(-1, len(features))
-        bins = np.column_stack([np.searchsorted(own, column) for own, column in zip(block["edges"], values.T)])
-        return {name: [value] for name, value in (block | {"bins": bins.astype(np.int8).tobytes()}).items()}
+        return {name: [value] for name, value in (block | {"bins": _bins(values, block["edges"]).tobytes()}).items()}
 
-    shares = [step / BINS for step in range(1, BINS)]
-    sample = with_draw(rows.where("is_train")).where(F.col(DRAW) * F.col("n_train") <= EDGE_SAMPLE_ROWS)
-    edges = sample.groupBy("symbol").agg(F.array(*(F.percentile(name, shares) for name in features)).alias("edges"))
+    sample = with_draw(rows).where(_in_edge_sample()).groupBy("symbol")
+    edges = sample.agg(F.array(*(F.percentile(name, _EDGE_SHARES) for name in features)).alias("edges"))
     n_blocks = F.ceil(F.when(F.col("is_train"), F.col("n_train")).otherwise(F.col("n_test")) / block_rows)
     key = F.xxhash64(*BAR_KEY)
     packed = (
@@ -144,17 +161,40 @@ def _grown(train: DataFrame, tried: np.ndarray, min_leaf_rows: int) -> DataFrame
     return _map_rows(totals, split, "symbol string, splits array<int>, leaves array<double>")
 
 
-def _held_out_scores(blocks: DataFrame, n_features: int, forest: RandomForest) -> DataFrame:
-    def score(block: dict) -> dict:
-        leaves, y = block["leaves"].reshape(forest.trees, -1), np.frombuffer(block["y"], np.int8)
-        votes = np.take_along_axis(leaves, _descend(block, forest.trees)[1], axis=1)
-        return {"symbol": [block["symbol"]] * len(y), "y": y.astype(np.int32), "proba": sum(votes) / forest.trees}
+def _scores(block: dict, n_trees: int) -> dict:
+    leaves, y = block["leaves"].reshape(n_trees, -1), np.frombuffer(block["y"], np.int8)
+    votes = np.take_along_axis(leaves, _descend(block, n_trees)[1], axis=1)
+    return {"symbol": [block["symbol"]] * len(y), "y": y.astype(np.int32), "proba": sum(votes) / n_trees}
 
+
+def _single_block_scores(rows: DataFrame, features: list[str], forest: RandomForest) -> DataFrame:
+    """The `_held_out_scores` of symbols whose rows fit one block, from a single shuffle."""
+
+    def grow_and_score(own: pa.Table) -> pa.Table:
+        values = np.column_stack([own[name].to_numpy() for name in features]).astype(float)
+        bins = _bins(values, _edges(values[own["in_sample"].to_numpy()]))
+        content = {"bins": bins, "y": own["y"].to_numpy().astype(np.int8), "keys": own["key"].to_numpy()}
+        is_train = own["is_train"].to_numpy()
+        train, test = ({name: content[name][part].tobytes() for name in content} for part in (is_train, ~is_train))
+        splits = np.array([], np.int32)
+        for level in range(forest.depth):
+            tried = _tried_features(forest, level, len(features))
+            deeper, leaves = _best_splits(_class_counts(train | {"splits": splits}, tried), tried, forest.min_leaf_rows)
+            splits = np.append(splits, deeper.T)
+        grown = {"symbol": own["symbol"][0].as_py(), "splits": splits, "leaves": leaves}
+        return pa.table(_scores(test | grown, forest.trees))
+
+    marked = with_draw(rows).withColumns({"key": F.xxhash64(*BAR_KEY), "in_sample": _in_edge_sample()})
+    needed = marked.select("symbol", "is_train", "in_sample", "key", "y", *features)
+    return needed.groupBy("symbol").applyInArrow(grow_and_score, _SCORE_SCHEMA)
+
+
+def _held_out_scores(blocks: DataFrame, n_features: int, forest: RandomForest) -> DataFrame:
     planted = blocks.withColumn("splits", F.array().cast("array<int>"))
     for level in range(forest.depth):
         forests = _grown(planted.where("is_train"), _tried_features(forest, level, n_features), forest.min_leaf_rows)
         planted = blocks.join(lookup_table(forests, row_weight=forest.trees * 2**level // 2), "symbol")
-    return _map_rows(planted.where("NOT is_train"), score, "symbol string, y int, proba double")
+    return _map_rows(planted.where("NOT is_train"), lambda block: _scores(block, forest.trees), _SCORE_SCHEMA)
 
 
 def per_symbol_forests(
@@ -179,8 +219,11 @@ def per_symbol_forests(
         )
         .where((n_train >= min_train_rows) & n_up.between(1, n_train - 1) & (F.col("n_test") > 0))
     )
-    blocks = materialize(_blocks(rows.join(eligible, "symbol"), data.features, block_rows))
-    scored = materialize(_held_out_scores(blocks, len(data.features), forest))
+    fits_a_block = n_train + F.col("n_test") <= block_rows
+    small, large = (rows.join(eligible.where(own), "symbol") for own in (fits_a_block, ~fits_a_block))
+    blocks = materialize(_blocks(large, data.features, block_rows))
+    scored = _single_block_scores(spread(small, rows.count(), "symbol"), data.features, forest)
+    scored = materialize(scored.union(_held_out_scores(blocks, len(data.features), forest)))
     report = (
         with_signal(scored, EVEN_ODDS)
         .join(eligible, "symbol")
