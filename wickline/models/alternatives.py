@@ -11,13 +11,13 @@ from wickline.functions.numbers import flag
 from wickline.models.direction import fit_direction_model
 from wickline.models.recipes import Logistic, RandomForest
 from wickline.models.validation import score_with
-from wickline.operators.datasets import Holdout, lag_holdout, lag_rows
+from wickline.operators.bars import with_bar_values
+from wickline.operators.datasets import Holdout, lag_rows
 from wickline.operators.features import lag_names_by_family
 from wickline.operators.indicators import clock_momentum, rsi
 from wickline.operators.metrics import EVEN_ODDS
 from wickline.operators.series import Series
 from wickline.session import run_concurrently
-from wickline.sources.scratch import materialize
 
 NEWS_FEATURES = ["n_news", "mean_sentiment"]
 
@@ -27,9 +27,11 @@ def minutes_ahead_forest(series: Series, minutes: int = 5) -> DataFrame:
 
     Training ends that many minutes before the cutoff, so that no training label reads a held-out price.
     """
-    data, label = lag_holdout(series), f"y{minutes}"
+    names, label = lag_names_by_family(), f"y{minutes}"
     labels = clock_momentum(series, minutes=(), ahead=minutes).select(*BAR_KEY, label)
-    rows = materialize(data.rows.join(rsi(series), list(BAR_KEY)).join(labels, list(BAR_KEY)).dropna())
+    lags = lag_rows(series).select(*BAR_KEY, *names)
+    data = Holdout.of(with_bar_values(lags, [rsi(series), labels], series.cuts.n_rows), names)
+    rows = data.rows.dropna()
     train = rows.where(F.col("ts") <= shifted(data.cutoff_column, -minutes * MINUTE))
     model = fit_direction_model(train, [*data.features, "rsi14"], RandomForest(), label=label)
     return score_with(model, rows.where(F.col("ts") > data.cutoff_column)).select(*BAR_KEY, label, "proba", "pred")
@@ -37,7 +39,8 @@ def minutes_ahead_forest(series: Series, minutes: int = 5) -> DataFrame:
 
 def momentum_and_news(series: Series, news: DataFrame, threshold: float = EVEN_ODDS) -> DataFrame:
     """Held-out signals that need both a price model and a model of `sentiment_features` to expect a rise."""
-    rows = lag_rows(series).join(news.select(*BAR_KEY, *NEWS_FEATURES), list(BAR_KEY))
+    lags = lag_rows(series).drop("fut_ret", "next_ts")
+    rows = with_bar_values(lags, [news.select(*BAR_KEY, *NEWS_FEATURES)], series.cuts.n_rows).dropna(subset="n_news")
     data = Holdout.of(rows, lag_names_by_family())
     members = {"proba_momentum": (data.features, RandomForest()), "proba_news": (NEWS_FEATURES, Logistic())}
     fits = (partial(fit_direction_model, data.train, *member) for member in members.values())
