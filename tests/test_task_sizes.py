@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bar, settings, table
+from tests.support import MINUTE, OPENING, bar, settings, table
+from wickline.operators import exits
 from wickline.operators.bars import bar_series, resample
 from wickline.operators.market import minute_returns
 from wickline.session import TASK_ROWS_SETTING
@@ -18,3 +19,11 @@ def bars(spark):
 @pytest.mark.parametrize("aggregate", [minute_returns, resample])
 def test_a_series_is_aggregated_in_as_many_tasks_as_its_rows_call_for(bars, aggregate):
     assert aggregate(bar_series(bars)).select(F.spark_partition_id()).distinct().count() == 20
+
+
+def test_sessions_are_walked_in_as_many_tasks_as_their_bars_call_for(spark, bars, monkeypatch):
+    n_tasks, store = [], exits.materialize
+    monkeypatch.setattr(exits, "materialize", lambda rows: n_tasks.append(rows.rdd.getNumPartitions()) or store(rows))
+    day = {"trade_date": OPENING.date(), "open_at": OPENING, "close_at": OPENING + 390 * MINUTE}
+    assert exits.rule_trades(bar_series(bars), table(spark, "market_days", [day]), signals=bars).count() == 200
+    assert n_tasks == [20]

@@ -19,7 +19,7 @@ from wickline.operators.features import volume_zscore
 from wickline.operators.indicators import priced
 from wickline.operators.series import Rolling, Series
 from wickline.operators.sessions import in_sessions, is_closing_soon
-from wickline.session import arrow_schema
+from wickline.session import arrow_schema, spread
 from wickline.sources.scratch import materialize
 
 _TRADE_SCHEMA = (
@@ -94,10 +94,9 @@ def rule_trades(
 
     signalled = (volume_spikes(series) if signals is None else signals).select(*BAR_KEY, F.lit(True).alias("is_signal"))
     events = priced(series).select(*BAR_KEY, "close").unionByName(signalled.distinct(), allowMissingColumns=True)
+    timed = in_sessions(events, market_days).withColumn("closing_soon", is_closing_soon())
     bars = (
-        in_sessions(events, market_days)
-        .withColumn("closing_soon", is_closing_soon())
-        .repartition("symbol", "trade_date")
+        spread(timed, series.cuts.n_rows, "symbol", "trade_date")
         .groupBy("symbol", "trade_date", F.unix_micros("ts").alias("micros"))
         .agg(F.max("close").alias("close"), F.max("closing_soon"), F.count("is_signal"))
         .where(F.isnotnull("close"))
