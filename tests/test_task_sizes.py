@@ -7,6 +7,7 @@ from tests.support import MINUTE, OPENING, bar, settings, table
 from wickline.operators import exits
 from wickline.operators.bars import bar_series, resample
 from wickline.operators.market import minute_returns
+from wickline.operators.quality import quality_report
 from wickline.session import TASK_ROWS_SETTING
 
 
@@ -27,3 +28,9 @@ def test_sessions_are_walked_in_as_many_tasks_as_their_bars_call_for(spark, bars
     day = {"trade_date": OPENING.date(), "open_at": OPENING, "close_at": OPENING + 390 * MINUTE}
     assert exits.rule_trades(bar_series(bars), table(spark, "market_days", [day]), signals=bars).count() == 200
     assert n_tasks == [20]
+
+
+def test_deliveries_are_dealt_to_tasks_before_the_quality_report_holds_any(bars, capsys):
+    quality_report(bars).explain()
+    ahead_of_first_shuffle = capsys.readouterr().out.split("Exchange")[-1]
+    assert ", 20)" in ahead_of_first_shuffle and "Aggregate" not in ahead_of_first_shuffle

@@ -9,6 +9,7 @@ from wickline.functions.candles import BAR_KEY, has_key, is_complete, is_impossi
 from wickline.functions.clock import bucket_start, micros, micros_between
 from wickline.functions.numbers import flag
 from wickline.operators.sessions import in_sessions
+from wickline.session import spread
 
 
 def quality_report(bars: DataFrame) -> DataFrame:
@@ -20,8 +21,11 @@ def quality_report(bars: DataFrame) -> DataFrame:
         "n_impossible": is_impossible(),
     }
     flags = [flag(fault).alias(name) for name, fault in faults.items()]
-    deliveries = bars.groupBy("bar_id", *BAR_KEY, *flags).agg(F.count("*").alias("copies"))
-    per_bar = deliveries.groupBy(*BAR_KEY).agg(
+    # Deliveries without a key supersede nothing, so they need not meet and cannot crowd one task.
+    flagged = bars.select("bar_id", *BAR_KEY, F.when(~has_key(), F.col("bar_id")).alias("keyless_id"), *flags)
+    bar = [*BAR_KEY, "keyless_id"]
+    deliveries = spread(flagged, bars.count(), *bar).groupBy(*bar, "bar_id", *faults).agg(F.count("*").alias("copies"))
+    per_bar = deliveries.groupBy(*bar).agg(
         F.sum("copies").alias("n_rows"),
         F.sum(F.col("copies") - 1).alias("n_repeats"),
         F.when(has_key(), F.count("*") - 1).otherwise(0).alias("n_superseded"),
