@@ -25,7 +25,9 @@ LABELS = ("fut_ret", "y")
 FILLED_CLOSE = "filled_close"
 _HALF = 2**32
 _SUMS = ("count", "high", "low")
-_MOMENTS = (*_SUMS, "high_high", "high_low", "low_low")
+_MOMENTS = (*_SUMS, "high_high", "high_low", "square_high", "square_low")
+# Up to this upper half, a frame's sum of squares still fits a bigint when it is multiplied by the frame's length.
+_MAX_PLAIN_SQUARES = 2**30 // VOLUME_WINDOW
 
 
 def lag_names_by_family(lags: int = DEFAULT_LAGS) -> list[str]:
@@ -64,9 +66,11 @@ def _volume_totals(window: WindowSpec, length: int, *kinds: str) -> dict[str, Co
     """
     high, low = _volume_halves().values()
     totals = {"count": F.count("volume"), "high": F.sum(high), "low": F.sum(low)}
+    totals["square_high"] = F.sum(F.shiftright(low * low, 32))
+    totals["square_low"] = F.sum((low * low).bitwiseAND(_HALF - 1))
     # Ordinary volumes have no high part, and skipping nulls is much cheaper than adding decimal zeros.
     rare = F.nullif(high, F.lit(0))
-    for kind, product in {"high_high": rare * rare, "high_low": rare * low, "low_low": low * low}.items():
+    for kind, product in {"high_high": rare * rare, "high_low": rare * low}.items():
         totals[kind] = F.sum(product.cast("decimal(28, 0)"))
     frames = {back: window.rowsBetween(Window.unboundedPreceding, -back) for back in (0, length)}
     return {f"_{kind}{back}": totals[kind].over(frame) for kind in kinds for back, frame in frames.items()}
@@ -87,14 +91,22 @@ def _recent_volume(length: int) -> Column:
 def _volume_moments() -> dict[str, Column]:
     count = _recent("count")
     enough = F.when(count >= VOLUME_MIN_VALUES, count)
+    products = {kind: _recent(kind) for kind in ("high_high", "high_low")}
+    products["low_low"] = _recent("square_high").cast("decimal(19, 0)") * _HALF + _recent("square_low")
 
     def scatter(left: str, right: str) -> Column:
-        return count * _recent(f"{left}_{right}") - _recent(left).cast("decimal(19, 0)") * _recent(right)
+        return count * products[f"{left}_{right}"] - _recent(left).cast("decimal(19, 0)") * _recent(right)
 
     upper, lower = scatter("high", "high") * _HALF + 2 * scatter("high", "low"), scatter("low", "low")
     # The two can cancel only while they fit a decimal. Beyond that, doubles add them up just as well.
     spread = F.coalesce(F.try_add(F.try_multiply(upper, F.lit(_HALF)), lower).cast("double"), _joined(upper, lower))
-    spread = F.when(F.isnull("_high_high0"), lower.cast("double")).otherwise(spread)
+    is_low = F.isnull("_high_high0")
+    plain = count * (_recent("square_high") * _HALF + _recent("square_low")) - _recent("low") * _recent("low")
+    spread = (
+        F.when(is_low & (_recent("square_high") <= _MAX_PLAIN_SQUARES), plain.cast("double"))
+        .when(is_low, lower.cast("double"))
+        .otherwise(spread)
+    )
     deviation = F.sqrt(spread / (enough * (count - 1)))
     excess = _joined(*(count * own - _recent(half) for half, own in _volume_halves().items())) / enough
     mean = _recent_volume(VOLUME_WINDOW) / enough
