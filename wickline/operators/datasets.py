@@ -23,6 +23,7 @@ DEFAULT_TEST_DAYS = 1.0
 SEQUENCES = ("rets", "ranges", "volumes")
 # Training tables are by far the largest that a job stores, so they are worth the stronger compression.
 _COMPACT = {"compression": "zstd"}
+_LAGS = "_lags"
 
 
 def _lagged(series: Series, lags: int, rth: bool) -> DataFrame:
@@ -66,6 +67,23 @@ def numeric_inputs(rows: DataFrame) -> list[str]:
     return [f.name for f in rows.schema if isinstance(f.dataType, NumericType) and f.name not in LABELS]
 
 
+def store_training_rows(rows: DataFrame) -> DataFrame:
+    """`materialize` a training table so that the lags which neighbouring rows share take room once.
+
+    A value moves on by one lag column with each row. Parquet compresses every column by itself, and so can see these
+    repeats only if the lags are stored together, as an array without a dictionary.
+    """
+    prefixes = tuple(f"{family}_lag" for family in features.LAG_FAMILIES)
+    lags = [name for name, kind in rows.dtypes if kind == "double" and name.startswith(prefixes)]
+    if not lags:
+        return materialize(rows, _COMPACT)
+    columns = {name: F.col(f"`{name}`") for name in rows.columns}
+    packed = rows.withColumn(_LAGS, F.array(*(columns[name] for name in lags))).drop(*lags)
+    stored = materialize(packed, _COMPACT | {f"parquet.enable.dictionary#{_LAGS}.list.element": "false"})
+    columns |= {name: F.col(_LAGS)[position].alias(name) for position, name in enumerate(lags)}
+    return stored.select(*columns.values())
+
+
 def split_name(cutoff: Column) -> Column:
     """`train` up to and including the cutoff, `test` after it."""
     return F.when(F.col("ts") <= cutoff, "train").otherwise("test").alias("split")
@@ -82,7 +100,7 @@ class Holdout:
     @classmethod
     def of(cls, rows: DataFrame, names: Sequence[str], test_days: float = DEFAULT_TEST_DAYS) -> Holdout:
         """Store the rows, and hold out the last `test_days` times 24 hours before the latest one of any symbol."""
-        return cls.of_stored(materialize(rows, _COMPACT), names, test_days)
+        return cls.of_stored(store_training_rows(rows), names, test_days)
 
     @classmethod
     def of_stored(cls, stored: DataFrame, names: Sequence[str], test_days: float = DEFAULT_TEST_DAYS) -> Holdout:
