@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import records, stored_bytes
-from wickline.operators.datasets import Holdout
+from wickline.operators.bars import bar_series
+from wickline.operators.context import with_context
+from wickline.operators.datasets import Holdout, full_holdout
 from wickline.operators.features import LAG_FAMILIES, lag_names_by_family
 from wickline.sources.scratch import materialize
+from wickline.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -24,3 +27,9 @@ def test_shared_lags_take_room_once_and_come_back_unchanged(rows):
     assert stored.dtypes == rows.dtypes
     assert records(stored, "id") == records(rows, "id")
     assert stored_bytes(stored) < stored_bytes(materialize(rows, {"compression": "zstd"})) / 2
+
+
+def test_the_table_with_market_context_is_stored_as_compactly(spark, learnable_dir):
+    bars, *others = (read_table(spark, learnable_dir, name) for name in ("bars", "symbol_profiles", "market_days"))
+    stored = with_context(full_holdout(bar_series(bars)), bars, *others).rows
+    assert stored_bytes(stored) < 0.8 * stored_bytes(materialize(stored))
