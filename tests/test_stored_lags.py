@@ -8,6 +8,7 @@ from wickline.operators.bars import bar_series
 from wickline.operators.context import with_context
 from wickline.operators.datasets import Holdout, full_holdout
 from wickline.operators.features import LAG_FAMILIES, lag_names_by_family
+from wickline.plans import experiments
 from wickline.sources.scratch import materialize
 from wickline.sources.tables import read_table
 
@@ -33,3 +34,10 @@ def test_the_table_with_market_context_is_stored_as_compactly(spark, learnable_d
     bars, *others = (read_table(spark, learnable_dir, name) for name in ("bars", "symbol_profiles", "market_days"))
     stored = with_context(full_holdout(bar_series(bars)), bars, *others).rows
     assert stored_bytes(stored) < 0.8 * stored_bytes(materialize(stored))
+
+
+def test_the_lag_search_reads_compact_tables(spark, learnable_dir, out, monkeypatch):
+    tables = []
+    monkeypatch.setattr(experiments, "holdout_scores", lambda data, *_: tables.append(data.rows) or {})
+    experiments.run_lag_search(read_table(spark, learnable_dir, "bars"), out, lag_counts=[6])
+    assert [stored_bytes(rows) < 0.6 * stored_bytes(materialize(rows)) for rows in tables] == [True, True]
