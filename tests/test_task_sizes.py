@@ -1,5 +1,7 @@
 """More rows make more tasks and not larger ones, whatever the session's number of partitions."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from wickline.operators import exits
 from wickline.operators.bars import bar_series, resample
 from wickline.operators.market import minute_returns
 from wickline.operators.quality import quality_report
+from wickline.operators.series import SEGMENT_ROWS_SETTING
 from wickline.session import TASK_ROWS_SETTING
 
 
@@ -34,3 +37,11 @@ def test_deliveries_are_dealt_to_tasks_before_the_quality_report_holds_any(bars,
     quality_report(bars).explain()
     ahead_of_first_shuffle = capsys.readouterr().out.split("Exchange")[-1]
     assert ", 20)" in ahead_of_first_shuffle and "Aggregate" not in ahead_of_first_shuffle
+
+
+@pytest.mark.parametrize("aggregate", [minute_returns])
+def test_a_hot_symbol_is_dealt_to_tasks_by_segment_before_its_minutes_are_held(spark, aggregate, capsys):
+    with settings(spark, {TASK_ROWS_SETTING: 50, SEGMENT_ROWS_SETTING: 1}):
+        aggregate(bar_series(table(spark, "bars", [bar(minute) for minute in range(1000)]))).explain()
+    below_last_grouping = capsys.readouterr().out.split("Generate")[-1]
+    assert re.search(r"Exchange hashpartitioning\(symbol#\d+, _segment#\d+, 20\)", below_last_grouping)
