@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import MINUTE, OPENING, bar, settings, table
 from wickline.operators import exits
-from wickline.operators.bars import bar_series, resample
+from wickline.operators.bars import bar_series, bar_times, resample
 from wickline.operators.market import minute_returns
 from wickline.operators.quality import quality_report
 from wickline.operators.series import SEGMENT_ROWS_SETTING
@@ -45,3 +45,8 @@ def test_a_hot_symbol_is_dealt_to_tasks_by_segment_before_its_minutes_are_held(s
         aggregate(bar_series(table(spark, "bars", [bar(minute) for minute in range(1000)]))).explain()
     below_last_grouping = capsys.readouterr().out.split("Generate")[-1]
     assert re.search(r"Exchange hashpartitioning\(symbol#\d+, _segment#\d+, 20\)", below_last_grouping)
+
+
+def test_distinct_bar_times_are_found_in_as_many_tasks_as_the_bars_call_for(bars):
+    times = bar_times(bars.union(bars))
+    assert (times.columns, times.count(), times.rdd.getNumPartitions()) == (["symbol", "ts"], 1000, 40)
