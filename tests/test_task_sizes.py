@@ -9,6 +9,7 @@ from tests.support import MINUTE, OPENING, bar, settings, table
 from wickline.operators import exits
 from wickline.operators.bars import bar_series, bar_times, resample
 from wickline.operators.market import minute_returns
+from wickline.operators.news import sentiment_features
 from wickline.operators.quality import quality_report
 from wickline.operators.series import SEGMENT_ROWS_SETTING
 from wickline.session import TASK_ROWS_SETTING
@@ -50,3 +51,8 @@ def test_a_hot_symbol_is_dealt_to_tasks_by_segment_before_its_minutes_are_held(s
 def test_distinct_bar_times_are_found_in_as_many_tasks_as_the_bars_call_for(bars):
     times = bar_times(bars.union(bars))
     assert (times.columns, times.count(), times.rdd.getNumPartitions()) == (["symbol", "ts"], 1000, 40)
+
+
+def test_news_is_carried_along_the_bars_in_as_many_tasks_as_they_call_for(spark, bars):
+    known = sentiment_features(bars, table(spark, "headlines", []), table(spark, "sentiment_words", []))
+    assert known.rdd.getNumPartitions() == 20

@@ -9,6 +9,7 @@ from wickline.functions.candles import BAR_KEY, has_key
 from wickline.functions.clock import shifted
 from wickline.functions.numbers import change, flag
 from wickline.functions.symbols import normalize_symbol
+from wickline.operators.bars import bar_times
 from wickline.operators.lookups import broadcast_if_small
 from wickline.operators.series import Cuts, Series, first_known, last_known, total
 from wickline.sources.scratch import materialize
@@ -61,10 +62,10 @@ def sentiment_features(
     merged = changes.groupBy(*BAR_KEY).agg(
         F.sum("n").alias("n"), F.sum("tone").alias("tone"), F.max_by("sentiment", "headline_id").alias("newest")
     )
-    timeline = times.distinct().unionByName(merged, allowMissingColumns=True)
+    timeline = bar_times(bars).unionByName(merged, allowMissingColumns=True)
     cuts = Cuts.plan(times.unionByName(changes.select(*BAR_KEY)), ["symbol"], "ts")
     totals = {"n_news": total("n"), "tone_sum": total("tone"), "last_sentiment": last_known("newest")}
-    at_bars = cuts.divide(timeline).with_running(totals).where(F.col("n").isNull())
+    at_bars = cuts.divide(timeline).in_tasks().with_running(totals).where(F.col("n").isNull())
     return at_bars.select(
         *BAR_KEY,
         F.coalesce("n_news", F.lit(0)).alias("n_news"),
