@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions.candles import BAR_COLUMNS, BAR_KEY
+from wickline.functions.candles import BAR_COLUMNS, BAR_KEY, VALUES
 from wickline.functions.clock import in_regular_hours
 from wickline.models.direction import DirectionModel
 from wickline.operators.bars import keyed_bars
@@ -52,9 +52,13 @@ def _rolling_job(
     emit: Callable[[DataFrame], DataFrame],
     rth: bool = False,
 ) -> Job:
-    """Compute `rolling` over each batch and the bars carried from before, and append `emit` of that to `name`."""
+    """Compute `rolling` over each batch and the bars carried from before, and append `emit` of that to `name`.
+
+    `emit` may read the key and the rolling columns. Prices and volumes are kept only for the bars that are carried on.
+    """
     carry, reach = Carry(out_dir, _HISTORY_SCHEMA), rolling.before + 1
     counts = in_regular_hours() if rth else F.lit(True)
+    if_carried = {value: F.when(F.col("is_recent"), F.col(value)) for value in (*VALUES, FILLED_CLOSE)}
 
     def markers(window: WindowSpec) -> list[dict[str, Column]]:
         is_recent = F.lead("ts", reach).over(window).isNull()
@@ -64,7 +68,8 @@ def _rolling_job(
         # The newest bar is carried even if it does not count, as it decides what is accepted next. Being the last,
         # it is in no other bar's history.
         bars = _accepted(carry.received_by(batch.sparkSession, batch_id), batch).where(counts | F.col("is_newest"))
-        with cached(bars.with_rolling(rolling, Rolling(markers, after=reach)).rows()) as rows:
+        bars = bars.keep(*VALUES, FILLED_CLOSE, "is_new").with_rolling(rolling, Rolling(markers, after=reach))
+        with cached(bars.with_columns(if_carried).rows()) as rows:
             append_batch(emit(rows.where(counts)), out_dir, name, batch_id)
             carry.hand_on(rows.where("is_recent").select(*BAR_COLUMNS, FILLED_CLOSE), batch_id)
 
