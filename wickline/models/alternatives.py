@@ -12,12 +12,13 @@ from wickline.models.direction import fit_direction_model
 from wickline.models.recipes import Logistic, RandomForest
 from wickline.models.validation import score_with
 from wickline.operators.bars import with_bar_values
-from wickline.operators.datasets import Holdout, lag_rows
+from wickline.operators.datasets import COMPACT, Holdout, lag_rows
 from wickline.operators.features import lag_names_by_family
 from wickline.operators.indicators import clock_momentum, rsi
 from wickline.operators.metrics import EVEN_ODDS
 from wickline.operators.series import Series
 from wickline.session import run_concurrently
+from wickline.sources.scratch import materialize
 
 NEWS_FEATURES = ["n_news", "mean_sentiment"]
 
@@ -30,7 +31,8 @@ def minutes_ahead_forest(series: Series, minutes: int = 5) -> DataFrame:
     names, label = lag_names_by_family(), f"y{minutes}"
     labels = clock_momentum(series, minutes=(), ahead=minutes).select(*BAR_KEY, label)
     lags = lag_rows(series).select(*BAR_KEY, *names)
-    data = Holdout.of(with_bar_values(lags, [rsi(series), labels], series.cuts.n_rows), names)
+    inputs = with_bar_values(lags, [rsi(series), labels], series.cuts.n_rows)
+    data = Holdout.of_stored(materialize(inputs, COMPACT), names)
     rows = data.rows.dropna()
     train = rows.where(F.col("ts") <= shifted(data.cutoff_column, -minutes * MINUTE))
     model = fit_direction_model(train, [*data.features, "rsi14"], RandomForest(), label=label)

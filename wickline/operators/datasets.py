@@ -22,7 +22,7 @@ from wickline.sources.scratch import materialize
 DEFAULT_TEST_DAYS = 1.0
 SEQUENCES = ("rets", "ranges", "volumes")
 # Training tables are by far the largest that a job stores, so they are worth the stronger compression.
-_COMPACT = {"compression": "zstd"}
+COMPACT = {"compression": "zstd"}
 _LAGS = "_lags"
 
 
@@ -76,10 +76,10 @@ def store_training_rows(rows: DataFrame) -> DataFrame:
     prefixes = tuple(f"{family}_lag" for family in features.LAG_FAMILIES)
     lags = [name for name, kind in rows.dtypes if kind == "double" and name.startswith(prefixes)]
     if not lags:
-        return materialize(rows, _COMPACT)
+        return materialize(rows, COMPACT)
     columns = {name: F.col(f"`{name}`") for name in rows.columns}
     packed = rows.withColumn(_LAGS, F.array(*(columns[name] for name in lags))).drop(*lags)
-    stored = materialize(packed, _COMPACT | {f"parquet.enable.dictionary#{_LAGS}.list.element": "false"})
+    stored = materialize(packed, COMPACT | {f"parquet.enable.dictionary#{_LAGS}.list.element": "false"})
     columns |= {name: F.col(_LAGS)[position].alias(name) for position, name in enumerate(lags)}
     return stored.select(*columns.values())
 
@@ -149,7 +149,7 @@ def lag_holdout(
 def sequence_holdout(series: Series, length: int = SEQUENCE_LENGTH) -> Holdout:
     """The sequence model's data: `sequence_rows`, stored so that the bars which neighbours share take room once."""
     # A dictionary would hide from the compression that each sequence repeats nearly all of the one before.
-    options = _COMPACT | {"parquet.enable.dictionary": "false"}
+    options = COMPACT | {"parquet.enable.dictionary": "false"}
     return Holdout.of_stored(materialize(sequence_rows(series, length), options), SEQUENCES)
 
 
