@@ -1,6 +1,10 @@
 """A live batch keeps only what is emitted or carried on."""
 
-from tests.support import bar, column, table
+from types import SimpleNamespace
+
+from pyspark.sql import functions as F
+
+from tests.support import MINUTE, OPENING, bar, column, table
 from wickline.sources.tables import SCHEMAS
 from wickline.streaming import features
 from wickline.streaming.replay import land_rows
@@ -19,3 +23,19 @@ def test_a_batch_caches_the_prices_of_the_carried_bars_only(spark, out, monkeypa
     features.live_lag_features(watch_table(spark, f"{out}/landing", SCHEMAS["bars"]), out).run()
     assert column(features.read_lag_features(spark, out), "vol_lag1") == [None, *range(199)]
     assert n_priced == [65]
+
+
+def test_live_scoring_caches_no_bar_that_is_neither_scored_nor_carried(spark, out, monkeypatch):
+    # A made-up model whose score shows which lag it was given.
+    model = SimpleNamespace(
+        features=["vol_lag1"],
+        settings={"lags": 5, "rth": True, "cutoff": (OPENING + 219 * MINUTE).isoformat()},
+        score=lambda rows: rows.withColumns({"proba": F.col("vol_lag1"), "pred": F.lit(1)}),
+    )
+    n_cached, cached = [], features.cached
+    monkeypatch.setattr(features.DirectionModel, "load", lambda *_: model)
+    monkeypatch.setattr(features, "cached", lambda rows: n_cached.append(rows.count()) or cached(rows))
+    land_rows(table(spark, "bars", [bar(minute, volume=minute) for minute in range(300)]), f"{out}/landing")
+    features.live_signals(watch_table(spark, f"{out}/landing", SCHEMAS["bars"]), out, out).run()
+    assert column(features.read_signals(spark, out), "proba") == list(range(219, 299))
+    assert n_cached == [80]

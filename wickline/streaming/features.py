@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions.candles import BAR_COLUMNS, BAR_KEY, VALUES
+from wickline.functions.candles import BAR_KEY
 from wickline.functions.clock import in_regular_hours
 from wickline.models.direction import DirectionModel
 from wickline.operators.bars import keyed_bars
@@ -22,9 +22,10 @@ from wickline.streaming.runtime import Carry, Job, append_batch, each_batch, rea
 SIGNAL_SCHEMA = "symbol string, ts timestamp, proba double, pred int"
 
 _LABEL_SCHEMA = "symbol string, ts timestamp, next_ts timestamp, fut_ret double, y int"
+# What lags and labels need of an earlier bar.
+_CARRIED = ("high", "low", "close", "volume", FILLED_CLOSE)
 _HISTORY_SCHEMA = (
-    "symbol string, ts timestamp, open double, high double, low double, close double, volume bigint, "
-    f"{FILLED_CLOSE} double"
+    f"symbol string, ts timestamp, high double, low double, close double, volume bigint, {FILLED_CLOSE} double"
 )
 # Seniority falls as `bar_id` rises. Bars of earlier batches outrank every new delivery.
 _ESTABLISHED = 2**63 - 1
@@ -32,7 +33,7 @@ _ESTABLISHED = 2**63 - 1
 
 def _accepted(history: DataFrame, deliveries: DataFrame) -> Series:
     """The history and the deliveries that extend it, marked `is_new`; each symbol's last bar is `is_newest`."""
-    new = keyed_bars(deliveries).withColumns({FILLED_CLOSE: F.col("close"), "seniority": F.bitwise_not("bar_id")})
+    new = keyed_bars(deliveries).withColumns({FILLED_CLOSE: F.lit(None), "seniority": F.bitwise_not("bar_id")})
     old = history.withColumn("seniority", F.lit(_ESTABLISHED))
     seniority = F.col("seniority")
     return (
@@ -41,6 +42,7 @@ def _accepted(history: DataFrame, deliveries: DataFrame) -> Series:
         .with_running({"top_seniority": highest(seniority), "last_ts": highest("ts")}, reverse=True)
         .where(seniority == F.col("top_seniority"))
         .with_columns({"is_new": seniority < _ESTABLISHED, "is_newest": F.col("ts") == F.col("last_ts")})
+        .with_columns({FILLED_CLOSE: F.coalesce(FILLED_CLOSE, "close")})
     )
 
 
@@ -49,16 +51,18 @@ def _rolling_job(
     out_dir: str,
     name: str,
     rolling: Rolling,
+    is_due: Column,
     emit: Callable[[DataFrame], DataFrame],
     rth: bool = False,
 ) -> Job:
-    """Compute `rolling` over each batch and the bars carried from before, and append `emit` of that to `name`.
+    """Compute `rolling` over each batch and the bars carried from before, and append to `name`.
 
-    `emit` may read the key and the rolling columns. Prices and volumes are kept only for the bars that are carried on.
+    What is appended is `emit` of the bars for which `is_due` holds. It may read their key and rolling columns. Other
+    bars are kept only if they are carried on, and so are prices and volumes.
     """
     carry, reach = Carry(out_dir, _HISTORY_SCHEMA), rolling.before + 1
     counts = in_regular_hours() if rth else F.lit(True)
-    if_carried = {value: F.when(F.col("is_recent"), F.col(value)) for value in (*VALUES, FILLED_CLOSE)}
+    if_carried = {value: F.when(F.col("is_recent"), F.col(value)) for value in _CARRIED}
 
     def markers(window: WindowSpec) -> list[dict[str, Column]]:
         is_recent = F.lead("ts", reach).over(window).isNull()
@@ -68,10 +72,10 @@ def _rolling_job(
         # The newest bar is carried even if it does not count, as it decides what is accepted next. Being the last,
         # it is in no other bar's history.
         bars = _accepted(carry.received_by(batch.sparkSession, batch_id), batch).where(counts | F.col("is_newest"))
-        bars = bars.keep(*VALUES, FILLED_CLOSE, "is_new").with_rolling(rolling, Rolling(markers, after=reach))
-        with cached(bars.with_columns(if_carried).rows()) as rows:
-            append_batch(emit(rows.where(counts)), out_dir, name, batch_id)
-            carry.hand_on(rows.where("is_recent").select(*BAR_COLUMNS, FILLED_CLOSE), batch_id)
+        bars = bars.keep(*_CARRIED, "is_new").with_rolling(rolling, Rolling(markers, after=reach))
+        with cached(bars.where(is_due | F.col("is_recent")).with_columns(if_carried).rows()) as rows:
+            append_batch(emit(rows.where(counts & is_due)), out_dir, name, batch_id)
+            carry.hand_on(rows.where("is_recent").select(*BAR_KEY, *_CARRIED), batch_id)
 
     return each_batch(deliveries, out_dir, handle)
 
@@ -80,9 +84,9 @@ def live_lag_features(deliveries: DataFrame, out_dir: str, lags: int = DEFAULT_L
     """Append each accepted bar's lag features to `features`, in the batch that it arrives in."""
 
     def emit(rows: DataFrame) -> DataFrame:
-        return rows.where("is_new").select(*BAR_KEY, *lag_names_by_family(lags))
+        return rows.select(*BAR_KEY, *lag_names_by_family(lags))
 
-    return _rolling_job(deliveries, out_dir, "features", lag_features(lags), emit)
+    return _rolling_job(deliveries, out_dir, "features", lag_features(lags), F.col("is_new"), emit)
 
 
 def read_lag_features(spark: SparkSession, out_dir: str, lags: int = DEFAULT_LAGS) -> DataFrame:
@@ -95,9 +99,9 @@ def live_labels(deliveries: DataFrame, out_dir: str) -> Job:
     """Append each accepted bar's label to `labels` as soon as its symbol's next bar is accepted."""
 
     def emit(rows: DataFrame) -> DataFrame:
-        return rows.where("next_is_new").select(*BAR_KEY, "next_ts", "fut_ret", "y")
+        return rows.select(*BAR_KEY, "next_ts", "fut_ret", "y")
 
-    return _rolling_job(deliveries, out_dir, "labels", next_bar_label(), emit)
+    return _rolling_job(deliveries, out_dir, "labels", next_bar_label(), F.col("next_is_new"), emit)
 
 
 def read_labels(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -110,11 +114,10 @@ def live_signals(deliveries: DataFrame, out_dir: str, model_dir: str) -> Job:
     model = DirectionModel.load(deliveries.sparkSession, model_dir)
 
     def emit(rows: DataFrame) -> DataFrame:
-        ready = rows.where(F.col("is_new") & is_unseen(model)).dropna(subset=model.features)
-        return model.score(ready).select(*BAR_KEY, "proba", "pred")
+        return model.score(rows.dropna(subset=model.features)).select(*BAR_KEY, "proba", "pred")
 
-    rolling = lag_features(model.settings["lags"])
-    return _rolling_job(deliveries, out_dir, "signals", rolling, emit, model.settings["rth"])
+    rolling, is_due = lag_features(model.settings["lags"]), F.col("is_new") & is_unseen(model)
+    return _rolling_job(deliveries, out_dir, "signals", rolling, is_due, emit, model.settings["rth"])
 
 
 def read_signals(spark: SparkSession, out_dir: str) -> DataFrame:
