@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import MINUTE, OPENING, bar, settings, table
-from wickline.operators import exits
+from wickline.operators import exits, peers
 from wickline.operators.bars import bar_series, bar_times, resample
 from wickline.operators.market import minute_returns
 from wickline.operators.news import sentiment_features
@@ -56,3 +56,12 @@ def test_distinct_bar_times_are_found_in_as_many_tasks_as_the_bars_call_for(bars
 def test_news_is_carried_along_the_bars_in_as_many_tasks_as_they_call_for(spark, bars):
     known = sentiment_features(bars, table(spark, "headlines", []), table(spark, "sentiment_words", []))
     assert known.rdd.getNumPartitions() == 20
+
+
+def test_tiles_of_peers_are_summed_in_as_many_tasks_as_their_returns_call_for(spark, bars, monkeypatch):
+    sums, add_up = [], peers._span_sums
+    monkeypatch.setattr(peers, "_span_sums", lambda inputs: sums.append(add_up(inputs)) or sums[-1])
+    profiles = table(spark, "symbol_profiles", [{"symbol": f"S{number}", "industry": "one"} for number in range(200)])
+    returns = minute_returns(bar_series(bars))
+    assert peers.peer_clusters(profiles.select("symbol"), returns, profiles, block_symbols=20).count() == 200
+    assert [rows.rdd.getNumPartitions() for rows in sums] == [20]
