@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import records, stored_bytes
 from wickline.operators.bars import bar_series
 from wickline.operators.context import with_context
-from wickline.operators.datasets import Holdout, full_holdout
+from wickline.operators.datasets import Holdout, full_holdout, full_rows
 from wickline.operators.features import LAG_FAMILIES, lag_names_by_family
 from wickline.plans import experiments
 from wickline.sources.scratch import materialize
@@ -41,3 +41,12 @@ def test_the_lag_search_reads_compact_tables(spark, learnable_dir, out, monkeypa
     monkeypatch.setattr(experiments, "holdout_scores", lambda data, *_: tables.append(data.rows) or {})
     experiments.run_lag_search(read_table(spark, learnable_dir, "bars"), out, lag_counts=[6])
     assert [stored_bytes(rows) < 0.6 * stored_bytes(materialize(rows)) for rows in tables] == [True, True]
+
+
+def test_ratios_of_a_rows_own_prices_take_no_room_and_come_back_unchanged(spark, learnable_dir):
+    series = bar_series(read_table(spark, learnable_dir, "bars"))
+    stored, computed = full_holdout(series).rows, full_rows(series)
+    assert stored.dtypes == computed.dtypes
+    assert records(stored, "symbol", "ts") == records(computed, "symbol", "ts") != []
+    on_disk = spark.read.parquet(*stored.inputFiles()).columns
+    assert not {"intraday_pct", "body", "upper_wick", "lower_wick"} & set(on_disk)

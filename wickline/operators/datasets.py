@@ -165,6 +165,11 @@ def full_holdout(
     min_median_volume: float = MIN_MEDIAN_VOLUME,
     min_price: float = MIN_PRICE,
 ) -> Holdout:
-    """The full experiment's data: `full_rows`, with the raw values and any extra numbers as features too."""
+    """The full experiment's data: `full_rows`, with the raw values and any extra numbers as features too.
+
+    Ratios hardly compress, so those of a row's own prices are not stored but worked out again as the rows are read.
+    """
     rows = full_rows(series, lags, min_median_volume, min_price)
-    return Holdout.of(rows, numeric_inputs(rows), test_days)
+    ratios = features.own_price_ratios()
+    stored = store_training_rows(rows.drop(*ratios)).withColumns(ratios)
+    return Holdout.of_stored(stored.select(*(f"`{name}`" for name in rows.columns)), numeric_inputs(rows), test_days)

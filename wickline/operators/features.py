@@ -207,12 +207,21 @@ def bar_sequences(length: int = SEQUENCE_LENGTH) -> Rolling:
     return Rolling(layers, before=length + 1, fills=fills)
 
 
+def _day_change() -> dict[str, Column]:
+    return {"intraday_pct": change("close", "day_open")}
+
+
+def own_price_ratios() -> dict[str, Column]:
+    """The columns of the feature table that follow from a row's own prices and its `day_open`."""
+    return _day_change() | candle_shape()
+
+
 def with_intraday_change(series: Series, zone: str = "UTC") -> Series:
     """Add the bar's `date` in `zone`, that day's first known open as `day_open`, and the change since then."""
     return (
         series.with_columns({"date": local_date("ts", zone)})
         .with_overall({"day_open": first_known("open")}, within=["date"])
-        .with_columns({"intraday_pct": change("close", "day_open")})
+        .with_columns(_day_change())
     )
 
 
