@@ -34,8 +34,8 @@ _DESCRIPTION = "description.json"
 _ONLY_CLASS = "only_class"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# Fits, on rows with a `features` vector, its `FEATURE_ARRAY`, a `label` and a `DRAW`, the stages from that vector to a
-# probability.
+# Fits, on rows with a bar's key, a `features` vector, its `FEATURE_ARRAY`, a `label` and a `DRAW`, the stages from that
+# vector to a probability.
 # A recipe whose result does not depend on how the rows are divided or ordered says so by `needs_layout = False`.
 Recipe = Callable[[DataFrame], list[Transformer]]
 
@@ -87,10 +87,16 @@ def with_draw(rows: DataFrame) -> DataFrame:
     return rows.withColumn(DRAW, F.xxhash64(*BAR_KEY) / 2.0**64 + 0.5)
 
 
+def dealt_by_hour(rows: DataFrame, n_rows: int) -> DataFrame:
+    """`n_rows` rows with their `DRAW`, shuffled a symbol's hour at a time into parts that follow from them alone."""
+    n_tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(math.ceil(n_rows / MIN_ROWS_PER_TASK), ENOUGH_TASKS), 1)
+    return with_draw(rows.repartition(n_tasks, "symbol", bucket_start("ts", HOUR)))
+
+
 def training_layout(
     rows: DataFrame, columns: Sequence[str], recipe: Recipe | None = None
 ) -> AbstractContextManager[DataFrame]:
-    """Cache `ts`, `DRAW` and the given columns of stored rows, ordered by that draw, for any number of fits on parts.
+    """Cache the key, `DRAW` and given columns of stored rows, ordered by that draw, for any number of fits on parts.
 
     This shuffles the rows once, a symbol's hour at a time: that spreads a hot symbol, and the lags that neighbouring
     rows share compress well. The layout follows from the rows alone, so a fit is the same however its input was
@@ -98,11 +104,8 @@ def training_layout(
     A `recipe` that needs no layout reads the rows where they are stored.
     """
     if not getattr(recipe, "needs_layout", True):
-        return nullcontext(with_draw(rows).select("ts", DRAW, *columns))
-    n_rows = rows.count()
-    n_tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(math.ceil(n_rows / MIN_ROWS_PER_TASK), ENOUGH_TASKS), 1)
-    dealt = rows.repartition(n_tasks, "symbol", bucket_start("ts", HOUR))
-    return cached(with_draw(dealt).sortWithinPartitions(DRAW).select("ts", DRAW, *columns))
+        return nullcontext(with_draw(rows).select(*BAR_KEY, DRAW, *columns))
+    return cached(dealt_by_hour(rows, rows.count()).sortWithinPartitions(DRAW).select(*BAR_KEY, DRAW, *columns))
 
 
 def _packing_stages(features: Sequence[str], optional: Sequence[str]) -> list[Transformer]:
@@ -136,7 +139,7 @@ def fit_laid_out(
     target = F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES)
     packing = _packing_stages(features, optional)
     plain = F.array(*(F.col(f"`{name}`").cast("double") for name in packing[-1].getInputCols())).alias(FEATURE_ARRAY)
-    vectors = PipelineModel(packing).transform(train).select("features", plain, target, DRAW)
+    vectors = PipelineModel(packing).transform(train).select(*BAR_KEY, "features", plain, target, DRAW)
     return DirectionModel(PipelineModel([*packing, *recipe(vectors)]), features, threshold)
 
 

@@ -4,16 +4,12 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml import Pipeline, Transformer
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import RobustScaler, StandardScaler
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 
 from wickline.models.boosting import fit_boosted
+from wickline.models.network import fit_network
 
 SEED = 42
 
@@ -83,14 +79,7 @@ class FeedForward:
 
     hidden_units: int = 12
     max_steps: int = 40
+    needs_layout: ClassVar[bool] = False
 
     def __call__(self, rows: DataFrame) -> list[Transformer]:
-        scaler = RobustScaler(inputCol="features", outputCol="scaled", withCentering=True).fit(rows)
-        network = MultilayerPerceptronClassifier(
-            featuresCol="scaled",
-            layers=[len(scaler.median), self.hidden_units, 2],
-            maxIter=self.max_steps,
-            blockSize=1024,
-            seed=SEED,
-        )
-        return [scaler, network.fit(scaler.transform(rows))]
+        return fit_network(rows, self.hidden_units, self.max_steps, SEED)
